@@ -45,6 +45,8 @@ def read_csv(
         .option("nullValue", CSV_NULL)
         .option("multiLine", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
     )
     if schema is not None:
         return reader.schema(schema).csv(path)
@@ -60,6 +62,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
         .option("nullValue", CSV_NULL)
         .option("emptyValue", '""')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return path
