@@ -1,0 +1,23 @@
+"""Size checks that guard broadcasts: a side is broadcast only when it is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a dimension may hold and still be shipped whole to every task.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` rows."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """The DataFrame with a broadcast hint when its row count is within ``max_rows``.
+
+    Above the bound the hint is left off and Spark plans a shuffle join (AQE may still
+    convert it at run time from measured sizes).
+    """
+    return F.broadcast(df) if is_small(df, max_rows) else df

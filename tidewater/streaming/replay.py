@@ -1,0 +1,102 @@
+"""Replay a static table as a stream of micro-batches, one batch per value of a batch column.
+
+Each batch value is written as one Parquet file (all of its rows in one write task), and the
+files' modification times are set in batch order. A file stream reading one file per trigger then
+delivers exactly one batch per micro-batch, oldest first, and a checkpoint makes the replay
+resumable. Replay is a tool for backfills and tests of stream jobs; a batch is as large as its
+file.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
+
+
+def _data_files(spark: SparkSession, folder: str) -> list:
+    fs, jvm = _fs(spark, folder)
+    it = fs.listFiles(jvm.org.apache.hadoop.fs.Path(folder), True)
+    out = []
+    while it.hasNext():
+        status = it.next()
+        name = status.getPath().getName()
+        if not name.startswith(("_", ".")) and name.endswith(".parquet"):
+            out.append(status.getPath())
+    return out
+
+
+def set_modification_times(spark: SparkSession, paths_in_order: list, start_ms: int = 1_000_000_000_000, step_ms: int = 1000) -> None:
+    """Give files rising modification times in the given order (Hadoop FileSystem.setTimes)."""
+    if not paths_in_order:
+        return
+    fs, _ = _fs(spark, str(paths_in_order[0]))
+    for i, p in enumerate(paths_in_order):
+        fs.setTimes(p, start_ms + i * step_ms, -1)
+
+
+def stage_batches(df: DataFrame, batch_col: str, folder: str) -> list:
+    """Write one file per batch value under ``folder`` and order the files by batch value.
+
+    Returns the batch values in replay order.
+    """
+    spark = df.sparkSession
+    staged = df.withColumn("__batch", F.col(batch_col).cast("string"))
+    staged.repartition("__batch").write.mode("errorifexists").partitionBy("__batch").parquet(folder)
+    files = _data_files(spark, folder)
+    by_value: dict[str, list] = {}
+    for p in files:
+        value = p.getParent().getName().split("=", 1)[1]
+        by_value.setdefault(value, []).append(p)
+    values = sorted(by_value)
+    set_modification_times(spark, [p for v in values for p in sorted(by_value[v], key=str)])
+    return values
+
+
+def replay_stream(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """A file stream over staged batches: one file, hence one batch, per trigger."""
+    return (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", 1)
+        .option("basePath", folder)
+        .parquet(folder)
+    )
+
+
+def replay_report(
+    spark: SparkSession,
+    df: DataFrame,
+    batch_col: str,
+    aggs: dict[str, Column],
+    folder: str,
+) -> DataFrame:
+    """Replay ``df`` one batch value per micro-batch and report each micro-batch's aggregates.
+
+    Each micro-batch writes its report row under ``batch=<id>`` with overwrite, so a retried
+    batch replaces its own output instead of adding to it.
+    """
+    staging = f"{folder}/input"
+    report = f"{folder}/report"
+    stage_batches(df, batch_col, staging)
+    schema = spark.read.parquet(staging).schema
+    stream = replay_stream(spark, staging, schema)
+
+    def report_batch(batch: DataFrame, batch_id: int) -> None:
+        out = batch.groupBy(batch_col).agg(*[c.alias(n) for n, c in aggs.items()])
+        out.write.mode("overwrite").parquet(
+            f"{report}/batch={batch_id}"
+        )
+
+    query = (
+        stream.writeStream.foreachBatch(report_batch)
+        .option("checkpointLocation", f"{folder}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.option("basePath", report).parquet(f"{report}/batch=*")
