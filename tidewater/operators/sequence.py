@@ -66,3 +66,51 @@ def with_sequence(
         start_of = F.lit(offset).cast("long")
     position = F.col("__mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1).cast("long"))
     return pinned.select((start_of + position).alias(name), *df.columns)
+
+
+def _pin_sorted(df: DataFrame, order: list[Column]) -> DataFrame:
+    return (
+        df.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("__mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+
+
+def running_total(df: DataFrame, order_by: Sequence[str | Column], value: str, name: str = "running_total") -> DataFrame:
+    """Add the 64-bit running sum of ``value`` over the global ``order_by`` order.
+
+    A prefix sum without a single-task window: rows are range-partitioned and pinned sorted, the
+    per-partition totals (one number per partition) give each partition's starting offset, and
+    each partition then accumulates its own rows in Arrow batches. Null values add nothing.
+    """
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    pinned = _pin_sorted(df, _order_cols(order_by))
+    part = F.shiftright(F.col("__mid"), _POSITION_BITS)
+    sums = pinned.groupBy(part.alias("p")).agg(F.sum(F.coalesce(F.col(value).cast("long"), F.lit(0))).alias("s")).collect()
+    starts, running = {}, 0
+    for r in sorted(sums, key=lambda r: r["p"]):
+        starts[int(r["p"])] = running
+        running += int(r["s"] or 0)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields) + f", `{name}` bigint"
+    columns = df.columns
+
+    def accumulate(batches):
+        carry = None
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            if carry is None:
+                pid = batch.column("__mid")[0].as_py() >> _POSITION_BITS
+                carry = starts.get(pid, 0)
+            vals = pc.fill_null(pc.cast(batch.column(value), pa.int64()), 0)
+            sums_ = pc.add(pc.cumulative_sum(vals), carry)
+            carry = sums_[-1].as_py()
+            arrays = [batch.column(c) for c in columns] + [sums_]
+            yield pa.RecordBatch.from_arrays(arrays, names=columns + [name])
+
+    return pinned.mapInArrow(accumulate, schema)

@@ -182,3 +182,12 @@ def compact(spark: SparkSession, src: str, dst: str, n_files: int) -> DataFrame
         return None
     spark.read.parquet(src).repartition(n_files).write.mode("overwrite").parquet(dst)
     return spark.read.parquet(dst)
+
+
+def table_stream(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+    """A named Parquet table of a base folder read as a file stream (new files become batches)."""
+    schema = table(spark, base_dir, name).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(base_dir)
