@@ -21,13 +21,16 @@ def _fs(spark: SparkSession, path: str):
 
 def _data_files(spark: SparkSession, folder: str) -> list:
     fs, jvm = _fs(spark, folder)
-    it = fs.listFiles(jvm.org.apache.hadoop.fs.Path(folder), True)
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    if not fs.exists(root):
+        return []
+    it = fs.listFiles(root, True)
     out = []
     while it.hasNext():
         status = it.next()
         name = status.getPath().getName()
-        if not name.startswith(("_", ".")) and name.endswith(".parquet"):
-            out.append(status.getPath())
+        if not name.startswith(("_", ".")):
+            out.append((status.getPath(), status.getModificationTime()))
     return out
 
 
@@ -40,21 +43,39 @@ def set_modification_times(spark: SparkSession, paths_in_order: list, start_ms:
         fs.setTimes(p, start_ms + i * step_ms, -1)
 
 
-def stage_batches(df: DataFrame, batch_col: str, folder: str) -> list:
+def stage_batches(
+    df: DataFrame,
+    batch_col: str,
+    folder: str,
+    fmt: str = "parquet",
+    options: dict | None = None,
+) -> list:
     """Write one file per batch value under ``folder`` and order the files by batch value.
 
-    Returns the batch values in replay order.
+    Batch values are ordered as text. Staging again into the same folder appends the new batches
+    after the ones already there, so a stream reading the folder sees them later. Returns the
+    newly staged batch values in replay order.
     """
     spark = df.sparkSession
+    before = _data_files(spark, folder)
+    seen = {str(p) for p, _ in before}
+    next_ms = max((m for _, m in before), default=1_000_000_000_000 - 1000) + 1000
     staged = df.withColumn("__batch", F.col(batch_col).cast("string"))
-    staged.repartition("__batch").write.mode("errorifexists").partitionBy("__batch").parquet(folder)
-    files = _data_files(spark, folder)
+    (
+        staged.repartition("__batch")
+        .write.mode("append" if before else "errorifexists")
+        .format(fmt)
+        .options(**(options or {}))
+        .partitionBy("__batch")
+        .save(folder)
+    )
+    fresh = [p for p, _ in _data_files(spark, folder) if str(p) not in seen]
     by_value: dict[str, list] = {}
-    for p in files:
+    for p in fresh:
         value = p.getParent().getName().split("=", 1)[1]
         by_value.setdefault(value, []).append(p)
     values = sorted(by_value)
-    set_modification_times(spark, [p for v in values for p in sorted(by_value[v], key=str)])
+    set_modification_times(spark, [p for v in values for p in sorted(by_value[v], key=str)], start_ms=next_ms)
     return values
 
 
