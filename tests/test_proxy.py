@@ -83,3 +83,8 @@ def test_compaction_file_count(spark, tmp_path):
     assert out.count() == p.proxy_log(spark, SMALL).count()
     assert len(data_files(spark, str(tmp_path / "c"))) <= 3
     assert compact(spark, str(tmp_path / "missing"), str(tmp_path / "d"), 3) is None
+
+
+@pytest.mark.parametrize("base", [MEDIUM, ODD])
+def test_incremental_ingest(spark, base):
+    assert_same_rows(p.proxy_incremental_ingest(spark, base), p.PROXY_INCREMENTAL_INGEST_SQL, base)

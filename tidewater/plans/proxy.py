@@ -242,6 +242,72 @@ def proxy_keyed_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored.select(F.col("key").alias("id"), *[F.col(c) for c in ALL_COLUMNS])
 
 
+def land_proxy_files(df: DataFrame, folder: str) -> list:
+    """Write each source file's rows as one header CSV file, in src_file order."""
+    from tidewater.streaming.replay import stage_batches
+
+    options = {"header": "true", "nullValue": files.CSV_NULL, "emptyValue": '""', "escape": '"',
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    return stage_batches(df.withColumn("__file", F.hex("src_file")), "__file", folder, fmt="csv", options=options)
+
+
+def ingest_proxy_files(spark: SparkSession, landing: str, folder: str, files_per_trigger: int = 200) -> None:
+    """Read new files once (all-string schema), check and split every row, and record the batch.
+
+    Each micro-batch writes its checked rows under ``checked/batch=<id>`` partitioned into typed
+    rows and quarantined rows with their first failing column; the checkpoint makes a restarted
+    job continue with the files it has not read yet.
+    """
+    stream = (
+        spark.readStream.schema(PROXY_SCHEMA)
+        .option("header", "true")
+        .option("nullValue", files.CSV_NULL)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .option("multiLine", "true")
+        .option("recursiveFileLookup", "true")
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .csv(landing)
+    )
+
+    def check(batch: DataFrame, batch_id: int) -> None:
+        split_typed(distinct_lines(batch), f"{folder}/checked/batch={batch_id}")
+
+    query = (
+        stream.writeStream.foreachBatch(check)
+        .option("checkpointLocation", f"{folder}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+def keyed_from_checked(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert by id over every checked batch: the last good write in file order wins."""
+    checked = spark.read.option("basePath", f"{folder}/checked").parquet(f"{folder}/checked/batch=*")
+    good = checked.where(F.col("outcome") == "typed").select(
+        F.col("key").alias("id"), "event_time", F.col("sc_status_t").alias("sc_status"),
+        F.col("sc_bytes_t").alias("sc_bytes"), F.col("cs_bytes_t").alias("cs_bytes"),
+        "cs_username", "cs_host", "s_action", "src_file", "src_line",
+    )
+    return keyed.latest_per_key(good, "id", PROVENANCE)
+
+
+def proxy_incremental_ingest(spark: SparkSession, base_dir: str, stops: int = 1) -> DataFrame:
+    """Ingest proxy files as they land, stopping and restarting ``stops`` times on the way."""
+    use_utc(spark)
+    folder = scratch_path(spark, "proxy-ingest")
+    df = proxy_log(spark, base_dir)
+    part = F.pmod(F.xxhash64("src_file"), F.lit(stops + 1))
+    for i in range(stops + 1):
+        land_proxy_files(df.where(part == i), f"{folder}/landing")
+        ingest_proxy_files(spark, f"{folder}/landing", folder)
+    table = keyed_from_checked(spark, folder)
+    table.repartition("id").sortWithinPartitions("id").write.mode("errorifexists").parquet(f"{folder}/keyed")
+    return spark.read.parquet(f"{folder}/keyed")
+
+
 # ---------------------------------------------------------------- sequences, pages, slices
 
 def sequenced_lines(df: DataFrame, offset: int = 0) -> DataFrame:
@@ -455,3 +521,10 @@ PROXY_TYPED_LOAD_SQL = (
     "AND " + " AND ".join(_NUM.format(c=c) for c in ["time_taken", "sc_bytes", "cs_bytes"])
     + " AND " + " AND ".join(f"\"{c}\" IS DISTINCT FROM 'not_valid'" for c in LOG_COLUMNS)
 )
+
+# Reference SQL: the last good row per id in file order.
+PROXY_INCREMENTAL_INGEST_SQL = (
+    "SELECT id, event_time, sc_status, sc_bytes, cs_bytes, cs_username, cs_host, s_action, src_file, src_line FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY id ORDER BY src_file DESC, src_line DESC) AS rn FROM ("
+    + PROXY_TYPED_LOAD_SQL + ")) WHERE rn = 1"
+)
