@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.session import ensure_checkpoint_dir
+from tidewater.session import ensure_checkpoint_dir, ship_package
 
 # monotonically_increasing_id puts the partition index above bit 33 and the row position below.
 _POSITION_BITS = 33
@@ -113,4 +113,5 @@ def running_total(df: DataFrame, order_by: Sequence[str | Column], value: str, n
             arrays = [batch.column(c) for c in columns] + [sums_]
             yield pa.RecordBatch.from_arrays(arrays, names=columns + [name])
 
+    ship_package(spark)
     return pinned.mapInArrow(accumulate, schema)

@@ -74,3 +74,35 @@ def local_path(path: str) -> str:
 
 def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``tidewater`` importable in Python workers (once per application).
+
+    Jobs that run Python inside tasks (Arrow and pandas functions) pickle references to this
+    package. Where it is not installed on the executors, a zip of it is added with ``addPyFile``,
+    which Spark copies to every executor.
+    """
+    import zipfile
+
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        return
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="tidewater-pkg-")
+    archive = os.path.join(folder, "tidewater.zip")
+    with zipfile.ZipFile(archive, "w") as z:
+        for root, _dirs, names in os.walk(package_dir):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.sizing import broadcast_if_small
+from tidewater.session import ship_package
 
 # The fixed schema of Spark's binary-file source.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -37,6 +38,7 @@ def _copy_files(batch: DataFrame, target: str) -> None:
                 out.append(rel)
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.string())], names=["relayed"])
 
+    ship_package(batch.sparkSession)
     batch.select("path", "content").mapInArrow(copy, "relayed string").write.mode("overwrite").format("noop").save()
 
 
