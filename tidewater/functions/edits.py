@@ -7,7 +7,7 @@ only when it matches and its byte change is a 32-bit integer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The edit-line pattern: title, flags, url, user, signed byte change and summary.
@@ -25,10 +25,20 @@ _INT_TEXT = r"^[+-]?[0-9]+$"
 _FIELDS = ["title", "flags", "diff_url", "user", "bytes_text", "summary"]
 
 
-def parse_edit(message: str | Column) -> Column:
-    """Struct of the parsed fields, or null when the message does not parse."""
-    m = F.col(message) if isinstance(message, str) else message
-    groups = {name: F.regexp_extract(m, EDIT_PATTERN, i + 1) for i, name in enumerate(_FIELDS)}
+# Markers for the single-pass parse: the message is rewritten once into its six groups.
+_MATCHED = "\u0002"
+_SEPARATOR = "\u0001"
+
+
+def _rewrite(m: Column) -> Column:
+    rewrite = _MATCHED + _SEPARATOR.join(f"${i}" for i in range(1, 7))
+    return F.regexp_replace(m, r"^[\s\S]*?" + EDIT_PATTERN + r"[\s\S]*$", rewrite)
+
+
+def _parsed(m: Column, rewritten: Column) -> Column:
+    matched = rewritten.startswith(_MATCHED) & ~m.startswith(_MATCHED)
+    parts = F.split(F.substring(rewritten, 2, 1 << 30), _SEPARATOR, -1)
+    groups = {name: F.get(parts, i) for i, name in enumerate(_FIELDS)}
     byte_diff = F.when(groups["bytes_text"].rlike(_INT_TEXT), groups["bytes_text"].try_cast("int"))
     parsed = F.struct(
         groups["title"].alias("title"),
@@ -38,7 +48,35 @@ def parse_edit(message: str | Column) -> Column:
         byte_diff.alias("byte_diff"),
         groups["summary"].alias("summary"),
     )
-    return F.when(F.coalesce(m.rlike(EDIT_PATTERN), F.lit(False)) & byte_diff.isNotNull(), parsed)
+    ok = F.coalesce(matched, F.lit(False)) & (F.size(parts) == len(_FIELDS)) & byte_diff.isNotNull()
+    return F.when(ok, parsed)
+
+
+def parse_edit(message: str | Column) -> Column:
+    """Struct of the parsed fields, or null when the message does not parse.
+
+    The pattern runs once per evaluation: a replace anchored at the start with a lazy prefix finds
+    the same leftmost match as a search, and rewrites the message into the six groups joined by a
+    control character, so the backtracking cost is paid once instead of once per group.
+    """
+    m = F.col(message) if isinstance(message, str) else message
+    return _parsed(m, _rewrite(m))
+
+
+def parse_edits(df: DataFrame, message: str, keep: list[str | Column]) -> DataFrame:
+    """The ``keep`` columns and the parsed fields of every message that parses; others dropped.
+
+    The rewrite is projected once, and the parsed rows come out of a generator rather than a
+    filter: a filter on the parsed value would be pushed below the projection and evaluate the
+    pattern a second time.
+    """
+    staged = df.select(*keep, F.col(message).alias("__m"), _rewrite(F.col(message)).alias("__rw"))
+    parsed = _parsed(F.col("__m"), F.col("__rw"))
+    kept = [c for c in staged.columns if c not in ("__m", "__rw")]
+    out = staged.select(
+        *kept, F.explode(F.when(parsed.isNotNull(), F.array(parsed)).otherwise(F.array())).alias("__e")
+    )
+    return out.select(*kept, "__e.*")
 
 
 def classify(flags: Column, title: Column) -> list[Column]:

@@ -23,10 +23,9 @@ def irc_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def parsed_edits(feed: DataFrame) -> DataFrame:
     """Parsed, classified edits; messages that do not parse are dropped."""
-    p = feed.select(
-        F.timestamp_millis("timestamp").alias("event_time"), "channel", edits.parse_edit("message").alias("e")
-    ).where(F.col("e").isNotNull())
-    fields = p.select("event_time", "channel", "e.*")
+    fields = edits.parse_edits(
+        feed, "message", [F.timestamp_millis("timestamp").alias("event_time"), F.col("channel")]
+    )
     return fields.select(
         "event_time", "channel", "title", "flags", "diff_url", "user", "byte_diff", "summary",
         *edits.classify(F.col("flags"), F.col("title")),
