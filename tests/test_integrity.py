@@ -51,7 +51,7 @@ def test_flagship_page(spark):
     page = plans.invalid_rows_page(spark, SMALL, "T63", None, 10).collect()
     assert 0 < len(page) <= 10
     assert all(r["T63"] == "not_valid" for r in page)
-    ids = [r["id"] for r in page]
+    ids = [int(r["Id"]) for r in page]
     assert ids == sorted(ids)
 
 
@@ -76,3 +76,7 @@ def test_unknown_column_is_an_error(spark):
     masks = ix.encode_mask(df, "id")
     with pytest.raises(KeyError):
         ix.ids_invalid_in(masks, "nope")
+
+
+def test_flagship_page_against_sql(spark):
+    assert_same_rows(plans.invalid_rows_page(spark, MEDIUM), plans.INVALID_ROWS_PAGE_SQL, MEDIUM)

@@ -29,6 +29,7 @@ CASES = [
     (p.proxy_csv_round_trip, p.PROXY_ALL_ROWS_SQL),
     (p.proxy_compaction, p.PROXY_ALL_ROWS_SQL),
     (p.proxy_typed_load, p.PROXY_TYPED_LOAD_SQL),
+    (p.proxy_resent_ids, p.PROXY_RESENT_IDS_SQL),
 ]
 
 

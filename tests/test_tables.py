@@ -26,6 +26,7 @@ CASES = [
     (tr.ds_document_export, tr.DS_DOCUMENT_EXPORT_SQL),
     (tr.report_high_water_mark, tr.REPORT_HIGH_WATER_MARK_SQL),
     (tr.report_records_append, tr.REPORT_RECORDS_APPEND_SQL),
+    (tr.links_outside_window, tr.LINKS_OUTSIDE_WINDOW_SQL),
 ]
 
 

@@ -56,8 +56,9 @@ def invalid_rows_page(
     wide = wide_records(spark, base_dir)
     index, layout = build_index(spark, wide)
     ids = paging.keyset_page(ix.ids_invalid_in(index, column, layout), "id", start, size)
-    rows = wide.withColumn("id", F.col(ID).cast("long"))
-    return paging.fetch_page(rows, ids, "id").orderBy("id")
+    rows = wide.withColumn("__key", F.col(ID).cast("long"))
+    page = paging.fetch_page(rows, ids.withColumnRenamed("id", "__key"), "__key")
+    return page.orderBy("__key").select(*wide.columns)
 
 
 def invalid_cell_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -150,3 +151,8 @@ WIDE_CELLS_SQL = " UNION ALL ".join(
     f"SELECT \"Id\" AS id, '{c}' AS name, \"{c}\" AS value FROM wide_records WHERE \"{c}\" IS NOT NULL"
     for c in WIDE_COLUMNS[1:]
 )
+
+# Reference SQL: the first 100 full rows invalid in T63, straight from the cells.
+INVALID_ROWS_PAGE_SQL = (
+    "SELECT * FROM wide_records WHERE \"T63\" = 'not_valid' ORDER BY CAST(\"Id\" AS BIGINT) LIMIT 100"
+)

@@ -155,6 +155,25 @@ def proxy_file_audit(spark: SparkSession, base_dir: str, expected_files: list[st
     return audit
 
 
+def proxy_resent_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ids sent more than once with different cells: how many versions and where they came from.
+
+    A version is a distinct combination of the eleven log columns among non-header rows; exact
+    copies are one version. One row per id with at least two versions.
+    """
+    df = proxy_log(spark, base_dir).where(~is_header())
+    return (
+        df.groupBy("Id")
+        .agg(
+            F.count_distinct(F.struct(*[F.col(c) for c in LOG_COLUMNS])).alias("versions"),
+            F.count_distinct(F.struct(*PROVENANCE)).alias("lines"),
+            F.min("src_file").alias("first_file"),
+            F.max("src_file").alias("last_file"),
+        )
+        .where(F.col("versions") > 1)
+    )
+
+
 # ---------------------------------------------------------------- typed and keyed loads
 
 def _marker(c: str):
@@ -528,3 +547,10 @@ PROXY_INCREMENTAL_INGEST_SQL = (
     "SELECT *, row_number() OVER (PARTITION BY id ORDER BY src_file DESC, src_line DESC) AS rn FROM ("
     + PROXY_TYPED_LOAD_SQL + ")) WHERE rn = 1"
 )
+
+# Reference SQL: ids with more than one distinct version of their cells.
+PROXY_RESENT_IDS_SQL = (
+    "SELECT \"Id\", count(DISTINCT {" + ", ".join(f"'{c}': \"{c}\"" for c in LOG_COLUMNS) + "}) AS versions, "
+    "count(DISTINCT {'f': src_file, 'l': src_line}) AS lines, min(src_file) AS first_file, max(src_file) AS last_file "
+    "FROM proxy_log WHERE \"Id\" IS DISTINCT FROM 'Id' GROUP BY \"Id\" HAVING versions > 1"
+)

@@ -58,6 +58,29 @@ def linked_rows_attach(spark: SparkSession, base_dir: str) -> DataFrame:
     return paging.attach_rows(links, ds_records(spark, base_dir), "ds_row_id").select("an_row_id", *DS_COLUMNS)
 
 
+def links_outside_window(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links that point outside their anomaly's window, and why.
+
+    Reasons: unknown_anomaly, invalid_window (a null bound or start after end), unknown_row,
+    no_time (the row has no datetime) and outside_window. Links inside the window are absent;
+    repeated links count once.
+    """
+    links = anomaly_links(spark, base_dir).select("an_row_id", "ds_row_id").distinct()
+    a = anomalies(spark, base_dir).select("an_row_id", "before_start_date", "after_end_date", F.lit(True).alias("__a"))
+    r = ds_records(spark, base_dir).select("ds_row_id", "datetime", F.lit(True).alias("__r"))
+    joined = links.join(a, "an_row_id", "left").join(r, "ds_row_id", "left")
+    us = F.unix_micros("datetime")
+    reason = (
+        F.when(F.col("__a").isNull(), "unknown_anomaly")
+        .when(F.col("before_start_date").isNull() | F.col("after_end_date").isNull()
+              | (F.col("before_start_date") > F.col("after_end_date")), "invalid_window")
+        .when(F.col("__r").isNull(), "unknown_row")
+        .when(F.col("datetime").isNull(), "no_time")
+        .when((us < F.col("before_start_date") * 1000) | (us > F.col("after_end_date") * 1000), "outside_window")
+    )
+    return joined.select("an_row_id", "ds_row_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
 def ds_keyset_page(spark: SparkSession, base_dir: str, start: int = 0, size: int = 1000) -> DataFrame:
     return paging.keyset_page(ds_records(spark, base_dir), "ds_row_id", start, size)
 
@@ -181,3 +204,14 @@ REPORT_HIGH_WATER_MARK_SQL = "SELECT max(an_row_id) AS high_water_mark FROM anom
 REPORT_RECORDS_APPEND_SQL = (
     "SELECT cluster_identifier, anomaly_identifier, an_row_id AS tr_identifier FROM anomalies"
 )
+
+# Reference SQL: links outside their window, with the reason.
+LINKS_OUTSIDE_WINDOW_SQL = (
+    "SELECT an_row_id, ds_row_id, reason FROM (SELECT l.an_row_id, l.ds_row_id, CASE "
+    "WHEN a.an_row_id IS NULL THEN 'unknown_anomaly' "
+    "WHEN a.before_start_date IS NULL OR a.after_end_date IS NULL OR a.before_start_date > a.after_end_date THEN 'invalid_window' "
+    "WHEN r.ds_row_id IS NULL THEN 'unknown_row' WHEN r.datetime IS NULL THEN 'no_time' "
+    "WHEN epoch_us(r.datetime) < a.before_start_date * 1000 OR epoch_us(r.datetime) > a.after_end_date * 1000 THEN 'outside_window' END AS reason "
+    "FROM (SELECT DISTINCT an_row_id, ds_row_id FROM anomaly_links) l LEFT JOIN anomalies a USING (an_row_id) "
+    "LEFT JOIN ds_records r USING (ds_row_id)) WHERE reason IS NOT NULL"
+)
