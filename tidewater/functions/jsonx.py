@@ -36,3 +36,29 @@ def json_to_map(col: str | Column) -> Column:
 def parse_vector(col: str | Column, sep: str = ",") -> Column:
     """Separated numbers in text to ``array<double>``."""
     return F.transform(F.split(F.trim(_c(col)), sep), lambda x: F.trim(x).try_cast("double"))
+
+
+_INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+
+
+def parse_object(col: str | Column) -> Column:
+    """JSON text as a VARIANT when it is a complete JSON object, else null."""
+    v = F.try_parse_json(_c(col))
+    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+
+
+def typed_field(obj: Column, name: str, kind: str) -> Column:
+    """A top-level field of a parsed object, only when its JSON type matches ``kind``.
+
+    ``kind`` is ``string``, ``boolean`` or an integer type (``int``, ``bigint``); an integer that
+    does not fit the type, a field of another JSON type or a missing field gives null.
+    """
+    path = f"$.{name}"
+    json_type = F.schema_of_variant(F.try_variant_get(obj, path, "variant"))
+    if kind == "string":
+        ok = json_type == "STRING"
+    elif kind == "boolean":
+        ok = json_type == "BOOLEAN"
+    else:
+        ok = json_type.isin(*_INTEGER_KINDS)
+    return F.when(ok, F.try_variant_get(obj, path, kind))

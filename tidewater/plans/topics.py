@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.jsonx import parse_object, typed_field
 from tidewater.functions.text import tokenize
 from tidewater.operators.sequence import running_total
 from tidewater.session import scratch_path
@@ -24,12 +25,6 @@ ROUTES = [("edit-events", "edits-out"), ("text-lines", "lines-out")]
 # The starting state of the running word counts.
 WORD_SEED = [("hello", 1), ("world", 1)]
 
-EDIT_FIELDS_SCHEMA = (
-    "type string, title string, user string, diffUrl string, summary string, byteDiff int, "
-    "isMinor boolean, isNew boolean, isUnpatrolled boolean, isBotEdit boolean"
-)
-
-
 def topic_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return files.table(spark, base_dir, "topic_records")
 
@@ -38,20 +33,25 @@ def records_of(df: DataFrame, topic: str) -> DataFrame:
     return topics.distinct_records(df.where(F.col("topic") == topic))
 
 
-def decode_edit(value: Column) -> Column:
-    """The edit JSON as a struct; fields of another JSON type or a non-object value give nulls."""
-    return F.from_json(value, EDIT_FIELDS_SCHEMA)
+# Fields of an edit record and their JSON types.
+EDIT_FIELDS = [
+    ("type", "type", "string"), ("title", "title", "string"), ("user", "user", "string"),
+    ("diffUrl", "diff_url", "string"), ("summary", "summary", "string"), ("byteDiff", "byte_diff", "int"),
+    ("isMinor", "is_minor", "boolean"), ("isNew", "is_new", "boolean"),
+    ("isUnpatrolled", "is_unpatrolled", "boolean"), ("isBotEdit", "is_bot", "boolean"),
+]
 
 
 def edit_events_decode(spark: SparkSession, base_dir: str) -> DataFrame:
-    df = records_of(topic_records(spark, base_dir), EDITS_TOPIC)
-    v = decode_edit(F.col("value"))
+    """Typed edit fields; a field of another JSON type, a missing one or a value that is not a
+    JSON object gives null, and the row stays."""
+    df = records_of(topic_records(spark, base_dir), EDITS_TOPIC).select(
+        "partition", "offset", "key", "value", parse_object("value").alias("__obj")
+    )
     return df.select(
         "partition", "offset", "key",
-        v["type"].alias("type"), v["title"].alias("title"), v["user"].alias("user"),
-        v["diffUrl"].alias("diff_url"), v["summary"].alias("summary"), v["byteDiff"].alias("byte_diff"),
-        v["isMinor"].alias("is_minor"), v["isNew"].alias("is_new"), v["isUnpatrolled"].alias("is_unpatrolled"),
-        v["isBotEdit"].alias("is_bot"), F.col("value").alias("raw_value"),
+        *[typed_field(F.col("__obj"), src, kind).alias(out) for src, out, kind in EDIT_FIELDS],
+        F.col("value").alias("raw_value"),
     )
 
 
@@ -64,7 +64,7 @@ def edit_bytes_running_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running byteDiff total over the edit records in (timestamp, partition, offset) order."""
     df = records_of(topic_records(spark, base_dir), EDITS_TOPIC)
     used = df.select(
-        "timestamp", "partition", "offset", F.from_json("value", "byteDiff long")["byteDiff"].alias("byte_diff")
+        "timestamp", "partition", "offset", typed_field(parse_object("value"), "byteDiff", "bigint").alias("byte_diff")
     ).where(F.col("byte_diff").isNotNull())
     totals = running_total(used, ["timestamp", "partition", "offset"], "byte_diff")
     return totals.select("partition", "offset", "byte_diff", "running_total")
@@ -199,7 +199,7 @@ _OBJ = "coalesce(json_type(v) = 'OBJECT', false)"
 
 
 def _str(field: str) -> str:
-    return f"CASE WHEN {_OBJ} THEN json_extract_string(v, '$.{field}') END"
+    return f"CASE WHEN {_OBJ} AND json_type(v, '$.{field}') = 'VARCHAR' THEN json_extract_string(v, '$.{field}') END"
 
 
 def _bool(field: str) -> str:
