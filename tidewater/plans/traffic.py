@@ -30,7 +30,7 @@ LANDED_SCHEMA = T.StructType(
         T.StructField("arrived_at", T.TimestampType(), True),
     ]
 )
-FILES_PER_TRIGGER = 100
+FILES_PER_TRIGGER = 500
 
 
 def traffic(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -20,17 +20,18 @@ def _fs(spark: SparkSession, path: str):
 
 
 def _data_files(spark: SparkSession, folder: str) -> list:
-    fs, jvm = _fs(spark, folder)
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    if not fs.exists(root):
-        return []
-    it = fs.listFiles(root, True)
+    """``(path, modification ms)`` of every data file under ``folder`` (one native listing call)."""
+    import pyarrow.fs as pafs
+
+    fs, root = pafs.FileSystem.from_uri(folder if "://" in folder else f"file://{folder}")
+    infos = fs.get_file_info(pafs.FileSelector(root, recursive=True, allow_not_found=True))
+    prefix = folder[: len(folder) - len(root)] if folder.endswith(root) else ""
     out = []
-    while it.hasNext():
-        status = it.next()
-        name = status.getPath().getName()
-        if not name.startswith(("_", ".")):
-            out.append((status.getPath(), status.getModificationTime()))
+    for info in infos:
+        name = info.base_name
+        hidden = any(seg.startswith(".") or seg in ("_temporary", "_spark_metadata") for seg in info.path[len(root):].split("/"))
+        if info.type == pafs.FileType.File and not name.startswith(("_", ".")) and not hidden:
+            out.append((prefix + info.path, int(info.mtime_ns // 1_000_000)))
     return out
 
 
@@ -38,9 +39,9 @@ def set_modification_times(spark: SparkSession, paths_in_order: list, start_ms:
     """Give files rising modification times in the given order (Hadoop FileSystem.setTimes)."""
     if not paths_in_order:
         return
-    fs, _ = _fs(spark, str(paths_in_order[0]))
+    fs, jvm = _fs(spark, str(paths_in_order[0]))
     for i, p in enumerate(paths_in_order):
-        fs.setTimes(p, start_ms + i * step_ms, -1)
+        fs.setTimes(jvm.org.apache.hadoop.fs.Path(str(p)), start_ms + i * step_ms, -1)
 
 
 def stage_batches(
@@ -72,7 +73,7 @@ def stage_batches(
     fresh = [p for p, _ in _data_files(spark, folder) if str(p) not in seen]
     by_value: dict[str, list] = {}
     for p in fresh:
-        value = p.getParent().getName().split("=", 1)[1]
+        value = p.rsplit("/", 2)[-2].split("=", 1)[1]
         by_value.setdefault(value, []).append(p)
     values = sorted(by_value)
     set_modification_times(spark, [p for v in values for p in sorted(by_value[v], key=str)], start_ms=next_ms)
