@@ -79,3 +79,25 @@ def test_dbscan_matches_brute_force(spark, base):
 def test_feature_order_round_trip(spark):
     out = v.cluster_feature_order(spark, SMALL).first()
     assert out["feature_order"] == v.FEATURE_ORDER
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_dbscan_dense_blobs(spark, seed):
+    """Crowded cells next to each other, a thin bridge and scattered noise, against brute force."""
+    from tidewater.operators.clustering import dbscan
+
+    rng = np.random.default_rng(seed)
+    blobs = [rng.normal(c, 0.03, size=(150, 2)) for c in ([0.0, 0.0], [0.25, 0.0], [1.0, 1.0])]
+    bridge = np.column_stack([np.linspace(0.05, 0.2, 12), np.zeros(12)])
+    noise = rng.uniform(-1, 2, size=(40, 2))
+    dup = np.repeat([[1.0, 1.0]], 30, axis=0)
+    xy = np.vstack(blobs + [bridge, noise, dup])
+    pts = [(i, float(x), float(y)) for i, (x, y) in enumerate(xy)]
+    df = spark.createDataFrame(pts, "id long, x double, y double")
+    eps, k = 0.04, 6
+    got = dbscan(df, eps, k).collect()
+    want_groups, want_noise = brute_dbscan(pts, eps, k)
+    assert {r["id"] for r in got if r["cluster"] == 0} == want_noise
+    for g in want_groups:
+        assert len({r["cluster"] for r in got if r["id"] in g}) == 1
+    assert len({r["cluster"] for r in got if r["cluster"] != 0}) == len(want_groups)
