@@ -91,7 +91,7 @@ def _square_gap(a: Column, b: Column, side: float) -> tuple[Column, Column]:
     return F.greatest(d - 1, F.lit(0)) * side, (d + 1) * side
 
 
-def dense_pair_edges(dense: DataFrame, s: float, eps: float, levels: int = 12) -> DataFrame:
+def dense_pair_edges(dense: DataFrame, s: float, eps: float, levels: int = 6) -> DataFrame:
     """``(ka, kb)`` for neighbouring dense cells that hold two points within ``eps``.
 
     Every point of a dense cell is core, so two dense cells are linked when any pair of their
@@ -112,8 +112,11 @@ def dense_pair_edges(dense: DataFrame, s: float, eps: float, levels: int = 12) -
         .where(F.col("ka") < F.col("kb"))
         .select("ka", "kb")
     )
-    found = None
-    undecided = pairs.select("ka", "kb", F.col("ka").alias("pa"), F.col("kb").alias("pb"))
+    empty = pairs.sparkSession.createDataFrame([], "ka long, kb long")
+    undecided = pairs.select("ka", "kb", F.col("ka").alias("pa"), F.col("kb").alias("pb")).checkpoint(eager=True)
+    if undecided.limit(1).count() == 0:
+        return empty
+    found = empty
     for k in range(1, levels + 1):
         t = s / (1 << k)
         sub = pts.select(
@@ -136,13 +139,11 @@ def dense_pair_edges(dense: DataFrame, s: float, eps: float, levels: int = 12) -
             "ka", "kb", F.col("ua").alias("pa"), F.col("ub").alias("pb"),
             F.when(far <= eps * eps, "link").when(near > eps * eps, "drop").otherwise("open").alias("state"),
         ).checkpoint(eager=True)
-        linked = classified.where(F.col("state") == "link").select("ka", "kb").distinct()
-        found = linked if found is None else found.unionByName(linked).distinct()
+        found = found.unionByName(classified.where(F.col("state") == "link").select("ka", "kb")).distinct()
         undecided = (
             classified.where(F.col("state") == "open")
             .select("ka", "kb", "pa", "pb")
             .join(found, ["ka", "kb"], "left_anti")
-            .checkpoint(eager=True)
         )
         if undecided.limit(1).count() == 0:
             return found
