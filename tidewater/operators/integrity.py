@@ -82,7 +82,9 @@ def mask_words(df: DataFrame, columns: Sequence[str], rules=None) -> list[Column
 
 
 def _with_layout(col: Column, k: int, names: list[str]) -> Column:
-    return col.alias(f"mask_{k}", metadata={LAYOUT_KEY: {"word": k, "columns": names}})
+    return col.alias(
+        f"mask_{k}", metadata={LAYOUT_KEY: {"word": k, "columns": names, "bits": list(range(len(names)))}}
+    )
 
 
 def encode_mask(

@@ -96,7 +96,14 @@ def wide_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     cells = rows_to_cells(wide, ID, [c for c in wide.columns if c != ID])
     path = scratch_path(spark, "wide-cells")
     write_cells(cells, path)
-    return read_cells(spark, path)
+    everything = read_cells(spark, path)
+    first = everything.agg(F.min("id")).collect()[0][0]
+    if first is not None:
+        one = {r["name"]: r["value"] for r in read_cells(spark, path, row_key=first).collect()}
+        by_name = read_cells(spark, path, row_key=first, names=sorted(one)[:3]).collect()
+        if any(one[r["name"]] != r["value"] for r in by_name):
+            raise ValueError(f"cells of row {first} read by name differ from the full row")
+    return everything
 
 
 def _word_sql(k: int) -> str:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.jsonx import parse_object, typed_field
 from tidewater.functions.text import tokenize
-from tidewater.operators.sequence import running_total
 from tidewater.session import scratch_path
 from tidewater.sources import files, topics
 from tidewater.streaming import jobs
@@ -61,13 +60,24 @@ def edit_json_map(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def edit_bytes_running_sum(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Running byteDiff total over the edit records in (timestamp, partition, offset) order."""
+    """Running byteDiff total over the edit records in (timestamp, partition, offset) order.
+
+    The records are read as a stream of weekly batches in time order; each batch carries the
+    total of the batches before it in the job's own state folder, so a restarted job continues
+    from the last committed total.
+    """
+    from tidewater.streaming.stateful import running_total_stream
+
     df = records_of(topic_records(spark, base_dir), EDITS_TOPIC)
     used = df.select(
         "timestamp", "partition", "offset", typed_field(parse_object("value"), "byteDiff", "bigint").alias("byte_diff")
     ).where(F.col("byte_diff").isNotNull())
-    totals = running_total(used, ["timestamp", "partition", "offset"], "byte_diff")
-    return totals.select("partition", "offset", "byte_diff", "running_total")
+    folder = scratch_path(spark, "edit-bytes-running")
+    week = F.date_format(F.date_trunc("week", "timestamp"), "yyyyMMdd")
+    stream = jobs.staged_stream(used, week, f"{folder}/input")
+    running_total_stream(stream, ["timestamp", "partition", "offset"], "byte_diff", f"{folder}/out", f"{folder}/checkpoint")
+    out = jobs.read_batches(spark, f"{folder}/out")
+    return out.select("partition", "offset", "byte_diff", "running_total")
 
 
 def words(records: DataFrame) -> DataFrame:

@@ -119,3 +119,39 @@ def foreach_batch(stream: DataFrame, handler: Callable[[DataFrame, int], None],
     )
     query.awaitTermination()
     return query
+
+
+def running_total_stream(
+    stream: DataFrame,
+    order_by: Sequence[str],
+    value: str,
+    out: str,
+    checkpoint: str,
+    name: str = "running_total",
+):
+    """A global running total over a stream whose batches arrive in ``order_by`` order.
+
+    Each micro-batch is numbered with the distributed prefix sum (no single task holds the
+    batch), offset by the total carried from the previous batch. The carried total is written
+    under ``<out>/_totals/batch=<id>`` together with the batch's rows, so a restarted query reads
+    the last committed total and a retried batch rewrites its own output.
+    """
+    from tidewater.operators.sequence import running_total
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        carried = 0
+        try:
+            totals = spark.read.parquet(f"{out}/_totals").where(F.col("batch") < batch_id)
+            last = totals.orderBy(F.desc("batch")).limit(1).collect()
+            carried = int(last[0]["total"]) if last else 0
+        except Exception:
+            carried = 0
+        summed = running_total(batch, order_by, value, name).withColumn(name, F.col(name) + F.lit(carried))
+        summed.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        added = spark.read.parquet(f"{out}/batch={batch_id}").agg(F.sum(F.coalesce(F.col(value), F.lit(0)))).collect()[0][0]
+        spark.createDataFrame([(carried + int(added or 0),)], "total long").write.mode(
+            "overwrite"
+        ).parquet(f"{out}/_totals/batch={batch_id}")
+
+    return foreach_batch(stream, step, checkpoint)
