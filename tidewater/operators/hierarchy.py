@@ -41,7 +41,7 @@ def hierarchy_totals(
     """``node_id, sales, total`` per node credited at least once.
 
     ``sales`` counts credited facts (null amounts included); ``total`` sums non-null amounts and
-    is null when all are null.
+    is null when all are null. Totals keep the type of a plain sum of the amounts.
     """
     per_node = facts.where(F.col(fact_node).isNotNull()).groupBy(F.col(fact_node).alias("node")).agg(
         F.count(F.lit(1)).alias("sales"), F.sum(amount).alias("total")
@@ -50,7 +50,10 @@ def hierarchy_totals(
     credited = per_node.join(dim, "node", "inner").select(
         F.explode(F.concat(F.array(F.col("node")), F.col("parents"))).alias("node_id"), "sales", "total"
     )
-    return credited.groupBy("node_id").agg(F.sum("sales").alias("sales"), F.sum("total").alias("total"))
+    total_type = per_node.schema["total"].dataType
+    return credited.groupBy("node_id").agg(
+        F.sum("sales").alias("sales"), F.sum("total").cast(total_type).alias("total")
+    )
 
 
 def hierarchy_report(nodes: DataFrame, totals: DataFrame, node_key: str = "id", extra: list[Column] | None = None) -> DataFrame:

@@ -86,13 +86,13 @@ _CREDITS = (
 
 # Reference SQL: credited sales and totals per node.
 HIERARCHY_TOTALS_SQL = (
-    f"SELECT node_id, count(*) AS sales, sum(price) AS total FROM ({_CREDITS}) GROUP BY node_id"
+    f"SELECT node_id, count(*) AS sales, CAST(sum(price) AS DECIMAL(28,2)) AS total FROM ({_CREDITS}) GROUP BY node_id"
 )
 
 # Reference SQL: every node with name, depth and credited total.
 HIERARCHY_REPORT_SQL = (
     "SELECT p.id, p.name, CAST(len(p.parents) AS INTEGER) AS depth, t.total FROM products p LEFT JOIN "
-    f"(SELECT node_id, sum(price) AS total FROM ({_CREDITS}) GROUP BY node_id) t ON t.node_id = p.id ORDER BY p.id"
+    f"(SELECT node_id, CAST(sum(price) AS DECIMAL(28,2)) AS total FROM ({_CREDITS}) GROUP BY node_id) t ON t.node_id = p.id ORDER BY p.id"
 )
 
 # Reference SQL: nodes with exactly two ancestors.
@@ -109,5 +109,5 @@ SALE_PRODUCT_COUNTS_SQL = "SELECT product, count(*) AS rows FROM purchases GROUP
 # Reference SQL: one batch per UTC day of sale.
 PURCHASES_REPLAY_SQL = (
     "SELECT CAST(row_number() OVER (ORDER BY day) - 1 AS INTEGER) AS batch, day, rows, amount FROM "
-    "(SELECT CAST(timezone('UTC', sold_at) AS DATE) AS day, count(*) AS rows, sum(price) AS amount FROM purchases GROUP BY 1)"
+    "(SELECT CAST(timezone('UTC', sold_at) AS DATE) AS day, count(*) AS rows, CAST(sum(price) AS DECIMAL(28,2)) AS amount FROM purchases GROUP BY 1)"
 )
