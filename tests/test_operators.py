@@ -129,3 +129,11 @@ def test_sample_is_stable_and_reproducible(spark):
     a = {r["id"] for r in prepare.sample_ids(df, "id", 0.2, 0).collect()}
     b = {r["id"] for r in prepare.sample_ids(df.repartition(7), "id", 0.2, 0).collect()}
     assert a == b and 800 < len(a) < 1200
+
+
+def test_cast_fields_reports_first_failure(spark):
+    df = spark.createDataFrame([("1", "2025-03-01"), ("x", "bad"), ("2", "nope")], "a string, d string")
+    out = prepare.cast_fields(
+        df, {"a_int": F.col("a").try_cast("int"), "d_ts": F.try_to_timestamp("d", F.lit("yyyy-MM-dd"))}, ["a", "d"]
+    ).collect()
+    assert [r["failed"] for r in out] == [None, "a_int", "d_ts"]

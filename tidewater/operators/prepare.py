@@ -30,15 +30,17 @@ def apply_fields(tokens: str | Column, fields: Sequence[tuple[str, int]]) -> lis
     return [F.get(arr, pos).alias(name) for name, pos in sorted(fields, key=lambda f: f[1])]
 
 
-def cast_fields(df: DataFrame, casts: dict[str, Column]) -> tuple[DataFrame, Column]:
-    """Typed columns and a ``first failing field`` Column (null when the row is good).
+def cast_fields(df: DataFrame, casts: dict[str, Column], keep: Sequence[str] = ()) -> DataFrame:
+    """Typed columns from raw cells, plus ``failed``: the first field whose cast failed.
 
-    ``casts`` maps an output name to a typed Column that is null exactly when the cell fails.
+    ``casts`` maps an output name to a typed Column that is null exactly when its cell fails
+    (``try_cast``, ``try_to_timestamp`` and the like). Good rows have ``failed`` null; bad rows
+    keep their raw ``keep`` columns so they can go to a quarantine with their reason.
     """
     failing = F.coalesce(
         *[F.when(c.isNull(), F.lit(name)) for name, c in casts.items()], F.lit(None).cast("string")
     )
-    return df, failing
+    return df.select(*keep, *[c.alias(name) for name, c in casts.items()], failing.alias("failed"))
 
 
 def hash_fraction_filter(id_col: str | Column, fraction: float, seed: int = 0) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from tidewater.functions import cells
 from tidewater.operators import integrity as ix
-from tidewater.operators import keyed, paging, prepare
+from tidewater.operators import basics, keyed, paging, prepare
 from tidewater.operators.sequence import with_sequence, with_unique_id
 from tidewater.session import scratch_path, table_path, use_utc
 from tidewater.sources import files
@@ -94,9 +94,7 @@ def user_lookup(spark: SparkSession, base_dir: str, users: list[str] | None = No
             .collect()
         )
         users = ["svc-sync01"] + [r["cs_username"] for r in top]
-    return paging.filter_by_ids(
-        df, spark.createDataFrame([(u,) for u in users], "cs_username string"), "cs_username"
-    ).select("Id", "cs_username", "date", "time", "cs_host", "s_action")
+    return basics.lookup(df, "cs_username", users, ["Id", "cs_username", "date", "time", "cs_host", "s_action"])
 
 
 # ---------------------------------------------------------------- per-line checks
