@@ -14,7 +14,7 @@ from tidewater.functions import cells
 from tidewater.operators import integrity as ix
 from tidewater.operators import basics, keyed, paging, prepare
 from tidewater.operators.sequence import with_sequence, with_unique_id
-from tidewater.session import scratch_path, table_path, use_utc
+from tidewater.session import scratch_path, stream_partitions, table_path, use_utc
 from tidewater.sources import files
 
 PROXY = "proxy_log"
@@ -291,13 +291,14 @@ def ingest_proxy_files(spark: SparkSession, landing: str, folder: str, files_per
     def check(batch: DataFrame, batch_id: int) -> None:
         split_typed(distinct_lines(batch), f"{folder}/checked/batch={batch_id}")
 
-    query = (
-        stream.writeStream.foreachBatch(check)
-        .option("checkpointLocation", f"{folder}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    with stream_partitions(spark):
+        query = (
+            stream.writeStream.foreachBatch(check)
+            .option("checkpointLocation", f"{folder}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
 
 
 def keyed_from_checked(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.jsonx import parse_object, typed_field
 from tidewater.functions.text import tokenize
-from tidewater.session import scratch_path
+from tidewater.session import scratch_path, stream_partitions, use_utc
 from tidewater.sources import files, topics
 from tidewater.streaming import jobs
 
@@ -87,6 +87,7 @@ def words(records: DataFrame) -> DataFrame:
 
 def topic_batch_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word counts per one-minute batch of record time, written keyed and sorted by batch."""
+    use_utc(spark)
     df = records_of(topic_records(spark, base_dir), LINES_TOPIC)
     counts = (
         words(df.select(F.date_trunc("minute", "timestamp").alias("batch"), "value"))
@@ -145,15 +146,16 @@ def topic_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     folder = scratch_path(spark, "topic-ingest")
     stream = files.table_stream(spark, base_dir, "topic_records").dropDuplicates(topics.RECORD_KEY)
-    query = (
-        stream.writeStream.format("parquet")
-        .partitionBy("topic")
-        .option("path", f"{folder}/raw")
-        .option("checkpointLocation", f"{folder}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    with stream_partitions(spark):
+        query = (
+            stream.writeStream.format("parquet")
+            .partitionBy("topic")
+            .option("path", f"{folder}/raw")
+            .option("checkpointLocation", f"{folder}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
     return spark.read.parquet(f"{folder}/raw").select("topic", "partition", "offset", "key", "value", "timestamp")
 
 
@@ -188,13 +190,14 @@ def message_fan_out(spark: SparkSession, base_dir: str, subscribers: int = 3) ->
             batch.write.mode("overwrite").parquet(f"{folder}/subscriber={s}/batch={batch_id}")
         batch.unpersist()
 
-    query = (
-        stream.writeStream.foreachBatch(deliver)
-        .option("checkpointLocation", f"{folder}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    with stream_partitions(spark):
+        query = (
+            stream.writeStream.foreachBatch(deliver)
+            .option("checkpointLocation", f"{folder}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
     out = spark.read.option("basePath", folder).parquet(f"{folder}/subscriber=*/batch=*")
     return out.select(F.col("subscriber").cast("int").alias("subscriber"), "topic", "partition", "offset", "value")
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.session import scratch_path, use_utc
+from tidewater.session import scratch_path, stream_partitions, use_utc
 from tidewater.sources import files
 from tidewater.streaming import jobs, windows
 from tidewater.streaming.replay import stage_batches
@@ -136,15 +136,16 @@ def traffic_to_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = scratch_path(spark, "traffic-csv")
     land_files(traffic(spark, base_dir), f"{folder}/landing")
     stream = landed_stream(spark, f"{folder}/landing").select("datetime", "s_action", "sc_bytes", "file_name")
-    query = (
-        stream.writeStream.format("csv")
-        .options(**CSV_OPTIONS)
-        .option("path", f"{folder}/out")
-        .option("checkpointLocation", f"{folder}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    with stream_partitions(spark):
+        query = (
+            stream.writeStream.format("csv")
+            .options(**CSV_OPTIONS)
+            .option("path", f"{folder}/out")
+            .option("checkpointLocation", f"{folder}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
     schema = T.StructType([f for f in LANDED_SCHEMA.fields if f.name != "arrived_at"])
     return spark.read.schema(schema).options(**CSV_OPTIONS).csv(f"{folder}/out")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import os
 import tempfile
 import uuid
@@ -106,3 +107,21 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+@contextlib.contextmanager
+def stream_partitions(spark: SparkSession, n: int | None = None):
+    """Shuffle partitions for streaming queries started inside the block.
+
+    A stateful query keeps one state store per shuffle partition, fixed in its checkpoint when it
+    first starts; the session default (often 200) is far too many for small streams and may be
+    too few for large ones. The default here is twice the cluster's default parallelism. The
+    previous setting comes back when the block ends, so start and await queries inside it.
+    """
+    n = n or max(8, 2 * spark.sparkContext.defaultParallelism)
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield n
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.sizing import broadcast_if_small
-from tidewater.session import ship_package
+from tidewater.session import ship_package, stream_partitions
 
 # The fixed schema of Spark's binary-file source.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -51,13 +51,14 @@ def relay_files(spark: SparkSession, source: str, target: str, checkpoint: str,
         .option("maxFilesPerTrigger", files_per_trigger)
         .load(source)
     )
-    query = (
-        stream.writeStream.foreachBatch(lambda batch, _id: _copy_files(batch, target))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    with stream_partitions(spark):
+        query = (
+            stream.writeStream.foreachBatch(lambda batch, _id: _copy_files(batch, target))
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
     return query
 
 

@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.session import stream_partitions
 from tidewater.streaming.replay import replay_stream, stage_batches
 
 
@@ -54,8 +55,9 @@ def write_batches(
     )
     if trigger_once_available:
         writer = writer.trigger(availableNow=True)
-    query = writer.start()
-    query.awaitTermination()
+    with stream_partitions(stream.sparkSession):
+        query = writer.start()
+        query.awaitTermination()
     return query
 
 

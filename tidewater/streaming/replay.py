@@ -114,11 +114,14 @@ def replay_report(
             f"{report}/batch={batch_id}"
         )
 
-    query = (
-        stream.writeStream.foreachBatch(report_batch)
-        .option("checkpointLocation", f"{folder}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    from tidewater.session import stream_partitions
+
+    with stream_partitions(spark):
+        query = (
+            stream.writeStream.foreachBatch(report_batch)
+            .option("checkpointLocation", f"{folder}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
     return spark.read.option("basePath", report).parquet(f"{report}/batch=*")

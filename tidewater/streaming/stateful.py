@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.session import ship_package
+from tidewater.session import ship_package, stream_partitions
 
 
 def running_sum(
@@ -61,13 +61,14 @@ def per_batch_counts(stream: DataFrame, keys: Sequence[str], out: str, checkpoin
             f"{out}/batch={batch_id}"
         )
 
-    query = (
-        stream.writeStream.foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    with stream_partitions(stream.sparkSession):
+        query = (
+            stream.writeStream.foreachBatch(write)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
     return query
 
 
@@ -111,13 +112,14 @@ def stream_lines(spark: SparkSession, source: str, **options) -> DataFrame:
 
 
 def foreach_batch(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str):
-    query = (
-        stream.writeStream.foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    with stream_partitions(stream.sparkSession):
+        query = (
+            stream.writeStream.foreachBatch(handler)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
     return query
 
 
