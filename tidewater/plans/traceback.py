@@ -37,9 +37,18 @@ def traced_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def traceback(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows in each anomaly's window, flagged when linked; written partitioned by anomaly."""
+    """Rows in each anomaly's window, flagged when linked; stored clustered by anomaly.
+
+    The traced rows are range-partitioned and sorted by (anomaly, row), so one anomaly's rows sit
+    together and a reader asking for one anomaly skips other row groups by their statistics. A
+    folder per anomaly would mean millions of folders at scale, and hash partitioning would put
+    an anomaly with a very wide window into a single task; the range split divides it.
+    """
     path = scratch_path(spark, "traceback")
-    traced_rows(spark, base_dir).write.mode("errorifexists").partitionBy("an_row_id").parquet(path)
+    traced = traced_rows(spark, base_dir)
+    traced.repartitionByRange("an_row_id", "ds_row_id").sortWithinPartitions("an_row_id", "ds_row_id").write.mode(
+        "errorifexists"
+    ).parquet(path)
     return spark.read.parquet(path).select("an_row_id", *DS_COLUMNS, "linked")
 
 
