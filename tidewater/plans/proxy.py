@@ -261,11 +261,9 @@ def proxy_keyed_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def land_proxy_files(df: DataFrame, folder: str) -> list:
     """Write each source file's rows as one header CSV file, in src_file order."""
-    from tidewater.streaming.replay import stage_batches
+    from tidewater.streaming.replay import stage_csv_batches
 
-    options = {"header": "true", "nullValue": files.CSV_NULL, "emptyValue": '""', "escape": '"',
-               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    return stage_batches(df.withColumn("__file", F.hex("src_file")), "__file", folder, fmt="csv", options=options)
+    return stage_csv_batches(df.withColumn("__file", F.hex("src_file")), "__file", folder)
 
 
 def ingest_proxy_files(spark: SparkSession, landing: str, folder: str, files_per_trigger: int = 200) -> None:
@@ -275,11 +273,11 @@ def ingest_proxy_files(spark: SparkSession, landing: str, folder: str, files_per
     rows and quarantined rows with their first failing column; the checkpoint makes a restarted
     job continue with the files it has not read yet.
     """
+    from tidewater.streaming.replay import STAGED_CSV_OPTIONS
+
     stream = (
         spark.readStream.schema(PROXY_SCHEMA)
-        .option("header", "true")
-        .option("nullValue", files.CSV_NULL)
-        .option("escape", '"')
+        .options(**STAGED_CSV_OPTIONS)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("multiLine", "true")

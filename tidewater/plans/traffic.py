@@ -14,13 +14,10 @@ from pyspark.sql import types as T
 from tidewater.session import scratch_path, stream_partitions, use_utc
 from tidewater.sources import files
 from tidewater.streaming import jobs, windows
-from tidewater.streaming.replay import stage_batches
+from tidewater.streaming.replay import STAGED_CSV_OPTIONS, stage_csv_batches
 
-# Microsecond timestamps in CSV, so nothing is lost on the way through text.
-CSV_OPTIONS = {
-    "header": "true",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-}
+# Header CSV with microsecond timestamps, so nothing is lost on the way through text.
+CSV_OPTIONS = dict(STAGED_CSV_OPTIONS)
 LANDED_SCHEMA = T.StructType(
     [
         T.StructField("datetime", T.TimestampType(), True),
@@ -48,8 +45,8 @@ def arrival_key() -> Column:
 
 
 def land_files(df: DataFrame, folder: str) -> list:
-    """Write each traffic file as one header CSV file, ordered by arrival (see ``stage_batches``)."""
-    return stage_batches(df.withColumn("__file", arrival_key()), "__file", folder, fmt="csv", options=CSV_OPTIONS)
+    """Write each traffic file as one header CSV file, ordered by arrival (see ``stage_csv_batches``)."""
+    return stage_csv_batches(df.withColumn("__file", arrival_key()), "__file", folder)
 
 
 def landed_stream(spark: SparkSession, folder: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:

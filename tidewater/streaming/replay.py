@@ -9,8 +9,11 @@ file.
 
 from __future__ import annotations
 
+import urllib.parse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _fs(spark: SparkSession, path: str):
@@ -125,3 +128,82 @@ def replay_report(
         )
         query.awaitTermination()
     return spark.read.option("basePath", report).parquet(f"{report}/batch=*")
+
+
+# How staged CSV files are written and must be read: RFC 4180 quoting, header line, nulls as empty
+# unquoted fields, empty strings as "", timestamps in ISO form with microseconds.
+STAGED_CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
+
+def stage_csv_batches(df: DataFrame, batch_col: str, folder: str) -> list:
+    """Write one header CSV file per batch value (``folder/__batch=<value>/data.csv``), ordered.
+
+    Rows are grouped by batch value in Spark (hash partitioned, sorted within partitions); each
+    task writes the files of its values directly through ``pyarrow.fs``, so a thousand small
+    files cost a thousand writes and no commit renames. Timestamps are formatted by Spark first.
+    Returns the newly staged batch values in replay order, with file times set in that order.
+    """
+    from tidewater.session import ship_package
+
+    spark = df.sparkSession
+    before = _data_files(spark, folder)
+    next_ms = max((m for _, m in before), default=1_000_000_000_000 - 1000) + 1000
+    columns = [c for c in df.columns if c != batch_col]
+    text = df.select(
+        F.col(batch_col).cast("string").alias("__batch"),
+        *[
+            F.date_format(F.col(c), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias(c)
+            if isinstance(df.schema[c].dataType, (T.TimestampType, T.TimestampNTZType))
+            else F.col(c)
+            for c in columns
+        ],
+    )
+
+    def write(batches):
+        import urllib.parse
+
+        import pyarrow as pa
+        import pyarrow.csv as pacsv
+        import pyarrow.fs as pafs
+
+        fs, root = pafs.FileSystem.from_uri(folder if "://" in folder else f"file://{folder}")
+        written = []
+        current, parts = None, []
+
+        def flush():
+            if current is None or not parts:
+                return
+            table = pa.Table.from_batches(parts).drop_columns(["__batch"])
+            target = f"{root}/__batch={urllib.parse.quote(current, safe='')}"
+            fs.create_dir(target, recursive=True)
+            with fs.open_output_stream(f"{target}/data.csv") as out:
+                pacsv.write_csv(table, out, pacsv.WriteOptions(quoting_style="needed"))
+            written.append(current)
+
+        for batch in batches:
+            values = batch.column("__batch").to_pylist()
+            start = 0
+            for i in range(1, len(values) + 1):
+                if i == len(values) or values[i] != values[start]:
+                    if values[start] != current:
+                        flush()
+                        current, parts = values[start], []
+                    parts.append(batch.slice(start, i - start))
+                    start = i
+        flush()
+        yield pa.RecordBatch.from_arrays([pa.array(written, pa.string())], names=["value"])
+
+    ship_package(spark)
+    staged = (
+        text.repartition("__batch").sortWithinPartitions("__batch").mapInArrow(write, "value string").collect()
+    )
+    values = sorted(r["value"] for r in staged)
+    base = folder.rstrip("/")
+    paths = [f"{base}/__batch={urllib.parse.quote(v, safe='')}/data.csv" for v in values]
+    set_modification_times(spark, paths, start_ms=next_ms)
+    return values
