@@ -101,3 +101,18 @@ def test_dbscan_dense_blobs(spark, seed):
     for g in want_groups:
         assert len({r["cluster"] for r in got if r["id"] in g}) == 1
     assert len({r["cluster"] for r in got if r["cluster"] != 0}) == len(want_groups)
+
+
+def test_matmul_and_transpose_match_numpy(spark):
+    from tidewater.operators.vectors import entries, matmul, transpose
+
+    rng = np.random.default_rng(0)
+    a, b = rng.normal(size=(5, 3)), rng.normal(size=(3, 4))
+    da = entries(spark.createDataFrame([(i, a[i].tolist()) for i in range(5)], "id long, v array<double>"), "id", "v")
+    db = entries(spark.createDataFrame([(i, b[i].tolist()) for i in range(3)], "id long, v array<double>"), "id", "v")
+    got = np.zeros((5, 4))
+    for r in matmul(da, db).collect():
+        got[r["i"], r["j"]] = r["value"]
+    assert np.allclose(got, a @ b)
+    t = {(r["i"], r["j"]): r["value"] for r in transpose(da).collect()}
+    assert all(abs(t[(j, i)] - a[i, j]) < 1e-12 for i in range(5) for j in range(3))
