@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidewater.operators import integrity as ix
 from tidewater.operators import paging
 from tidewater.session import scratch_path
-from tidewater.sources.files import read_csv, table, write_csv
+from tidewater.sources.files import table, write_csv
 
 WIDE = "wide_records"
 ID = "Id"
