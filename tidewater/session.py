@@ -84,11 +84,14 @@ def ship_package(spark: SparkSession) -> None:
     """Make ``tidewater`` importable in Python workers (once per application).
 
     Jobs that run Python inside tasks (Arrow and pandas functions) pickle references to this
-    package. Where it is not installed on the executors, a zip of it is added with ``addPyFile``,
-    which Spark copies to every executor.
+    package. Where it is not installed on the executors, a zip of it is written to the shared work
+    folder and added with ``addPyFile``, which Spark copies to every executor.
     """
+    import io
     import zipfile
 
+    import pyarrow.fs as pafs
+
     try:
         sc = spark.sparkContext
     except Exception:
@@ -97,15 +100,19 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    folder = tempfile.mkdtemp(prefix="tidewater-pkg-")
-    archive = os.path.join(folder, "tidewater.zip")
-    with zipfile.ZipFile(archive, "w") as z:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as z:
         for root, _dirs, names in os.walk(package_dir):
             for name in names:
                 if name.endswith(".py"):
                     full = os.path.join(root, name)
                     z.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    sc.addPyFile(archive)
+    target = f"{scratch_path(spark, 'package')}/tidewater.zip"
+    fs, inner = pafs.FileSystem.from_uri(target if "://" in target else f"file://{target}")
+    fs.create_dir(inner.rsplit("/", 1)[0], recursive=True)
+    with fs.open_output_stream(inner) as out:
+        out.write(buffer.getvalue())
+    sc.addPyFile(target)
     _SHIPPED.add(app)
 
 
