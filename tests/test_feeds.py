@@ -81,3 +81,32 @@ def test_ingest_restart_lands_nothing_twice(spark):
         q.awaitTermination()
     n = spark.read.parquet(f"{folder}/raw").count()
     assert n == topic_io.distinct_records(topics.topic_records(spark, SMALL)).count()
+
+
+def _java_split(s: str) -> list[str]:
+    """String.split(" ") as Java does it: trailing empty strings removed, an empty input kept."""
+    if s == "":
+        return [""]
+    parts = s.split(" ")
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def test_tokenize_matches_java_split_on_random_text(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from tidewater.functions.text import tokenize
+
+    texts: list[str] = []
+
+    @settings(max_examples=200, deadline=None)
+    @given(st.text(alphabet=" ab,\\té", max_size=12))
+    def collect(t):
+        texts.append(t)
+
+    collect()
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    got = [r[0] for r in df.select(tokenize("v")).collect()]
+    assert got == [_java_split(t) for t in texts]
