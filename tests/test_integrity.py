@@ -80,3 +80,8 @@ def test_unknown_column_is_an_error(spark):
 
 def test_flagship_page_against_sql(spark):
     assert_same_rows(plans.invalid_rows_page(spark, MEDIUM), plans.INVALID_ROWS_PAGE_SQL, MEDIUM)
+
+
+@pytest.mark.parametrize("base", [MEDIUM, ODD])
+def test_mask_counts(spark, base):
+    assert_same_rows(plans.wide_mask_counts(spark, base), plans.WIDE_MASK_COUNTS_SQL, base)

@@ -66,6 +66,22 @@ def invalid_cell_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return ix.decode_pairs(index, layout)
 
 
+def wide_mask_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per distinct violation mask of wide_records, with the names of the columns it flags.
+
+    The index is grouped by its words (partial counts per task); names are decoded once per
+    distinct mask after the aggregation, not per row.
+    """
+    index, layout = build_index(spark, wide_records(spark, base_dir))
+    words = [f"mask_{k}" for k in range(len(layout))]
+    counts = index.groupBy(*words).agg(F.count(F.lit(1)).alias("rows"))
+    names = []
+    for k, cols in enumerate(layout):
+        for b, name in enumerate(cols):
+            names.append(F.when(ix.bit_is_set(F.col(f"mask_{k}"), b), F.lit(name)))
+    return counts.select(*words, F.array_compact(F.array(*names)).alias("columns"), "rows")
+
+
 def wide_invalid_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     wide = wide_records(spark, base_dir)
     invalid = ix.invalid_columns(wide, wide.columns)
@@ -163,3 +179,13 @@ WIDE_CELLS_SQL = " UNION ALL ".join(
 INVALID_ROWS_PAGE_SQL = (
     "SELECT * FROM wide_records WHERE \"T63\" = 'not_valid' ORDER BY CAST(\"Id\" AS BIGINT) LIMIT 100"
 )
+
+# Reference SQL: rows per distinct mask with the flagged column names.
+WIDE_MASK_COUNTS_SQL = (
+    "SELECT mask_0, mask_1, mask_2, columns, count(*) AS rows FROM (SELECT "
+    + ", ".join(f"({_word_sql(k)}) AS mask_{k}" for k in range(3))
+    + ", list_filter(["
+    + ", ".join(f"CASE WHEN \"{c}\" = 'not_valid' THEN '{c}' END" for c in WIDE_COLUMNS)
+    + "], lambda x: x IS NOT NULL) AS columns FROM wide_records) "
+    "WHERE mask_0 <> 0 OR mask_1 <> 0 OR mask_2 <> 0 GROUP BY ALL"
+)
