@@ -27,7 +27,34 @@ LAYOUT_KEY = "tidewater.mask_layout"
 
 def marker_rule(marker: str = INVALID_MARKER) -> Callable[[Column], Column]:
     """Rule: a cell is invalid when it equals ``marker`` exactly; null is valid."""
-    return lambda c: c == F.lit(marker)
+
+    def rule(c: Column) -> Column:
+        return c == F.lit(marker)
+
+    rule.marker = marker
+    return rule
+
+
+def _quote_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _quote_text(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _marker_of(rules):
+    """The marker text when every column uses the plain marker rule, else None."""
+    return getattr(rules, "marker", None) if callable(rules) else None
+
+
+def _balanced_sql(op: str, parts: list[str]) -> str:
+    while len(parts) > 1:
+        nxt = [f"({parts[i]} {op} {parts[i + 1]})" for i in range(0, len(parts) - 1, 2)]
+        if len(parts) % 2:
+            nxt.append(parts[-1])
+        parts = nxt
+    return parts[0]
 
 
 def _bit_value(bit: int) -> int:
@@ -64,6 +91,21 @@ def mask_words(df: DataFrame, columns: Sequence[str], rules=None) -> list[Column
     (columns without a rule are never flagged). A null rule result counts as valid.
     """
     rules = rules if rules is not None else marker_rule()
+    marker = _marker_of(rules)
+    if marker is not None:
+        # One SQL expression per word: wide tables stay cheap to plan (no call per column).
+        return [
+            F.expr(
+                _balanced_sql(
+                    "|",
+                    [
+                        f"CASE WHEN {_quote_name(name)} = {_quote_text(marker)} THEN shiftleft(1L, {b}) ELSE 0L END"
+                        for b, name in enumerate(names)
+                    ],
+                )
+            ).alias(f"mask_{k}")
+            for k, names in enumerate(mask_layout(columns))
+        ]
     words = []
     for k, names in enumerate(mask_layout(columns)):
         parts = []
@@ -160,23 +202,29 @@ def ids_with_violations(index: DataFrame) -> DataFrame:
 def decode_pairs(index: DataFrame, layout: list[list[str]] | None = None) -> DataFrame:
     """One ``(column, id)`` row per set bit: the long form of the index.
 
-    Each word is expanded by a generated array of the names whose bit is set, so the work stays
-    in one projection per row and no per-column scan is repeated.
+    Each row's set bits become an array of column names in one generated expression, exploded in
+    the same projection; no per-column scan is repeated.
     """
     layout = layout or index_layout(index)
-    names_set = []
-    for k, names in enumerate(layout):
-        for b, name in enumerate(names):
-            names_set.append(F.when(bit_is_set(F.col(f"mask_{k}"), b), F.lit(name)))
-    return index.select(
-        F.explode(F.array_compact(F.array(*names_set))).alias("column"), F.col("id")
-    )
+    names_set = [
+        f"CASE WHEN (mask_{k} & shiftleft(1L, {b})) <> 0 THEN {_quote_text(name)} END"
+        for k, names in enumerate(layout)
+        for b, name in enumerate(names)
+    ]
+    names = F.expr(f"array_compact(array({', '.join(names_set)}))")
+    return index.select(F.explode(names).alias("column"), F.col("id"))
 
 
 def invalid_columns(df: DataFrame, columns: Sequence[str] | None = None, rules=None) -> Column:
     """Array of the failing column names in column order; an empty array for a clean row."""
     columns = list(columns) if columns is not None else df.columns
     rules = rules if rules is not None else marker_rule()
+    marker = _marker_of(rules)
+    if marker is not None and columns:
+        cases = ", ".join(
+            f"CASE WHEN {_quote_name(n)} = {_quote_text(marker)} THEN {_quote_text(n)} END" for n in columns
+        )
+        return F.expr(f"array_compact(array({cases}))")
     flagged = []
     for name in columns:
         rule = _rule_for(rules, name)
