@@ -85,3 +85,20 @@ def test_flagship_page_against_sql(spark):
 @pytest.mark.parametrize("base", [MEDIUM, ODD])
 def test_mask_counts(spark, base):
     assert_same_rows(plans.wide_mask_counts(spark, base), plans.WIDE_MASK_COUNTS_SQL, base)
+
+
+def test_nineteen_hundred_columns(spark):
+    """A very wide table: 30 words, every invalid cell decoded once, bit 63 of each word intact."""
+    names = ["Id"] + [f"T{i}" for i in range(1, 1900)]
+    cells = [f"CAST(id AS STRING) AS Id"] + [
+        f"CASE WHEN pmod(xxhash64(id, {i}), 50) = 0 THEN 'not_valid' ELSE 'x' END AS T{i}" for i in range(1, 1900)
+    ]
+    df = spark.range(0, 120).selectExpr(*cells)
+    masks = ix.encode_mask(df, "Id", names, keep_clean=True)
+    assert len([c for c in masks.columns if c.startswith("mask_")]) == 30
+    pairs = ix.decode_pairs(masks)
+    per_column = {r["column"]: r["n"] for r in pairs.groupBy("column").count().withColumnRenamed("count", "n").collect()}
+    counts = {r["column"]: r["invalid_rows"] for r in ix.invalid_counts(df, names).collect() if r["invalid_rows"]}
+    assert per_column == counts
+    t127 = {r["id"] for r in ix.ids_invalid_in(masks, "T127").collect()}
+    assert t127 == {int(r["Id"]) for r in df.where("T127 = 'not_valid'").select("Id").collect()}

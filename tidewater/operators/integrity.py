@@ -261,19 +261,23 @@ def invalid_counts(df: DataFrame, columns: Sequence[str] | None = None, rules=No
     """
     columns = list(columns) if columns is not None else df.columns
     rules = rules if rules is not None else marker_rule()
-    aggs = []
-    for i, name in enumerate(columns):
-        rule = _rule_for(rules, name)
-        cond = rule(F.col(f"`{name}`")) if rule is not None else F.lit(False)
-        aggs.append(F.count_if(F.coalesce(cond, F.lit(False))).alias(f"c{i}"))
-    wide = df.agg(*aggs)
-    entries = F.array(
-        *[
-            F.struct(F.lit(name).alias("column"), F.lit(i).alias("position"), F.col(f"c{i}").alias("invalid_rows"))
-            for i, name in enumerate(columns)
-        ]
+    marker = _marker_of(rules)
+    if marker is not None:
+        wide = df.selectExpr(
+            *[f"count_if({_quote_name(name)} = {_quote_text(marker)}) AS c{i}" for i, name in enumerate(columns)]
+        )
+    else:
+        aggs = []
+        for i, name in enumerate(columns):
+            rule = _rule_for(rules, name)
+            cond = rule(F.col(f"`{name}`")) if rule is not None else F.lit(False)
+            aggs.append(F.count_if(F.coalesce(cond, F.lit(False))).alias(f"c{i}"))
+        wide = df.agg(*aggs)
+    entries = ", ".join(
+        f"named_struct('column', {_quote_text(name)}, 'position', {i}, 'invalid_rows', c{i})"
+        for i, name in enumerate(columns)
     )
-    return wide.select(F.inline(entries))
+    return wide.select(F.expr(f"inline(array({entries}))"))
 
 
 def any_of(conds: list[Column]) -> Column:
