@@ -162,15 +162,57 @@ def dense_pair_edges(dense: DataFrame, s: float, eps: float, levels: int = 6) ->
     return found.unionByName(close).distinct()
 
 
+def neighbour_evidence(pts: DataFrame, probes: DataFrame, s: float, eps: float, level: int = 3) -> DataFrame:
+    """Neighbours of sparse-cell points: ``id, key, nid, nkey, ndense, cnt``.
+
+    Against sparse cells, each neighbour is one row (``cnt`` 1). Against a dense cell, the
+    probing point meets the cell's occupied sub-squares (side ``s / 2^level``) with their point
+    counts: a sub-square wholly within ``eps`` adds its count in one row (``nid`` null), one
+    wholly beyond adds nothing, and only points of the sub-squares cut by the ``eps`` circle are
+    compared one by one. A crowded cell therefore costs a probing point its occupied sub-squares,
+    not its points.
+    """
+    e2 = eps * eps
+    t = s / (1 << level)
+    d2 = (F.col("x") - F.col("nx")) ** 2 + (F.col("y") - F.col("ny")) ** 2
+    sparse_others = pts.where(~F.col("dense")).select(
+        F.col("id").alias("nid"), F.col("x").alias("nx"), F.col("y").alias("ny"), F.col("key").alias("nkey"), "cx", "cy"
+    )
+    point_hits = probes.join(sparse_others, ["cx", "cy"]).where(d2 <= e2).select(
+        "id", "key", "nid", "nkey", F.lit(False).alias("ndense"), F.lit(1).cast("long").alias("cnt")
+    )
+    dense_pts = pts.where(F.col("dense")).select(
+        F.col("id").alias("nid"), F.col("x").alias("nx"), F.col("y").alias("ny"), F.col("key").alias("nkey"), "cx", "cy",
+        F.floor(F.col("x") / t).cast("long").alias("ux"), F.floor(F.col("y") / t).cast("long").alias("uy"),
+    )
+    squares = dense_pts.groupBy("cx", "cy", "nkey", "ux", "uy").agg(F.count(F.lit(1)).alias("n"))
+    cand = probes.join(squares, ["cx", "cy"])
+    lo_x, hi_x = F.col("ux") * t, (F.col("ux") + 1) * t
+    lo_y, hi_y = F.col("uy") * t, (F.col("uy") + 1) * t
+    near_x = F.greatest(lo_x - F.col("x"), F.col("x") - hi_x, F.lit(0.0))
+    near_y = F.greatest(lo_y - F.col("y"), F.col("y") - hi_y, F.lit(0.0))
+    far_x = F.greatest(F.abs(F.col("x") - lo_x), F.abs(F.col("x") - hi_x))
+    far_y = F.greatest(F.abs(F.col("y") - lo_y), F.abs(F.col("y") - hi_y))
+    cand = cand.withColumn("__near", near_x * near_x + near_y * near_y).withColumn("__far", far_x * far_x + far_y * far_y)
+    whole = cand.where(F.col("__far") <= e2).select(
+        "id", "key", F.lit(None).cast("long").alias("nid"), "nkey", F.lit(True).alias("ndense"), F.col("n").cast("long").alias("cnt")
+    )
+    cut = cand.where((F.col("__near") <= e2) & (F.col("__far") > e2)).select("id", "x", "y", "key", "nkey", "ux", "uy")
+    cut_hits = cut.join(dense_pts.select("nid", "nx", "ny", "nkey", "ux", "uy"), ["nkey", "ux", "uy"]).where(d2 <= e2).select(
+        "id", "key", "nid", "nkey", F.lit(True).alias("ndense"), F.lit(1).cast("long").alias("cnt")
+    )
+    return point_hits.unionByName(whole).unionByName(cut_hits)
+
+
 def dbscan(points: DataFrame, eps: float, min_points: int) -> DataFrame:
     """``(id, x, y, cluster)`` for points ``(id, x, y)``; cluster 0 is noise.
 
     Cells have side ``eps / sqrt(2)``, so all points of one cell are neighbours of each other:
     a cell with at least ``min_points`` points is dense and all its points are core, and all core
     points of one cell belong to one cluster. Only points of sparse cells (fewer than
-    ``min_points`` points) are matched point by point against the 21 cells around them, which
-    bounds the pairs by ``min_points`` per probing point however crowded a neighbouring cell is.
-    Dense cells are linked by ``dense_pair_edges``. Clusters are connected components over cells;
+    ``min_points`` points) probe the 21 cells around them (``neighbour_evidence``), meeting
+    crowded cells as counted sub-squares rather than as points. Dense cells are linked by
+    ``dense_pair_edges``. Clusters are connected components over cells;
     cluster numbers are dense from 1 in the order of each cluster's smallest cell.
     """
     from tidewater.operators.sequence import with_sequence
@@ -187,22 +229,19 @@ def dbscan(points: DataFrame, eps: float, min_points: int) -> DataFrame:
     probes = pts.where(~F.col("dense")).select(
         "id", "x", "y", "key", F.explode(offsets).alias("o"), "cx", "cy"
     ).select("id", "x", "y", "key", (F.col("cx") + F.col("o.dx")).alias("cx"), (F.col("cy") + F.col("o.dy")).alias("cy"))
-    others = pts.select(F.col("id").alias("nid"), F.col("x").alias("nx"), F.col("y").alias("ny"),
-                        F.col("key").alias("nkey"), "cx", "cy", F.col("dense").alias("ndense"))
-    d2 = (F.col("x") - F.col("nx")) ** 2 + (F.col("y") - F.col("ny")) ** 2
-    sparse_pairs = probes.join(others, ["cx", "cy"]).where(d2 <= eps * eps).select(
-        "id", "key", "nid", "nkey", "ndense"
-    ).checkpoint(eager=True)
+    evidence = neighbour_evidence(pts, probes, s, eps).checkpoint(eager=True)
 
-    counts = sparse_pairs.groupBy("id").agg(F.count(F.lit(1)).alias("neighbours"))
+    counts = evidence.groupBy("id").agg(F.sum("cnt").alias("neighbours"))
     core = pts.join(counts, "id", "left").where(
         F.col("dense") | (F.coalesce(F.col("neighbours"), F.lit(0)) >= min_points)
     ).select("id", "key").checkpoint(eager=True)
 
-    core_ids = core.select(F.col("id").alias("nid"))
+    flagged = evidence.join(
+        core.select(F.col("id").alias("nid"), F.lit(True).alias("__core")), "nid", "left"
+    ).withColumn("ncore", F.coalesce(F.col("__core"), F.col("ndense")))
+    core_neighbours = flagged.where(F.col("ncore"))
     sparse_edges = (
-        sparse_pairs.join(core.select("id"), "id", "left_semi")
-        .join(core_ids, "nid", "left_semi")
+        core_neighbours.join(core.select("id"), "id", "left_semi")
         .where(F.col("key") != F.col("nkey"))
         .select(F.col("key").alias("src"), F.col("nkey").alias("dst"))
     )
@@ -215,8 +254,7 @@ def dbscan(points: DataFrame, eps: float, min_points: int) -> DataFrame:
     cell_cluster = comp.join(numbers, "label").select(F.col("id").alias("key"), F.col("n").alias("cluster"))
     core_label = core.join(cell_cluster, "key").select("id", "cluster")
     border = (
-        sparse_pairs.join(core.select("id"), "id", "left_anti")
-        .join(core_ids, "nid", "left_semi")
+        core_neighbours.join(core.select("id"), "id", "left_anti")
         .join(cell_cluster.withColumnRenamed("key", "nkey"), "nkey")
         .groupBy("id")
         .agg(F.min("cluster").alias("cluster"))
