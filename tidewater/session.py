@@ -59,6 +59,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def scratch_uri(spark: SparkSession, name: str) -> str:
+    """``scratch_path`` with the scheme of its file system, for readers and writers outside Spark."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(scratch_path(spark, name))
+    uri = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return uri.replace("file:/", "file:///", 1) if uri.startswith("file:/") and not uri.startswith("file://") else uri
+
+
 def use_utc(spark: SparkSession) -> None:
     """Jobs state days, hours and minutes in UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
