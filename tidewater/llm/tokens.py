@@ -11,11 +11,12 @@ without an id, smallest id, bytes of the first and of the second list), the two
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator
-from itertools import chain
+from array import array
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -110,33 +111,68 @@ class TokenFile:
         return MAGIC + head + ends + names + ids.astype(f"<u{width}").tobytes()
 
 
+#: Latin letters whose small form is one letter too.
+_LETTERS = "".join(chr(c) for c in range(65, 256) if chr(c).isalpha() and chr(c) not in "\xaa\xb5\xba")
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([.,]?)")
+
+
 class WordTokenizer:
-    """A vocabulary whose tokens never cross a space: each different word is encoded once and remembered."""
+    """A vocabulary whose tokens never cross a space: each different word is encoded once and remembered.
+
+    Words of plain letters go straight to the vocabulary's merges, without the normalising that can't
+    change them; a probe on loading tells whether this vocabulary allows that. ``end`` closes every text.
+    """
 
-    def __init__(self, path: str, end: int, most_words: int = 1_000_000):
-        self.path, self.end, self.most_words = path, end, most_words
-        self.known: dict[str, list[int]] = {}
+    def __init__(self, path: str, end: int, most_words: int = 400_000):
+        self.path, self.end, self.most_words = path, array("I", [end]).tobytes(), most_words
+        self._known: dict[str, bytes] = {}
         self._tokenizer = None
 
     def __getstate__(self):
-        return self.__dict__ | {"known": {}, "_tokenizer": None}
-
-    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+        return self.__dict__ | {"_known": {}, "_tokenizer": None}
+
+    def _load(self):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        self._tokenizer = Tokenizer.from_file(self.path)
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self._letters = {ord(c): as_bytes.pre_tokenize_str(c.lower())[0][0] for c in _LETTERS}
+        self._signs = {c: self._encode([c])[0] for c in ("", ".", ",")}
+        probe = [_LETTERS[i:i + 9] for i in range(0, len(_LETTERS), 9)] + ["The.", "the,", "a"]
+        self._plain = [self._plain_ids(_PLAIN_WORD.fullmatch(w)) for w in probe] == self._encode(probe)
+
+    def _encode(self, words: list[str]) -> list[bytes]:
+        return [array("I", x.ids).tobytes() for x in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _plain_ids(self, word: re.Match) -> bytes:
+        tokens = self._tokenizer.model.tokenize(word[1].translate(self._letters))
+        return array("I", [t.id for t in tokens]).tobytes() + self._signs[word[2]]
+
+    def _learn(self, words: set[str]) -> None:
+        others = []
+        for word in words:
+            plain = self._plain and _PLAIN_WORD.fullmatch(word)
+            if plain:
+                self._known[word] = self._plain_ids(plain)
+            else:
+                others.append(word)
+        self._known.update(zip(others, self._encode(others)))
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """The ids of each text and the closing one; null is an empty text."""
         if self._tokenizer is None:
-            from tokenizers import Tokenizer
-
-            self._tokenizer = Tokenizer.from_file(self.path)
+            self._load()
         for text in texts:
             found = (text or "").replace("\n", " ").split(" ")
-            new = [w for w in set(found) if w not in self.known]
+            new = {w for w in found if w not in self._known}
             if new:
-                if len(self.known) > self.most_words:
-                    self.known.clear()
-                    new = list(set(found))
-                self.known.update(zip(new, (x.ids for x in self._tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-            ids = list(chain.from_iterable(map(self.known.__getitem__, found)))
-            ids.append(self.end)
-            yield np.array(ids, np.uint32)
+                if len(self._known) > self.most_words:
+                    self._known.clear()
+                    new = set(found)
+                self._learn(new)
+            yield np.frombuffer(b"".join(map(self._known.__getitem__, found)) + self.end, np.uint32)
 
 
 def write_token_files(docs: DataFrame, order: list[Column], tokenizer: WordTokenizer, folder: str, ids_per_file: int = 1 << 24) -> DataFrame:
