@@ -1,11 +1,14 @@
 """Token ids in binary files with near-minimal document boundaries.
 
-A file holds the ids of its documents in one array. Where each document ends, and which id it has, are
-two ascending lists in Elias-Fano form: low bits as they are, high bits as gaps in unary, with the
-position of every 256th one kept so that any boundary is found without decoding the rest.
-
-Layout, little-endian: ``TWTOKENS``, then seven 64-bit integers (documents, ids, bytes per id, documents
-without an id, smallest id, bytes of the first and of the second list), the two lists, and the ids.
+A file holds the token ids of its documents in one array. Where each document ends is an ascending list
+in Elias-Fano form: low bits as they are, high bits as gaps in unary, with the position of every 256th
+one kept so that any boundary is found without decoding the rest. The documents' own ids are such a
+list too if they ascend, nulls first.
+
+Layout, little-endian: ``TWTOKENS``, then seven 64-bit integers (documents, token ids, bytes per token id,
+documents without an id, smallest id, bytes of the first and of the second list), the two lists, and the
+token ids. If the documents' ids don't ascend, the number of those without one is -1, and the second
+list has 8 bytes per id, then a byte per id that is 0 for null.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ import uuid
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -89,25 +93,33 @@ class TokenFile:
         self.documents, self.length, width, self.nameless, self.least, ends, names = struct.unpack_from("<7q", data, 8)
         at = 8 + 56
         self.ends = EliasFano.from_bytes(data[at:at + ends])
-        self.names = EliasFano.from_bytes(data[at + ends:at + ends + names])
+        self._names = data[at + ends:at + ends + names]
         self.ids = np.frombuffer(data, f"<u{width}", self.length, at + ends + names)
 
     def __getitem__(self, i: int) -> np.ndarray:
         return self.ids[self.ends[i - 1] if i else 0:self.ends[i]]
 
     def doc_ids(self) -> list[int | None]:
-        return [None] * self.nameless + [int(x) + self.least for x in self.names.values()]
+        if self.nameless < 0:
+            known = np.frombuffer(self._names, np.uint8, self.documents, 8 * self.documents)
+            return [int(x) if k else None for x, k in zip(np.frombuffer(self._names, "<i8", self.documents), known)]
+        return [None] * self.nameless + [int(x) + self.least for x in EliasFano.from_bytes(self._names).values()]
 
     @staticmethod
     def pack(doc_ids: list[int | None], documents: list[np.ndarray]) -> bytes:
-        """``doc_ids`` ascend, nulls first; ids take two bytes each if all are below 65,536."""
+        """Token ids take two bytes each if all are below 65,536."""
         ids = np.concatenate(documents) if documents else np.zeros(0, np.uint32)
         width = 2 if not len(ids) or ids.max() < 1 << 16 else 4
         named = [x for x in doc_ids if x is not None]
         least = min(named, default=0)
         ends = EliasFano.of(np.cumsum([len(x) for x in documents], dtype=np.int64)).to_bytes()
-        names = EliasFano.of(np.array([x - least for x in named], np.uint64)).to_bytes()
-        head = struct.pack("<7q", len(documents), len(ids), width, len(doc_ids) - len(named), least, len(ends), len(names))
+        nameless = len(doc_ids) - len(named)
+        if doc_ids[:nameless] == [None] * nameless and all(a <= b for a, b in pairwise(named)):
+            names = EliasFano.of(np.array([x - least for x in named], np.uint64)).to_bytes()
+        else:
+            nameless, known = -1, np.array([x is not None for x in doc_ids], np.uint8)
+            names = np.array([x or 0 for x in doc_ids], "<i8").tobytes() + known.tobytes()
+        head = struct.pack("<7q", len(documents), len(ids), width, nameless, least, len(ends), len(names))
         return MAGIC + head + ends + names + ids.astype(f"<u{width}").tobytes()
 
 
@@ -247,6 +259,13 @@ def encode_documents(docs: DataFrame, order: list[Column], tokenizer: WordTokeni
     return read_token_files(write_token_files(docs, order, tokenizer or default_tokenizer(), scratch_uri(spark, "tokens")))
 
 
+def file_order(docs: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """``docs(doc_id, text)`` as read from Parquet, and columns that sort it as Spark wrote it."""
+    part = F.regexp_extract("_file", r"part-(\d+)", 1).try_cast("long")
+    placed = docs.select("doc_id", "text", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    return placed, [part, F.col("_file"), F.col("_row")]
+
+
 def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents as token files in ascending order of their ids."""
     docs = spark.read.parquet(table_path(base_dir, "documents"))

@@ -132,6 +132,12 @@ def toxicity(text: Column, classifier: ToxicityClassifier) -> Column:
     return score(text)
 
 
+def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """``docs`` without those that are more likely toxic than ``threshold``, learnt from all labels."""
+    ship_package(docs.sparkSession)
+    return docs.where(toxicity(F.col("text"), learn_toxicity(docs, labels)) < threshold)
+
+
 def document_toxicity(spark: SparkSession, base_dir: str, folds: int = 4, threshold: float = 0.3) -> DataFrame:
     """The toxicity score of every document, one fold of them held out of the learning."""
     ship_package(spark)
