@@ -6,11 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal or exponent number such as 0.0, 12 or 2.7e+11 (after trimming surrounding spaces).
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-DIGITS_PATTERN = r"^[0-9]+$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DAY_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-CLOCK_PATTERN = r"^[0-9]{2}:[0-9]{2}$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+DIGITS_PATTERN = r"^[0-9]+\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DAY_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+CLOCK_PATTERN = r"^[0-9]{2}:[0-9]{2}\z"
 
 
 def _c(col: str | Column) -> Column:

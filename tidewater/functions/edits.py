@@ -20,12 +20,13 @@ FLAG_NEW, FLAG_MINOR, FLAG_UNPATROLLED, FLAG_BOT = "N", "M", "!", "B"
 SPECIAL_PREFIX, TALK_PREFIX = "Special:", "Talk:"
 
 # A byte change that Java's integer parser accepts: an optional sign and ASCII digits.
-_INT_TEXT = r"^[+-]?[0-9]+$"
+_INT_TEXT = r"^[+-]?[0-9]+\z"
 
 _FIELDS = ["title", "flags", "diff_url", "user", "bytes_text", "summary"]
 
 
-# Markers for the single-pass parse: the message is rewritten once into its six groups.
+# Markers for the single-pass parse: the message is rewritten once into its six groups. A message
+# that holds one of them itself is taken apart group by group instead.
 _MATCHED = "\u0002"
 _SEPARATOR = "\u0001"
 
@@ -36,8 +37,11 @@ def _rewrite(m: Column) -> Column:
 
 
 def _parsed(m: Column, rewritten: Column) -> Column:
-    matched = rewritten.startswith(_MATCHED) & ~m.startswith(_MATCHED)
-    parts = F.split(F.substring(rewritten, 2, 1 << 30), _SEPARATOR, -1)
+    marked = m.contains(_MATCHED) | m.contains(_SEPARATOR)
+    matched = F.when(marked, m.rlike(EDIT_PATTERN)).otherwise(rewritten.startswith(_MATCHED))
+    parts = F.when(marked, F.array(*[F.regexp_extract(m, EDIT_PATTERN, i) for i in range(1, 7)])).otherwise(
+        F.split(F.substring(rewritten, 2, 1 << 30), _SEPARATOR, -1)
+    )
     groups = {name: F.get(parts, i) for i, name in enumerate(_FIELDS)}
     byte_diff = F.when(groups["bytes_text"].rlike(_INT_TEXT), groups["bytes_text"].try_cast("int"))
     parsed = F.struct(

@@ -17,7 +17,7 @@ def _c(col: str | Column) -> Column:
 def tokenize(col: str | Column) -> Column:
     """Split on single spaces after removing trailing spaces (null stays null)."""
     c = _c(col)
-    return F.when(c.rlike("^ +$"), F.array().cast("array<string>")).otherwise(
+    return F.when(c.rlike(r"^ +\z"), F.array().cast("array<string>")).otherwise(
         F.split(F.rtrim(c), " ", -1)
     )
 

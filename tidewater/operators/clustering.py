@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.operators.components import connected_components
 from tidewater.session import ensure_checkpoint_dir
 
 FEATURE_ORDER_KEY = "tidewater.feature_order"
@@ -32,49 +33,6 @@ def _cells(points: DataFrame, eps: float) -> DataFrame:
     )
 
 
-def neighbour_pairs(points: DataFrame, eps: float) -> DataFrame:
-    """``(id, nid)`` for every pair within distance ``eps``, each point paired with itself too."""
-    cells = _cells(points, eps)
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    probes = cells.select("id", "x", "y", "cx", "cy", F.explode(offsets).alias("o")).select(
-        "id", "x", "y", (F.col("cx") + F.col("o.dx")).alias("cx"), (F.col("cy") + F.col("o.dy")).alias("cy")
-    )
-    others = cells.select(
-        F.col("id").alias("nid"), F.col("x").alias("nx"), F.col("y").alias("ny"), "cx", "cy"
-    )
-    d2 = (F.col("x") - F.col("nx")) ** 2 + (F.col("y") - F.col("ny")) ** 2
-    return probes.join(others, ["cx", "cy"]).where(d2 <= eps * eps).select("id", "nid")
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``(id, label)``: the smallest node id of each node's component.
-
-    ``edges`` holds ``(src, dst)``; direction does not matter.
-    """
-    ensure_checkpoint_dir(nodes.sparkSession)
-    both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = both.checkpoint(eager=True)
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        nbr = both.join(labels.select(F.col("id").alias("dst"), F.col("label").alias("l")), "dst").groupBy("src").agg(
-            F.min("l").alias("m")
-        )
-        stepped = labels.join(nbr, labels["id"] == nbr["src"], "left").select(
-            labels["id"], F.least(labels["label"], F.coalesce(nbr["m"], labels["label"])).alias("label")
-        )
-        a, b = stepped.alias("a"), stepped.alias("b")
-        jumped = a.join(b, F.col("a.label") == F.col("b.id"), "left").select(
-            F.col("a.id").alias("id"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")
-        ).checkpoint(eager=True)
-        changed = jumped.join(labels.select("id", F.col("label").alias("old")), "id").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels
-
-
 # Offsets of the cells that can hold a neighbour when the cell side is eps / sqrt(2): the 5x5
 # block without its corners (a corner cell is always more than eps away).
 _NEAR = [(dx, dy) for dx in range(-2, 3) for dy in range(-2, 3) if abs(dx) + abs(dy) < 4]
@@ -249,7 +207,8 @@ def dbscan(points: DataFrame, eps: float, min_points: int) -> DataFrame:
         F.col("ka").alias("src"), F.col("kb").alias("dst")
     )
     nodes = core.select(F.col("key").alias("id")).distinct()
-    comp = connected_components(nodes, sparse_edges.unionByName(dense_edges))
+    alone = nodes.select(F.col("id").alias("src"), F.col("id").alias("dst"))
+    comp = connected_components(sparse_edges.unionByName(dense_edges).unionByName(alone)).toDF("id", "label")
     numbers = with_sequence(comp.select("label").distinct(), ["label"], name="n", offset=1)
     cell_cluster = comp.join(numbers, "label").select(F.col("id").alias("key"), F.col("n").alias("cluster"))
     core_label = core.join(cell_cluster, "key").select("id", "cluster")

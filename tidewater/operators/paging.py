@@ -66,11 +66,8 @@ def filter_by_ids(df: DataFrame, ids: DataFrame, on: str | Sequence[str]) -> Dat
 def slice_rows(df: DataFrame, order_by: Sequence[str | Column], skip: int, n: int) -> DataFrame:
     """Rows at positions ``skip .. skip + n - 1`` of the ordered table.
 
-    Small offsets use Spark's ``offset``/``limit``; deep ones number the rows densely and take a
-    range, so no single task ever holds ``skip`` rows.
+    The rows are numbered densely and a range is taken, so no single task ever holds ``skip`` rows.
     """
-    if skip + n <= 100_000:
-        return df.orderBy(*order_by).offset(skip).limit(n)
     seq = with_sequence(df, order_by, name="__pos")
     return range_page(seq, "__pos", skip, n).drop("__pos")
 

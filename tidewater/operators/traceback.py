@@ -3,8 +3,9 @@
 A bare range condition plans as a nested loop. Instead both sides get time buckets: a row falls in
 exactly one bucket, a window is exploded to the buckets it overlaps, and the join is an equi-join
 on the bucket followed by the exact range test. Because each row has one bucket, no pair can be
-produced twice. The bucket width is picked near the median window length, so a window spans a
-few buckets and a bucket holds a bounded slice of rows.
+produced twice. The bucket width is picked near the median window length. Windows are cut to the time
+that the rows cover, and longer ones use buckets 32, 1,024 and more times as wide, so a window never
+spans more than 33 buckets, however long it is.
 """
 
 from __future__ import annotations
@@ -44,19 +45,28 @@ def rows_in_windows(
     """
     windows = valid_windows(anomalies, start, end).select(window_id, start, end)
     width = bucket_ms or pick_bucket_ms(windows, start, end)
-    exploded = windows.select(
-        window_id,
-        (F.col(start) * 1000).alias("__lo"),
-        (F.col(end) * 1000).alias("__hi"),
-        F.explode(
-            F.sequence(F.floor(F.col(start) / width), F.floor(F.col(end) / width))
-        ).alias("__bucket"),
-    )
     us = F.unix_micros(F.col(ts))
-    keyed = rows.where(F.col(ts).isNotNull()).withColumn("__us", us).withColumn(
-        "__bucket", F.floor(F.col("__us") / F.lit(width * 1000))
-    )
-    joined = keyed.join(exploded, "__bucket", "inner").where(
+    first, last = rows.agg(F.min(us), F.max(us)).first()
+    if first is None:
+        first, last = 0, -1
+    low = F.greatest(F.col(start).cast("decimal(38,0)") * 1000, F.lit(first)).cast("long")
+    high = F.least(F.col(end).cast("decimal(38,0)") * 1000, F.lit(last)).cast("long")
+    levels = 1
+    while (last - first) // (width * 1000 * 32**levels) > 0:
+        levels += 1
+    step = lambda level: width * 1000 * 32**level
+    level = F.lit(levels - 1)
+    for k in reversed(range(levels - 1)):
+        level = F.when((F.col("__hi") - F.col("__lo")) <= 32 * step(k), k).otherwise(level)
+    cut = windows.select(window_id, low.alias("__lo"), high.alias("__hi")).where("__lo <= __hi").withColumn("__level", level)
+    widths = F.array(*[F.lit(step(k)).cast("long") for k in range(levels)])
+    place = lambda c, k: F.floor(F.col(c) / widths[k]).cast("long")
+    exploded = cut.withColumn("__bucket", F.explode(F.sequence(place("__lo", F.col("__level")), place("__hi", F.col("__level")))))
+    used = sorted(r[0] for r in cut.select("__level").distinct().collect())
+    keyed = rows.where(F.col(ts).isNotNull()).withColumn("__us", us)
+    keyed = keyed.withColumn("__level", F.explode(F.array(*[F.lit(k) for k in used]).cast("array<int>")))
+    keyed = keyed.withColumn("__bucket", place("__us", F.col("__level")))
+    joined = keyed.join(exploded, ["__level", "__bucket"], "inner").where(
         (F.col("__us") >= F.col("__lo")) & (F.col("__us") <= F.col("__hi"))
     )
     return joined.select(window_id, *rows.columns)

@@ -56,7 +56,7 @@ def edit_events_decode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def edit_json_map(spark: SparkSession, base_dir: str) -> DataFrame:
     df = records_of(topic_records(spark, base_dir), EDITS_TOPIC)
-    return df.select("partition", "offset", F.from_json("value", "map<string,string>").alias("fields"))
+    return df.select("partition", "offset", F.when(parse_object("value").isNotNull(), F.from_json("value", "map<string,string>")).alias("fields"))
 
 
 def edit_bytes_running_sum(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,11 +13,13 @@ from pyspark.sql import types as T
 
 from tidewater.session import scratch_path, stream_partitions, use_utc
 from tidewater.sources import files
+from tidewater.sources.files import CSV_NULL
 from tidewater.streaming import jobs, windows
 from tidewater.streaming.replay import STAGED_CSV_OPTIONS, stage_csv_batches
 
 # Header CSV with microsecond timestamps, so nothing is lost on the way through text.
 CSV_OPTIONS = dict(STAGED_CSV_OPTIONS)
+READ_OPTIONS = CSV_OPTIONS | {"nullValue": CSV_NULL, "multiLine": "true"}
 LANDED_SCHEMA = T.StructType(
     [
         T.StructField("datetime", T.TimestampType(), True),
@@ -53,7 +55,7 @@ def landed_stream(spark: SparkSession, folder: str, files_per_trigger: int = FIL
     """The landing folder as a stream of CSV files, oldest first."""
     return (
         spark.readStream.schema(LANDED_SCHEMA)
-        .options(**CSV_OPTIONS)
+        .options(**READ_OPTIONS)
         .option("maxFilesPerTrigger", files_per_trigger)
         .option("recursiveFileLookup", "true")
         .csv(folder)
@@ -144,7 +146,7 @@ def traffic_to_csv(spark: SparkSession, base_dir: str) -> DataFrame:
         )
         query.awaitTermination()
     schema = T.StructType([f for f in LANDED_SCHEMA.fields if f.name != "arrived_at"])
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(f"{folder}/out")
+    return spark.read.schema(schema).options(**READ_OPTIONS).csv(f"{folder}/out")
 
 
 def traffic_file_relay(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -155,7 +157,7 @@ def traffic_file_relay(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = scratch_path(spark, "traffic-relay")
     land_files(traffic(spark, base_dir), f"{folder}/landing")
     relay_files(spark, f"{folder}/landing", f"{folder}/target", f"{folder}/checkpoint")
-    relayed = spark.read.schema(LANDED_SCHEMA).options(**CSV_OPTIONS).option("recursiveFileLookup", "true").csv(
+    relayed = spark.read.schema(LANDED_SCHEMA).options(**READ_OPTIONS).option("recursiveFileLookup", "true").csv(
         f"{folder}/target"
     )
     return relayed.groupBy("file_name", "arrived_at").agg(F.count(F.lit(1)).alias("rows"))

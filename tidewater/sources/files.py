@@ -11,8 +11,9 @@ from tidewater.session import table_path
 # Spark's built-in Avro file format, addressed by class name so no extra package is needed.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
-# A marker for null that no real cell holds, so a CSV round trip keeps "" and null apart.
-CSV_NULL = "\\N"
+# What a reader takes an unquoted empty cell for. Nulls are written as unquoted empty cells and empty
+# strings as "", and only a reader with a null marker of its own tells them apart.
+CSV_NULL = "null-6f0c2b1e9d7a4c35b8e1f4a7d2c96053"
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -59,7 +60,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
     (
         out.write.mode(mode)
         .option("header", True)
-        .option("nullValue", CSV_NULL)
+        .option("nullValue", "")
         .option("emptyValue", '""')
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
@@ -80,11 +81,8 @@ def csv_to_parquet(spark: SparkSession, src: str, dst: str, infer: bool = True)
 def append_rows(df: DataFrame, path: str) -> None:
     """Append rows to a Parquet table, aligned by name to the stored schema when it exists."""
     spark = df.sparkSession
-    try:
+    if path_exists(spark, path):
         stored = spark.read.parquet(path).schema
-    except Exception:
-        stored = None
-    if stored is not None:
         df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in stored.fields])
     df.write.mode("append").parquet(path)
 
@@ -101,13 +99,13 @@ def read_avro(spark: SparkSession, path: str, schema: T.StructType | None = None
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per text line, column ``value``."""
-    return spark.read.text(path)
+    """One row per line, column ``value``; only a line feed ends a line."""
+    return spark.read.text(path, lineSep="\n")
 
 
 def write_lines(df: DataFrame, path: str, column: str | Column = "value", mode: str = "errorifexists") -> None:
     col = F.col(column) if isinstance(column, str) else column
-    df.select(col.alias("value")).write.mode(mode).text(path)
+    df.select(col.alias("value")).write.mode(mode).text(path, lineSep="\n")
 
 
 def read_directory(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
@@ -185,9 +183,14 @@ def compact(spark: SparkSession, src: str, dst: str, n_files: int) -> DataFrame
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A named Parquet table of a base folder read as a file stream (new files become batches)."""
-    schema = table(spark, base_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """A named Parquet table of a base folder read as a file stream (new files become batches).
+
+    The table may be one file or a folder of part files.
+    """
+    reader = spark.readStream.schema(table(spark, base_dir, name).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(base_dir)
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return reader.parquet(table_path(base_dir, name))
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.sources.files import path_exists
+
 RECORD_KEY = ["topic", "partition", "offset"]
 
 TOPIC_SCHEMA = T.StructType(
@@ -42,11 +44,9 @@ def write_topic(df: DataFrame, path: str, topic: str, key: Column, value: Column
     spark = df.sparkSession
     n = partitions or spark.sparkContext.defaultParallelism
     base = 0
-    try:
+    if path_exists(spark, path):
         last = spark.read.parquet(path).agg(F.max("offset")).collect()[0][0]
         base = 0 if last is None else int(last) + 1
-    except Exception:
-        base = 0
     out = df.select(
         F.lit(topic).alias("topic"),
         F.pmod(F.xxhash64(F.coalesce(key.cast("string"), F.lit(""))), F.lit(n)).cast("int").alias("partition"),

@@ -139,16 +139,15 @@ def running_total_stream(
     the last committed total and a retried batch rewrites its own output.
     """
     from tidewater.operators.sequence import running_total
+    from tidewater.sources.files import path_exists
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         carried = 0
-        try:
+        if path_exists(spark, f"{out}/_totals"):
             totals = spark.read.parquet(f"{out}/_totals").where(F.col("batch") < batch_id)
             last = totals.orderBy(F.desc("batch")).limit(1).collect()
             carried = int(last[0]["total"]) if last else 0
-        except Exception:
-            carried = 0
         summed = running_total(batch, order_by, value, name).withColumn(name, F.col(name) + F.lit(carried))
         summed.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
         added = spark.read.parquet(f"{out}/batch={batch_id}").agg(F.sum(F.coalesce(F.col(value), F.lit(0)))).collect()[0][0]
