@@ -49,7 +49,7 @@ def edit_end(item: bytes, region: bytes) -> tuple[int, int]:
 class BenchmarkMatcher:
     """Finds the given items in texts.
 
-    ``edits`` is the largest share of an item's bytes that may differ. Document windows start where two
+    ``edits`` is the largest share of an item's bytes that may differ. Document windows start where three
     words in a row occur in an item; of each window, ``samples`` hashes of ``width`` sampled steps are
     compared. Items shorter than ``window`` bytes are too short to tell a leak from common speech.
     """
@@ -64,23 +64,23 @@ class BenchmarkMatcher:
         self.picked = picked.astype(int).reshape(samples, width)
         data = np.concatenate([x for _, x in self.items] or [np.zeros(0, np.uint8)])
         offsets = np.concatenate(([0], np.cumsum([len(x) for _, x in self.items]))).astype(np.int64)
-        starts, pairs, row = self._pairs(data, offsets)
+        starts, runs, row = self._runs(data, offsets)
         fits = offsets[row + 1] - starts >= window
         starts, row = starts[fits], row[fits]
-        self.pairs = np.unique(pairs)
+        self.runs = np.unique(runs)
         self.place = np.stack([row, starts - offsets[row]], axis=1)
         self.tables = []
         for hashes in self._samples(data, starts):
             order = np.argsort(hashes)
             self.tables.append((hashes[order], order))
 
-    def _pairs(self, data, offsets):
-        """Word starts followed by another word of the same text, a hash of both words, and the text's number."""
+    def _runs(self, data, offsets):
+        """Word starts followed by two more words of the same text, a hash of the three, and the text's number."""
         start, end, first = words(data, offsets)
         word = Fingerprints(data).of(start, end)
         row = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
-        same = row[:-1] == row[1:]
-        return start[:-1][same], mix(word[:-1] + mix(word[1:]))[same], row[:-1][same]
+        same = row[:-2] == row[2:]
+        return start[:-2][same], mix(word[:-2] + mix(word[1:-1] + mix(word[2:])))[same], row[:-2][same]
 
     def _samples(self, data, starts) -> list[np.ndarray]:
         """The hashes of the sampled steps of the walks from ``starts``."""
@@ -101,9 +101,9 @@ class BenchmarkMatcher:
         for part in slices([pa.record_batch([column], ["text"])]) if self.items else ():
             data, offsets = text_bytes(part.column("text"))
             data = _PLAIN[data]
-            starts, pairs, row = self._pairs(data, offsets)
-            near = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
-            likely = self.pairs[near] == pairs if len(self.pairs) else np.zeros(len(pairs), bool)
+            starts, runs, row = self._runs(data, offsets)
+            near = np.minimum(np.searchsorted(self.runs, runs), len(self.runs) - 1)
+            likely = self.runs[near] == runs if len(self.runs) else np.zeros(len(runs), bool)
             starts, row = starts[likely], row[likely]
             candidates = set()
             for hashes, (known, order) in zip(self._samples(data, starts), self.tables):
