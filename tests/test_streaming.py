@@ -1,38 +1,67 @@
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from tidewater.plans import topics
+from tidewater.functions.jsonx import parse_object, typed_field
+from tidewater.plans import proxy, topics, traffic
 from tidewater.session import scratch_path
+from tidewater.sources import files
 from tidewater.streaming import jobs, stateful
 
-from conftest import MEDIUM, SMALL
+from conftest import MEDIUM, SMALL, assert_same_rows
 
 
-def test_running_sum_state_survives_batches_and_restart(spark):
-    """The stateful stream, fed day by day and restarted halfway, equals the batch prefix sum."""
-    df = topics.records_of(topics.topic_records(spark, MEDIUM), topics.EDITS_TOPIC).select(
-        "timestamp", "partition", "offset", F.from_json("value", "byteDiff long")["byteDiff"].alias("byte_diff")
-    ).where(F.col("byte_diff").isNotNull()).withColumn("k", F.lit(0))
+STREAM_JOBS = [
+    ("traffic", traffic.traffic_tumbling_by_hour, traffic.TRAFFIC_TUMBLING_BY_HOUR_SQL),
+    ("traffic", traffic.traffic_to_csv, traffic.TRAFFIC_TO_CSV_SQL),
+    ("traffic", traffic.traffic_file_relay, traffic.TRAFFIC_FILE_RELAY_SQL),
+    ("topic_records", topics.topic_ingest, topics.TOPIC_INGEST_SQL),
+    ("topic_records", topics.running_word_counts, topics.RUNNING_WORD_COUNTS_SQL),
+    ("topic_records", topics.edit_bytes_running_sum, topics.EDIT_BYTES_RUNNING_SUM_SQL),
+    ("topic_records", topics.message_fan_out, topics.MESSAGE_FAN_OUT_SQL),
+    ("proxy_log", proxy.proxy_incremental_ingest, proxy.PROXY_INCREMENTAL_INGEST_SQL),
+]
+
+
+@pytest.mark.parametrize("table,job,sql", STREAM_JOBS, ids=[j[1].__name__ for j in STREAM_JOBS])
+def test_tables_of_many_files_and_of_none_with_rows(spark, table, job, sql):
+    folder = scratch_path(spark, "many-files")
+    files.table(spark, SMALL, table).repartition(5).write.parquet(f"{folder}/{table}.parquet")
+    assert_same_rows(job(spark, folder), sql, SMALL)
+    empty = scratch_path(spark, "no-rows")
+    files.table(spark, SMALL, table).limit(0).write.parquet(f"{empty}/{table}.parquet")
+    seeded = 2 if job is topics.running_word_counts else 0
+    assert job(spark, empty).count() == seeded
+
+
+def test_running_sums_survive_a_restart(spark):
+    """Both running totals, fed in three parts with a restart after each, equal one run over all."""
     folder = scratch_path(spark, "running-sum-check")
-    days = F.date_format("timestamp", "yyyyMMdd")
-    first = df.where(days < "20250315")
-    rest = df.where(days >= "20250315")
-    for part in (first, rest):
-        stream = jobs.staged_stream(part, days, f"{folder}/input")
-        summed = stateful.running_sum(stream, ["k"], "byte_diff", ["timestamp", "partition", "offset"])
-        jobs.write_batches(summed, f"{folder}/out", f"{folder}/cp")
-    got = {(r["partition"], r["offset"]): r["running_total"] for r in jobs.read_batches(spark, f"{folder}/out").collect()}
-    want = {(r["partition"], r["offset"]): r["running_total"] for r in topics.edit_bytes_running_sum(spark, MEDIUM).collect()}
-    assert got == want
+    records = topics.topic_records(spark, MEDIUM)
+    day = F.date_format("timestamp", "yyyyMMdd")
+    for part in (day < "20250310", (day >= "20250310") & (day < "20250320"), day >= "20250320"):
+        records.where(part).coalesce(1).write.mode("append").parquet(f"{folder}/topic_records.parquet")
+        stream = files.table_stream(spark, folder, "topic_records")
+        topics.running_edit_bytes(stream, f"{folder}/plain")
+        edits = stream.where(F.col("topic") == topics.EDITS_TOPIC).dropDuplicates(["partition", "offset"]).select(
+            "timestamp", "partition", "offset", F.lit(0).alias("k"),
+            typed_field(parse_object("value"), "byteDiff", "bigint").alias("byte_diff"),
+        ).where(F.col("byte_diff").isNotNull())
+        summed = stateful.running_sum(edits, ["k"], "byte_diff", ["timestamp", "partition", "offset"])
+        jobs.write_batches(summed, f"{folder}/keyed/out", f"{folder}/keyed/checkpoint")
+    for name in ("plain", "keyed"):
+        out = jobs.read_batches(spark, f"{folder}/{name}/out").select("partition", "offset", "byte_diff", "running_total")
+        assert_same_rows(out, topics.EDIT_BYTES_RUNNING_SUM_SQL, MEDIUM)
 
 
 def test_per_batch_counts_reset(spark):
     folder = scratch_path(spark, "per-batch")
     df = topics.topic_records(spark, SMALL).where(F.col("topic") == topics.LINES_TOPIC)
-    stream = jobs.staged_stream(df, jobs.hash_split(3, "offset"), f"{folder}/input")
-    words = topics.words(stream.select("value"))
-    stateful.per_batch_counts(words, ["word"], f"{folder}/out", f"{folder}/cp")
+    for part in range(3):
+        df.where(F.col("offset") % 3 == part).coalesce(1).write.mode("append").parquet(f"{folder}/topic_records.parquet")
+    stream = files.table_stream(spark, folder, "topic_records", max_files=1)
+    stateful.per_batch_counts(topics.words(stream.select("value")), ["word"], f"{folder}/out", f"{folder}/cp")
     per_batch = jobs.read_batches(spark, f"{folder}/out")
     total = per_batch.groupBy("word").agg(F.sum("count").alias("n"))
     want = topics.words(df.select("value")).groupBy("word").count()

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewater.plans import traffic as t
+from tidewater.sources import files
 
 from conftest import MEDIUM, ODD, SMALL, assert_same_rows
 
@@ -37,8 +38,9 @@ def test_streaming_watermark_matches_arrival_batches(spark):
     arrivals = sorted(r[0] for r in df.select("arrived_at").distinct().collect())[:12]
     df = df.where(F.col("arrived_at").isin(arrivals))
     folder = scratch_path(spark, "closed-check")
-    t.land_files(df, f"{folder}/landing")
-    stream = t.landed_stream(spark, f"{folder}/landing", files_per_trigger=1)
+    for arrived in arrivals:
+        df.where(F.col("arrived_at") == arrived).coalesce(1).write.mode("append").parquet(f"{folder}/traffic.parquet")
+    stream = files.table_stream(spark, folder, "traffic", max_files=1)
     closed = windows.closed_windows(stream, "datetime", "1 minute", "1 minute", t.known_bytes())
     jobs.write_batches(closed, f"{folder}/out", f"{folder}/cp", output_mode="append")
     got = {
@@ -49,3 +51,30 @@ def test_streaming_watermark_matches_arrival_batches(spark):
     want = {(r["window_start"], r["rows"], r["bytes"]) for r in kept.collect()}
     # Append mode only emits windows the final watermark has closed; those must agree exactly.
     assert got and got <= want
+
+
+def test_restart_takes_only_new_files(spark):
+    """Files that land between two runs count once, those that were there before are not read again."""
+    from tidewater.session import scratch_path
+
+    folder = scratch_path(spark, "restart-check")
+    early, late = t.traffic(spark, SMALL).randomSplit([0.5, 0.5], seed=3)
+    for part in (early, late):
+        part.repartition(3).write.mode("append").parquet(f"{folder}/traffic.parquet")
+        totals = t.minute_totals(t.traffic_stream(spark, folder), f"{folder}/job")
+    assert_same_rows(totals, t.TRAFFIC_STREAM_RESTART_SQL, SMALL)
+
+
+def test_relay_copies_files_unchanged_and_keeps_equal_names_apart(spark, tmp_path):
+    from tidewater.streaming.delivery import relay_files
+
+    source, target = tmp_path / "in", tmp_path / "out"
+    for folder in ("day=1", "day=2"):
+        (source / folder).mkdir(parents=True)
+        (source / folder / "a.bin").write_bytes(folder.encode() * 1000)
+    (source / "day=1" / "skip.txt").write_text("x")
+    for _ in range(2):
+        relay_files(spark, str(source), str(target), str(tmp_path / "checkpoint"), "*.bin")
+    copied = {str(p.relative_to(target)): p.read_bytes() for p in target.rglob("*.bin")}
+    assert copied == {f"{d}/a.bin": d.encode() * 1000 for d in ("day=1", "day=2")}
+    assert not list(target.rglob("skip.txt"))

@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.sizing import broadcast_if_small
-
 
 def nodes_at_depth(nodes: DataFrame, depth: int, parents: str = "parents") -> DataFrame:
     """Nodes with exactly ``depth`` ancestors (roots have depth 0)."""
@@ -22,12 +20,11 @@ def nodes_at_depth(nodes: DataFrame, depth: int, parents: str = "parents") -> Da
 def join_dimension(facts: DataFrame, nodes: DataFrame, fact_key: str, node_key: str = "id") -> DataFrame:
     """Inner join of facts to their node; facts of unknown nodes drop out.
 
-    The node table is broadcast when its size is proven small, so a hot node never lands all of
-    its facts in one reduce task.
+    Spark broadcasts the nodes when their measured size allows it, and splits a hot node's facts
+    over several tasks when it does not.
     """
-    dim = broadcast_if_small(nodes)
-    joined = facts.join(dim, facts[fact_key] == dim[node_key], "inner")
-    return joined.drop(dim[node_key]) if fact_key != node_key else joined
+    joined = facts.join(nodes, facts[fact_key] == nodes[node_key], "inner")
+    return joined.drop(nodes[node_key]) if fact_key != node_key else joined
 
 
 def hierarchy_totals(
@@ -46,7 +43,7 @@ def hierarchy_totals(
     per_node = facts.where(F.col(fact_node).isNotNull()).groupBy(F.col(fact_node).alias("node")).agg(
         F.count(F.lit(1)).alias("sales"), F.sum(amount).alias("total")
     )
-    dim = broadcast_if_small(nodes.select(F.col(node_key).alias("node"), F.col(parents).alias("parents")))
+    dim = nodes.select(F.col(node_key).alias("node"), F.col(parents).alias("parents"))
     credited = per_node.join(dim, "node", "inner").select(
         F.explode(F.concat(F.array(F.col("node")), F.col("parents"))).alias("node_id"), "sales", "total"
     )

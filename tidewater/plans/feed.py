@@ -39,15 +39,14 @@ def edit_display(spark: SparkSession, base_dir: str) -> DataFrame:
     return e.select("event_time", line.alias("line"))
 
 
-def edits_by_user(spark: SparkSession, base_dir: str, batches: int = 4) -> DataFrame:
+def edits_by_user(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running count of EDIT-type edits per user, read as a stream; the final changelog state.
 
     Each micro-batch emits the users whose counts changed (update mode); the final table is the
     last emitted count per user.
     """
     folder = scratch_path(spark, "edits-by-user")
-    feed = irc_feed(spark, base_dir)
-    stream = jobs.staged_stream(feed, jobs.hash_split(batches, "timestamp", "message"), f"{folder}/input")
+    stream = files.table_stream(spark, base_dir, "irc_feed", jobs.FILES_PER_TRIGGER)
     counts = (
         parsed_edits(stream)
         .where(F.col("type") == "EDIT")

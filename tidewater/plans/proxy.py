@@ -16,6 +16,7 @@ from tidewater.operators import basics, keyed, paging, prepare
 from tidewater.operators.sequence import with_sequence, with_unique_id
 from tidewater.session import scratch_path, stream_partitions, table_path, use_utc
 from tidewater.sources import files
+from tidewater.streaming.jobs import FILES_PER_TRIGGER
 
 PROXY = "proxy_log"
 LOG_COLUMNS = [
@@ -230,7 +231,7 @@ def split_typed(df: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
         "outcome", F.when(F.col("failed").isNull(), F.lit("typed")).otherwise(F.lit("quarantine"))
     )
     checked.write.mode("overwrite").partitionBy("outcome").parquet(path)
-    stored = df.sparkSession.read.parquet(path)
+    stored = df.sparkSession.read.schema(checked.schema).parquet(path)
     good = stored.where(F.col("outcome") == "typed").select(*typed_columns())
     bad = stored.where(F.col("outcome") == "quarantine").select(*ALL_COLUMNS, F.col("failed").alias("reason"))
     return good, bad
@@ -259,36 +260,18 @@ def proxy_keyed_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored.select(F.col("key").alias("id"), *[F.col(c) for c in ALL_COLUMNS])
 
 
-def land_proxy_files(df: DataFrame, folder: str) -> list:
-    """Write each source file's rows as one header CSV file, in src_file order."""
-    from tidewater.streaming.replay import stage_csv_batches
-
-    return stage_csv_batches(df.withColumn("__file", F.hex("src_file")), "__file", folder)
-
-
-def ingest_proxy_files(spark: SparkSession, landing: str, folder: str, files_per_trigger: int = 200) -> None:
-    """Read new files once (all-string schema), check and split every row, and record the batch.
+def ingest_proxy_files(stream: DataFrame, folder: str) -> None:
+    """Read new files once, check and split every row, and record the batch.
 
     Each micro-batch writes its checked rows under ``checked/batch=<id>`` partitioned into typed
     rows and quarantined rows with their first failing column; the checkpoint makes a restarted
     job continue with the files it has not read yet.
     """
-    from tidewater.streaming.replay import STAGED_CSV_OPTIONS
-
-    stream = (
-        spark.readStream.schema(PROXY_SCHEMA)
-        .options(**STAGED_CSV_OPTIONS)
-        .option("nullValue", files.CSV_NULL)
-        .option("multiLine", "true")
-        .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .csv(landing)
-    )
 
     def check(batch: DataFrame, batch_id: int) -> None:
         split_typed(distinct_lines(batch), f"{folder}/checked/batch={batch_id}")
 
-    with stream_partitions(spark):
+    with stream_partitions(stream.sparkSession):
         query = (
             stream.writeStream.foreachBatch(check)
             .option("checkpointLocation", f"{folder}/checkpoint")
@@ -300,7 +283,8 @@ def ingest_proxy_files(spark: SparkSession, landing: str, folder: str, files_per
 
 def keyed_from_checked(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert by id over every checked batch: the last good write in file order wins."""
-    checked = spark.read.option("basePath", f"{folder}/checked").parquet(f"{folder}/checked/batch=*")
+    columns = checked_rows(spark.createDataFrame([], PROXY_SCHEMA)).schema
+    checked = spark.read.schema(columns.add("outcome", "string")).parquet(f"{folder}/checked")
     good = checked.where(F.col("outcome") == "typed").select(
         F.col("key").alias("id"), "event_time", F.col("sc_status_t").alias("sc_status"),
         F.col("sc_bytes_t").alias("sc_bytes"), F.col("cs_bytes_t").alias("cs_bytes"),
@@ -310,14 +294,11 @@ def keyed_from_checked(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def proxy_incremental_ingest(spark: SparkSession, base_dir: str, stops: int = 1) -> DataFrame:
-    """Ingest proxy files as they land, stopping and restarting ``stops`` times on the way."""
+    """Ingest proxy files as they land, ending and starting again from the checkpoint ``stops`` times."""
     use_utc(spark)
     folder = scratch_path(spark, "proxy-ingest")
-    df = proxy_log(spark, base_dir)
-    part = F.pmod(F.xxhash64("src_file"), F.lit(stops + 1))
-    for i in range(stops + 1):
-        land_proxy_files(df.where(part == i), f"{folder}/landing")
-        ingest_proxy_files(spark, f"{folder}/landing", folder)
+    for _ in range(stops + 1):
+        ingest_proxy_files(files.table_stream(spark, base_dir, PROXY, FILES_PER_TRIGGER), folder)
     table = keyed_from_checked(spark, folder)
     table.repartition("id").sortWithinPartitions("id").write.mode("errorifexists").parquet(f"{folder}/keyed")
     return spark.read.parquet(f"{folder}/keyed")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators import hierarchy
@@ -64,18 +64,15 @@ def sale_product_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def purchases_replay(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Replay purchases as one micro-batch per UTC day of sale and report each batch."""
-    from tidewater.streaming.replay import replay_report
+    """The batches that purchases fall into, one per UTC day of sale, with each batch's content.
 
+    Only the one row per day that is left after grouping is put in order to number the batches.
+    """
     use_utc(spark)
-    df = purchases(spark, base_dir).withColumn("day", F.to_date("sold_at"))
-    return replay_report(
-        spark,
-        df,
-        "day",
-        {"rows": F.count(F.lit(1)), "amount": F.sum("price")},
-        scratch_path(spark, "purchases-replay"),
-    ).select(F.col("batch").cast("int").alias("batch"), "day", "rows", "amount")
+    days = purchases(spark, base_dir).groupBy(F.to_date("sold_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("price").alias("amount")
+    )
+    return days.select((F.row_number().over(Window.orderBy("day")) - 1).alias("batch"), "day", "rows", "amount")
 
 
 _SALES = "(SELECT DISTINCT ON (sale_id) * FROM purchases)"

@@ -59,23 +59,27 @@ def edit_json_map(spark: SparkSession, base_dir: str) -> DataFrame:
     return df.select("partition", "offset", F.when(parse_object("value").isNotNull(), F.from_json("value", "map<string,string>")).alias("fields"))
 
 
-def edit_bytes_running_sum(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Running byteDiff total over the edit records in (timestamp, partition, offset) order.
-
-    The records are read as a stream of weekly batches in time order; each batch carries the
-    total of the batches before it in the job's own state folder, so a restarted job continues
-    from the last committed total.
-    """
+def running_edit_bytes(records: DataFrame, folder: str) -> None:
+    """One run of the running byteDiff total over a stream of topic records; its state lies in ``folder``."""
     from tidewater.streaming.stateful import running_total_stream
 
-    df = records_of(topic_records(spark, base_dir), EDITS_TOPIC)
-    used = df.select(
+    used = records.where(F.col("topic") == EDITS_TOPIC).select(
         "timestamp", "partition", "offset", typed_field(parse_object("value"), "byteDiff", "bigint").alias("byte_diff")
     ).where(F.col("byte_diff").isNotNull())
+    running_total_stream(
+        used, ["timestamp", "partition", "offset"], "byte_diff", f"{folder}/out", f"{folder}/checkpoint",
+        record_key=["partition", "offset"],
+    )
+
+
+def edit_bytes_running_sum(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running byteDiff total over the edit records in (timestamp, partition, offset) order.
+
+    Each run takes all files that have landed as one batch, puts its records in order and goes on
+    from the total that the run before it left, so later files are expected to hold later records.
+    """
     folder = scratch_path(spark, "edit-bytes-running")
-    week = F.date_format(F.date_trunc("week", "timestamp"), "yyyyMMdd")
-    stream = jobs.staged_stream(used, week, f"{folder}/input")
-    running_total_stream(stream, ["timestamp", "partition", "offset"], "byte_diff", f"{folder}/out", f"{folder}/checkpoint")
+    running_edit_bytes(files.table_stream(spark, base_dir, "topic_records"), folder)
     out = jobs.read_batches(spark, f"{folder}/out")
     return out.select("partition", "offset", "byte_diff", "running_total")
 
@@ -99,15 +103,16 @@ def topic_batch_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def running_word_counts(spark: SparkSession, base_dir: str, batches: int = 4) -> DataFrame:
+def running_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cumulative word counts of the text-lines topic read as a stream, plus the seed.
 
     Redeliveries are dropped by the stream's own deduplication state, counts are kept by the
     streaming aggregate and survive restarts in the checkpoint; each batch emits changed counts.
     """
     folder = scratch_path(spark, "running-word-counts")
-    source = topic_records(spark, base_dir).where(F.col("topic") == LINES_TOPIC)
-    stream = jobs.staged_stream(source, jobs.hash_split(batches, "partition", "offset"), f"{folder}/input")
+    stream = files.table_stream(spark, base_dir, "topic_records", jobs.FILES_PER_TRIGGER).where(
+        F.col("topic") == LINES_TOPIC
+    )
     counts = (
         words(stream.dropDuplicates(topics.RECORD_KEY).select("value"))
         .groupBy("word")
@@ -156,7 +161,7 @@ def topic_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
             .start()
         )
         query.awaitTermination()
-    return spark.read.parquet(f"{folder}/raw").select("topic", "partition", "offset", "key", "value", "timestamp")
+    return spark.read.schema(topics.TOPIC_SCHEMA).parquet(f"{folder}/raw").select("topic", "partition", "offset", "key", "value", "timestamp")
 
 
 def topic_avro_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -175,7 +180,7 @@ def message_routing(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     path = scratch_path(spark, "routed")
     routed.write.mode("errorifexists").partitionBy("queue").parquet(path)
-    return spark.read.parquet(path).select("queue", "partition", "offset", "key", "payload")
+    return spark.read.schema(routed.schema).parquet(path).select("queue", "partition", "offset", "key", "payload")
 
 
 def message_fan_out(spark: SparkSession, base_dir: str, subscribers: int = 3) -> DataFrame:

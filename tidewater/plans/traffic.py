@@ -1,35 +1,30 @@
-"""Traffic stream jobs: rows of small CSV files dropped into a landing folder.
+"""Traffic stream jobs: ``traffic`` is read as a stream of files that land in a folder.
 
-``traffic`` holds each row with its ``file_name`` and the file's ``arrived_at``. The jobs land
-those files as header CSV in a folder, oldest arrival first, and read the folder back as a file
-stream with an explicit schema, the way they would read a live landing folder.
+Each job reads the table's own files, one or many, and takes files that land later when it runs again
+with the same checkpoint.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidewater.session import scratch_path, stream_partitions, use_utc
 from tidewater.sources import files
 from tidewater.sources.files import CSV_NULL
 from tidewater.streaming import jobs, windows
-from tidewater.streaming.replay import STAGED_CSV_OPTIONS, stage_csv_batches
 
-# Header CSV with microsecond timestamps, so nothing is lost on the way through text.
-CSV_OPTIONS = dict(STAGED_CSV_OPTIONS)
+# Header CSV: RFC 4180 quoting, nulls as empty unquoted fields, empty strings as "", and timestamps
+# with microseconds, so nothing is lost on the way through text.
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
 READ_OPTIONS = CSV_OPTIONS | {"nullValue": CSV_NULL, "multiLine": "true"}
-LANDED_SCHEMA = T.StructType(
-    [
-        T.StructField("datetime", T.TimestampType(), True),
-        T.StructField("s_action", T.StringType(), True),
-        T.StructField("sc_bytes", T.LongType(), True),
-        T.StructField("file_name", T.StringType(), True),
-        T.StructField("arrived_at", T.TimestampType(), True),
-    ]
-)
-FILES_PER_TRIGGER = 500
 
 
 def traffic(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -41,25 +36,8 @@ def known_bytes() -> Column:
     return F.when(F.col("sc_bytes") != -1, F.col("sc_bytes"))
 
 
-def arrival_key() -> Column:
-    """Text that sorts files by arrival, then name."""
-    return F.concat(F.date_format("arrived_at", "yyyyMMddHHmmssSSSSSS"), F.lit("_"), F.col("file_name"))
-
-
-def land_files(df: DataFrame, folder: str) -> list:
-    """Write each traffic file as one header CSV file, ordered by arrival (see ``stage_csv_batches``)."""
-    return stage_csv_batches(df.withColumn("__file", arrival_key()), "__file", folder)
-
-
-def landed_stream(spark: SparkSession, folder: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
-    """The landing folder as a stream of CSV files, oldest first."""
-    return (
-        spark.readStream.schema(LANDED_SCHEMA)
-        .options(**READ_OPTIONS)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("recursiveFileLookup", "true")
-        .csv(folder)
-    )
+def traffic_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    return files.table_stream(spark, base_dir, "traffic", jobs.FILES_PER_TRIGGER)
 
 
 def traffic_time_parts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -69,20 +47,12 @@ def traffic_time_parts(spark: SparkSession, base_dir: str) -> DataFrame:
     return traffic(spark, base_dir).select("datetime", *time_parts(F.col("datetime")))
 
 
-def _final_complete(spark: SparkSession, folder: str, stream_result: DataFrame) -> DataFrame:
-    jobs.write_batches(stream_result, f"{folder}/results", f"{folder}/checkpoint", output_mode="complete")
-    results = jobs.read_batches(spark, f"{folder}/results")
-    last = results.agg(F.max("batch")).collect()[0][0]
-    return results.where(F.col("batch") == last).drop("batch")
-
-
 def traffic_tumbling_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     folder = scratch_path(spark, "traffic-tumbling")
-    land_files(traffic(spark, base_dir), f"{folder}/landing")
-    totals = windows.window_totals(landed_stream(spark, f"{folder}/landing"), "datetime", "1 minute", ["s_action"], known_bytes())
-    final = _final_complete(spark, folder, totals)
-    return final.select(
+    totals = windows.window_totals(traffic_stream(spark, base_dir), "datetime", "1 minute", ["s_action"], known_bytes())
+    jobs.write_batches(totals, f"{folder}/results", f"{folder}/checkpoint", output_mode="complete")
+    return jobs.last_batch(spark, f"{folder}/results").select(
         F.col("window.start").alias("window_start"), F.hour("window.start").alias("hour"), "s_action", "rows", "bytes"
     )
 
@@ -90,32 +60,35 @@ def traffic_tumbling_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
 def traffic_sliding_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     folder = scratch_path(spark, "traffic-sliding")
-    land_files(traffic(spark, base_dir), f"{folder}/landing")
     totals = windows.window_totals(
-        landed_stream(spark, f"{folder}/landing"), "datetime", "30 days", ["s_action"], known_bytes(), slide="1 day"
+        traffic_stream(spark, base_dir), "datetime", "30 days", ["s_action"], known_bytes(), slide="1 day"
     )
-    final = _final_complete(spark, folder, totals)
-    return final.select(
+    jobs.write_batches(totals, f"{folder}/results", f"{folder}/checkpoint", output_mode="complete")
+    return jobs.last_batch(spark, f"{folder}/results").select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "s_action", "rows", "bytes"
     )
 
 
-def traffic_stream_restart(spark: SparkSession, base_dir: str, stops: int = 2) -> DataFrame:
-    """Per-minute totals by a stream stopped after part of the files and restarted from its
-    checkpoint; each run emits changed totals (update mode) and the last value per key wins."""
-    use_utc(spark)
-    folder = scratch_path(spark, "traffic-restart")
-    df = traffic(spark, base_dir).withColumn("__part", F.pmod(F.xxhash64("file_name"), F.lit(stops + 1)))
-    for part in range(stops + 1):
-        land_files(df.where(F.col("__part") == part).drop("__part"), f"{folder}/landing")
-        totals = windows.window_totals(landed_stream(spark, f"{folder}/landing"), "datetime", "1 minute", ["s_action"], known_bytes())
-        jobs.write_batches(totals, f"{folder}/changelog", f"{folder}/checkpoint", output_mode="update")
-    changelog = jobs.read_batches(spark, f"{folder}/changelog").select(
+def minute_totals(stream: DataFrame, folder: str) -> DataFrame:
+    """One run of the per-minute totals: takes the files that landed since the last run with this
+    ``folder``, emits changed totals (update mode), and returns the last value of each key."""
+    totals = windows.window_totals(stream, "datetime", "1 minute", ["s_action"], known_bytes())
+    jobs.write_batches(totals, f"{folder}/changelog", f"{folder}/checkpoint", output_mode="update")
+    changelog = jobs.read_batches(stream.sparkSession, f"{folder}/changelog").select(
         F.col("window.start").alias("window_start"), "s_action", "rows", "bytes", "batch"
     )
     return jobs.latest_from_changelog(changelog, ["window_start", "s_action"])
 
 
+def traffic_stream_restart(spark: SparkSession, base_dir: str, stops: int = 1) -> DataFrame:
+    """Per-minute totals by a stream that ends and starts again from its checkpoint ``stops`` times."""
+    use_utc(spark)
+    folder = scratch_path(spark, "traffic-restart")
+    for _ in range(stops):
+        minute_totals(traffic_stream(spark, base_dir), folder)
+    return minute_totals(traffic_stream(spark, base_dir), folder)
+
+
 def traffic_closed_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-minute windows closed by a one-minute watermark, one batch per arrival time.
 
@@ -133,8 +106,7 @@ def traffic_to_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append each batch of the traffic stream to a header CSV folder, then read it back."""
     use_utc(spark)
     folder = scratch_path(spark, "traffic-csv")
-    land_files(traffic(spark, base_dir), f"{folder}/landing")
-    stream = landed_stream(spark, f"{folder}/landing").select("datetime", "s_action", "sc_bytes", "file_name")
+    stream = traffic_stream(spark, base_dir).select("datetime", "s_action", "sc_bytes", "file_name")
     with stream_partitions(spark):
         query = (
             stream.writeStream.format("csv")
@@ -145,21 +117,18 @@ def traffic_to_csv(spark: SparkSession, base_dir: str) -> DataFrame:
             .start()
         )
         query.awaitTermination()
-    schema = T.StructType([f for f in LANDED_SCHEMA.fields if f.name != "arrived_at"])
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(f"{folder}/out")
+    return spark.read.schema(stream.schema).options(**READ_OPTIONS).csv(f"{folder}/out")
 
 
 def traffic_file_relay(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Poll the landing folder and copy each new file to the target once; report what was passed."""
+    """Poll the table's folder and copy each new part file to the target once; report what was passed."""
     from tidewater.streaming.delivery import relay_files
 
     use_utc(spark)
     folder = scratch_path(spark, "traffic-relay")
-    land_files(traffic(spark, base_dir), f"{folder}/landing")
-    relay_files(spark, f"{folder}/landing", f"{folder}/target", f"{folder}/checkpoint")
-    relayed = spark.read.schema(LANDED_SCHEMA).options(**READ_OPTIONS).option("recursiveFileLookup", "true").csv(
-        f"{folder}/target"
-    )
+    source, pattern = files.table_files(spark, base_dir, "traffic")
+    relay_files(spark, source, f"{folder}/target", f"{folder}/checkpoint", pattern)
+    relayed = spark.read.schema(traffic(spark, base_dir).schema).parquet(f"{folder}/target")
     return relayed.groupBy("file_name", "arrived_at").agg(F.count(F.lit(1)).alias("rows"))
 
 

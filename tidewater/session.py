@@ -59,27 +59,23 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def scratch_uri(spark: SparkSession, name: str) -> str:
-    """``scratch_path`` with the scheme of its file system, for readers and writers outside Spark."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(scratch_path(spark, name))
-    uri = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+def file_uri(spark: SparkSession, path: str) -> str:
+    """A path with the scheme of the file system Spark finds it in, for readers and writers outside Spark."""
+    inner = spark._jvm.org.apache.hadoop.fs.Path(path)
+    uri = inner.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(inner).toString()
     return uri.replace("file:/", "file:///", 1) if uri.startswith("file:/") and not uri.startswith("file://") else uri
 
 
+def scratch_uri(spark: SparkSession, name: str) -> str:
+    """``scratch_path`` with the scheme of its file system."""
+    return file_uri(spark, scratch_path(spark, name))
+
+
 def use_utc(spark: SparkSession) -> None:
     """Jobs state days, hours and minutes in UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python code on the same machine can open the path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
@@ -114,8 +110,8 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py"):
                     full = os.path.join(root, name)
                     z.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    target = f"{scratch_path(spark, 'package')}/tidewater.zip"
-    fs, inner = pafs.FileSystem.from_uri(target if "://" in target else f"file://{target}")
+    target = f"{scratch_uri(spark, 'package')}/tidewater.zip"
+    fs, inner = pafs.FileSystem.from_uri(target)
     fs.create_dir(inner.rsplit("/", 1)[0], recursive=True)
     with fs.open_output_stream(inner) as out:
         out.write(buffer.getvalue())

@@ -182,15 +182,21 @@ def compact(spark: SparkSession, src: str, dst: str, n_files: int) -> DataFrame
     return spark.read.parquet(dst)
 
 
-def table_stream(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A named Parquet table of a base folder read as a file stream (new files become batches).
+def table_files(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str]:
+    """The folder that holds a table's files and the name pattern they match.
 
     The table may be one file or a folder of part files.
     """
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return table_path(base_dir, name), "*"
+    return base_dir, f"{name}.parquet"
+
+
+def table_stream(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+    """A named Parquet table of a base folder read as a file stream (new files become batches)."""
     reader = spark.readStream.schema(table(spark, base_dir, name).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
-    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
-        return reader.parquet(table_path(base_dir, name))
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
+    folder, pattern = table_files(spark, base_dir, name)
+    return reader.option("pathGlobFilter", pattern).parquet(folder)

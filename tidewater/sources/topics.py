@@ -59,7 +59,7 @@ def write_topic(df: DataFrame, path: str, topic: str, key: Column, value: Column
 
 
 def read_topic(spark: SparkSession, path: str, topic: str | None = None) -> DataFrame:
-    df = spark.read.parquet(path)
+    df = spark.read.schema(TOPIC_SCHEMA).parquet(path)
     if topic is not None:
         df = df.where(F.col("topic") == topic)
     return df.select(*[f.name for f in TOPIC_SCHEMA.fields])

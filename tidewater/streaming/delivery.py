@@ -10,50 +10,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.sizing import broadcast_if_small
-from tidewater.session import ship_package, stream_partitions
+from tidewater.session import file_uri, ship_package, stream_partitions
 
 # The fixed schema of Spark's binary-file source.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def _copy_files(batch: DataFrame, target: str) -> None:
-    """Write each file's bytes under ``target`` with its last two path segments (tasks write)."""
+def _copy_files(paths: DataFrame, source: str, target: str) -> None:
+    """Copy files from below ``source`` to the same place below ``target``, piece by piece, in the tasks."""
 
     def copy(batches):
+        import shutil
+
         import pyarrow as pa
         import pyarrow.fs as pafs
 
-        fs, root = pafs.FileSystem.from_uri(target if "://" in target else f"file://{target}")
+        source_fs, source_root = pafs.FileSystem.from_uri(source)
+        target_fs, target_root = pafs.FileSystem.from_uri(target)
         for b in batches:
-            paths = b.column("path").to_pylist()
-            contents = b.column("content").to_pylist()
-            out = []
-            for p, c in zip(paths, contents):
-                rel = "/".join(p.rstrip("/").split("/")[-2:])
-                parent = f"{root}/{rel.rsplit('/', 1)[0]}" if "/" in rel else root
-                fs.create_dir(parent, recursive=True)
-                with fs.open_output_stream(f"{root}/{rel}") as f:
-                    f.write(c or b"")
-                out.append(rel)
-            yield pa.RecordBatch.from_arrays([pa.array(out, pa.string())], names=["relayed"])
-
-    ship_package(batch.sparkSession)
-    batch.select("path", "content").mapInArrow(copy, "relayed string").write.mode("overwrite").format("noop").save()
-
-
-def relay_files(spark: SparkSession, source: str, target: str, checkpoint: str, files_per_trigger: int = 100):
-    """Poll ``source`` and pass each new file, unchanged, to ``target`` exactly once."""
+            names = [p.partition(f"{source_root}/")[2] for p in b.column("path").to_pylist()]
+            for name in names:
+                target_fs.create_dir(f"{target_root}/{name}".rpartition("/")[0], recursive=True)
+                with source_fs.open_input_stream(f"{source_root}/{name}") as read:
+                    with target_fs.open_output_stream(f"{target_root}/{name}") as write:
+                        shutil.copyfileobj(read, write, 1 << 20)
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.string())], names=["relayed"])
+
+    ship_package(paths.sparkSession)
+    paths.mapInArrow(copy, "relayed string").write.mode("overwrite").format("noop").save()
+
+
+def relay_files(
+    spark: SparkSession, source: str, target: str, checkpoint: str, pattern: str = "*", files_per_trigger: int = 1000
+):
+    """Poll ``source`` and pass each new file whose name matches, unchanged, to ``target`` exactly once.
+
+    Files keep their place below the folder, so equal names in different subfolders stay apart.
+    """
     stream = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
-        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", files_per_trigger)
         .load(source)
+        .select("path")
     )
+    source_uri, target_uri = file_uri(spark, source).rstrip("/"), file_uri(spark, target).rstrip("/")
     with stream_partitions(spark):
         query = (
-            stream.writeStream.foreachBatch(lambda batch, _id: _copy_files(batch, target))
+            stream.writeStream.foreachBatch(lambda batch, _id: _copy_files(batch, source_uri, target_uri))
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start()
@@ -63,5 +68,5 @@ def relay_files(spark: SparkSession, source: str, target: str, checkpoint: str,
 
 
 def route(records: DataFrame, routes: DataFrame, key: str = "topic") -> DataFrame:
-    """Messages joined to their destination (a route table, broadcast when proven small)."""
-    return records.join(broadcast_if_small(routes), key, "inner")
+    """Messages joined to their destination in a route table."""
+    return records.join(routes, key, "inner")

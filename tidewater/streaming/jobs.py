@@ -9,25 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.session import stream_partitions
-from tidewater.streaming.replay import replay_stream, stage_batches
 
-
-def staged_stream(df: DataFrame, batch: Column, folder: str) -> DataFrame:
-    """Stage a static table as files, one per batch value, and read it back as a stream."""
-    spark = df.sparkSession
-    staged = df.withColumn("__replay_batch", batch)
-    stage_batches(staged, "__replay_batch", folder)
-    schema = spark.read.parquet(folder).schema
-    return replay_stream(spark, folder, schema).drop("__batch", "__replay_batch")
-
-
-def hash_split(n: int, *cols: str) -> Column:
-    """A deterministic split of rows into ``n`` batches by a hash of some columns."""
-    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(n))
+# Files a stream takes into one micro-batch, so that a backlog is worked off in steps.
+FILES_PER_TRIGGER = 1000
 
 
 def write_batches(
@@ -66,6 +54,13 @@ def read_batches(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.option("basePath", out).parquet(f"{out}/batch=*")
 
 
+def last_batch(spark: SparkSession, out: str) -> DataFrame:
+    """The result of a complete-mode job: what its last batch wrote."""
+    results = read_batches(spark, out)
+    last = results.agg(F.max("batch")).collect()[0][0]
+    return results.where(F.col("batch") == last).drop("batch")
+
+
 def latest_from_changelog(changelog: DataFrame, keys: list[str], batch_col: str = "batch") -> DataFrame:
     """The final table of an update-mode changelog: per key, the row of the last batch."""
     values = [c for c in changelog.columns if c not in keys and c != batch_col]

@@ -130,9 +130,12 @@ def running_total_stream(
     out: str,
     checkpoint: str,
     name: str = "running_total",
+    record_key: Sequence[str] = (),
 ):
     """A global running total over a stream whose batches arrive in ``order_by`` order.
 
+    With a ``record_key``, records delivered again, in the same batch or a later one, count once.
+
     Each micro-batch is numbered with the distributed prefix sum (no single task holds the
     batch), offset by the total carried from the previous batch. The carried total is written
     under ``<out>/_totals/batch=<id>`` together with the batch's rows, so a restarted query reads
@@ -143,6 +146,12 @@ def running_total_stream(
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if record_key:
+            batch = batch.dropDuplicates(list(record_key))
+            if path_exists(spark, out):
+                stored = spark.read.schema(T.StructType([*(batch.schema[c] for c in record_key), T.StructField("batch", T.LongType())]))
+                earlier = stored.parquet(out).where(F.col("batch") < batch_id).select(*record_key)
+                batch = batch.join(earlier, list(record_key), "left_anti")
         carried = 0
         if path_exists(spark, f"{out}/_totals"):
             totals = spark.read.parquet(f"{out}/_totals").where(F.col("batch") < batch_id)

@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.sizing import broadcast_if_small
-
 
 def window_totals(
     df: DataFrame,
@@ -48,7 +46,7 @@ def closed_windows_by_arrival(
     Rows with equal ``arrival`` form one batch. The watermark before a batch is the largest ``ts``
     of all earlier batches minus the delay (none for the first); a row is late when its window
     ends at or before that watermark. The per-batch table has one row per batch, so the running
-    maximum over it is small; it is joined back with a size-checked broadcast.
+    maximum over it is small before it is joined back.
     """
     per_batch = df.groupBy(arrival).agg(F.max(ts).alias("__batch_max"))
     earlier = Window.orderBy(arrival).rowsBetween(Window.unboundedPreceding, -1)
@@ -58,7 +56,7 @@ def closed_windows_by_arrival(
     )
     start = F.timestamp_seconds(F.floor(F.unix_seconds(F.col(ts)) / size_seconds) * size_seconds)
     end = start + F.make_interval(secs=F.lit(size_seconds))
-    rows = df.join(broadcast_if_small(marks), arrival, "left").withColumn("__start", start).withColumn(
+    rows = df.join(marks, arrival, "left").withColumn("__start", start).withColumn(
         "__late", F.coalesce(end <= F.col("__watermark"), F.lit(False))
     )
     kept = rows.where(~F.col("__late")).groupBy(F.col("__start").alias("window_start")).agg(
