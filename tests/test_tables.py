@@ -2,13 +2,18 @@ from __future__ import annotations
 
 import pytest
 
-from tidewater.plans import sales, tax, traceback as tr
+from tidewater.plans import feed, integrity, proxy, sales, tax, traceback as tr
 
 from conftest import MEDIUM, ODD, SMALL, assert_same_rows
 
 CASES = [
     (sales.hierarchy_totals, sales.HIERARCHY_TOTALS_SQL),
     (sales.hierarchy_report, sales.HIERARCHY_REPORT_SQL),
+    (sales.purchases_refunds_by_node, sales.PURCHASES_REFUNDS_BY_NODE_SQL),
+    (feed.top_edited_titles, feed.TOP_EDITED_TITLES_SQL),
+    (feed.feed_unparsed_lines, feed.FEED_UNPARSED_LINES_SQL),
+    (proxy.proxy_late_lines, proxy.PROXY_LATE_LINES_SQL),
+    (integrity.wide_column_profile, integrity.WIDE_COLUMN_PROFILE_SQL),
     (sales.nodes_at_depth, sales.NODES_AT_DEPTH_SQL),
     (sales.purchases_with_products, sales.PURCHASES_WITH_PRODUCTS_SQL),
     (sales.sale_product_counts, sales.SALE_PRODUCT_COUNTS_SQL),

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import edits
 from tidewater.operators.sequence import with_sequence
-from tidewater.session import scratch_path
+from tidewater.session import scratch_path, use_utc
 from tidewater.sources import files, topics
 from tidewater.streaming import jobs
 
@@ -58,6 +58,25 @@ def edits_by_user(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.latest_from_changelog(changelog, ["user"])
 
 
+def top_edited_titles(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` titles with the most ordinary edits of each UTC day and channel; ties by title."""
+    use_utc(spark)
+    e = parsed_edits(irc_feed(spark, base_dir)).where(F.col("type") == "EDIT")
+    counts = e.groupBy(F.to_date("event_time").alias("day"), "channel", "title").agg(F.count(F.lit(1)).alias("edits"))
+    rank = F.row_number().over(Window.partitionBy("day", "channel").orderBy(F.desc("edits"), "title"))
+    return counts.withColumn("rank", rank).where(F.col("rank") <= n).select("day", "channel", "rank", "title", "edits")
+
+
+def feed_unparsed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often each line of the feed that is no edit line occurs, counted by a stream over its files."""
+    folder = scratch_path(spark, "unparsed-lines")
+    stream = files.table_stream(spark, base_dir, "irc_feed", jobs.FILES_PER_TRIGGER)
+    lines = stream.select(F.explode(F.split("message", "\n", -1)).alias("line"))
+    counts = lines.where(edits.parse_edit("line").isNull()).groupBy("line").agg(F.count(F.lit(1)).alias("count"))
+    jobs.write_batches(counts, f"{folder}/changelog", f"{folder}/checkpoint", output_mode="update")
+    return jobs.latest_from_changelog(jobs.read_batches(spark, f"{folder}/changelog"), ["line"])
+
+
 def edits_to_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish parsed edits as JSON keyed by user, then read the topic back and decode it."""
     e = parsed_edits(irc_feed(spark, base_dir))
@@ -128,6 +147,20 @@ EDIT_DISPLAY_SQL = (
 # Reference SQL: EDIT-type edits per user over the whole feed.
 EDITS_BY_USER_SQL = f"SELECT \"user\", count(*) AS edits FROM ({_TYPED}) WHERE type = 'EDIT' GROUP BY \"user\""
 
+# Reference SQL: the ten most edited titles per day and channel.
+TOP_EDITED_TITLES_SQL = (
+    "SELECT day, channel, rank, title, edits FROM (SELECT *, CAST(row_number() OVER (PARTITION BY day, channel ORDER BY edits DESC, title) AS INTEGER) AS rank "
+    "FROM (SELECT CAST(timezone('UTC', event_time) AS DATE) AS day, channel, title, count(*) AS edits "
+    f"FROM ({_TYPED}) WHERE type = 'EDIT' GROUP BY ALL)) WHERE rank <= 10"
+)
+
+# Reference SQL: lines that are no edit lines.
+FEED_UNPARSED_LINES_SQL = (
+    "SELECT line, count(*) AS count FROM (SELECT unnest(string_split(message, chr(10))) AS line FROM irc_feed) "
+    f"WHERE TRY_CAST(regexp_extract(line, '{_PAT}', 5) AS INTEGER) IS NULL "
+    f"OR NOT regexp_full_match(regexp_extract(line, '{_PAT}', 5), '[+-]?[0-9]+') GROUP BY line"
+)
+
 # Reference SQL: the published records decoded (one per parsed record).
 EDITS_TO_TOPIC_SQL = (
     "SELECT \"user\" AS key, title, diff_url, \"user\", byte_diff, summary, is_new, is_minor, is_unpatrolled, is_bot, type "

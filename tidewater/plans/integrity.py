@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.cells import day_value
 from tidewater.operators import integrity as ix
 from tidewater.operators import paging
 from tidewater.session import scratch_path
@@ -34,18 +35,53 @@ def build_index(spark: SparkSession, wide: DataFrame, path: str | None = None):
     return ix.load_index(spark, path)
 
 
+def column_index(spark: SparkSession, base_dir: str, column: str):
+    """An index of one column, for questions about it alone: the scan reads that column and the id."""
+    return build_index(spark, wide_records(spark, base_dir).select(*dict.fromkeys([ID, column])))
+
+
+def wide_column_profile(spark: SparkSession, base_dir: str, marker: str = "not_valid") -> DataFrame:
+    """Per column: null, invalid and valid cells, different valid cells, and the type that they all fit.
+
+    The type is bigint, double (digits with optional point and exponent), date (MM/dd/yyyy) or string,
+    whichever fits first. Equal cells are counted together before their texts are looked at, and each
+    column's row is there even if the table has none.
+    """
+    wide = wide_records(spark, base_dir)
+    names = spark.createDataFrame(list(enumerate(wide.columns)), "position int, column string")
+    cells = wide.select(F.posexplode(F.array(*[F.col(f"`{c}`") for c in wide.columns])).alias("position", "cell"))
+    cell, n = F.col("cell"), F.col("n")
+    valid = cell != marker
+    fits = {
+        "bigint": cell.rlike(r"^-?[0-9]+\z") & cell.try_cast("bigint").isNotNull(),
+        "double": cell.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"),
+        "date": day_value(cell, "MM/dd/yyyy").isNotNull(),
+    }
+    counted = cells.groupBy("position", "cell").agg(F.count(F.lit(1)).alias("n")).groupBy("position").agg(
+        F.sum(F.when(cell.isNull(), n)).alias("nulls"),
+        F.sum(F.when(~valid, n)).alias("invalid"),
+        F.sum(F.when(valid, n)).alias("valid"),
+        F.count_if(valid).alias("distinct_values"),
+        F.coalesce(*[F.when(F.bool_and(F.when(valid, ok)), F.lit(name)) for name, ok in fits.items()]).alias("type"),
+    )
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("nulls", "invalid", "valid", "distinct_values")]
+    return names.join(counted, "position", "left").select(
+        "column", "position", *counts, F.coalesce("type", F.lit("string")).alias("type")
+    )
+
+
 def integrity_index_build(spark: SparkSession, base_dir: str) -> DataFrame:
     index, _ = build_index(spark, wide_records(spark, base_dir))
     return index
 
 
 def ids_invalid_in_column(spark: SparkSession, base_dir: str, column: str = "T63") -> DataFrame:
-    index, layout = build_index(spark, wide_records(spark, base_dir))
+    index, layout = column_index(spark, base_dir, column)
     return ix.ids_invalid_in(index, column, layout)
 
 
 def invalid_rows_pages(spark: SparkSession, base_dir: str, column: str = "T63", size: int = 1000) -> DataFrame:
-    index, layout = build_index(spark, wide_records(spark, base_dir))
+    index, layout = column_index(spark, base_dir, column)
     return paging.page_numbers(ix.ids_invalid_in(index, column, layout), "id", size)
 
 
@@ -54,7 +90,7 @@ def invalid_rows_page(
 ) -> DataFrame:
     """One page of full rows invalid in ``column``: page the index first, then fetch the rows."""
     wide = wide_records(spark, base_dir)
-    index, layout = build_index(spark, wide)
+    index, layout = column_index(spark, base_dir, column)
     ids = paging.keyset_page(ix.ids_invalid_in(index, column, layout), "id", start, size)
     rows = wide.withColumn("__key", F.col(ID).cast("long"))
     page = paging.fetch_page(rows, ids.withColumnRenamed("id", "__key"), "__key")
@@ -189,3 +225,16 @@ WIDE_MASK_COUNTS_SQL = (
     + "], lambda x: x IS NOT NULL) AS columns FROM wide_records) "
     "WHERE mask_0 <> 0 OR mask_1 <> 0 OR mask_2 <> 0 GROUP BY ALL"
 )
+
+# Reference SQL: counts and type of every column.
+WIDE_COLUMN_PROFILE_SQL = (
+    "WITH c AS (SELECT name, cell FROM wide_records UNPIVOT INCLUDE NULLS (cell FOR name IN (COLUMNS(*)))), "
+    "v AS (SELECT *, CASE WHEN cell <> 'not_valid' THEN cell END AS ok FROM c) "
+    "SELECT name AS column, CAST(p.column_index - 1 AS INTEGER) AS position, count(*) - count(cell) AS nulls, "
+    "count(cell) - count(ok) AS invalid, count(ok) AS valid, count(DISTINCT ok) AS distinct_values, "
+    "CASE WHEN bool_and(regexp_full_match(ok, '-?[0-9]+') AND TRY_CAST(ok AS BIGINT) IS NOT NULL) FILTER (ok IS NOT NULL) THEN 'bigint' "
+    "WHEN bool_and(regexp_full_match(ok, '-?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')) FILTER (ok IS NOT NULL) THEN 'double' "
+    "WHEN bool_and(regexp_full_match(ok, '[0-9]{2}/[0-9]{2}/[0-9]{4}') AND try_strptime(ok, '%m/%d/%Y') IS NOT NULL) FILTER (ok IS NOT NULL) THEN 'date' "
+    "ELSE 'string' END AS type FROM v JOIN duckdb_columns() p ON p.table_name = 'wide_records' AND p.column_name = v.name "
+    "GROUP BY ALL"
+)

@@ -347,6 +347,42 @@ def proxy_unique_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     return with_unique_id(proxy_log(spark, base_dir), "row_id")
 
 
+# ---------------------------------------------------------------- landing times
+
+def proxy_late_lines(spark: SparkSession, base_dir: str, hours: int = 2) -> DataFrame:
+    """Per file, its lines and those that landed more than ``hours`` after their own date and time.
+
+    Files that only the listing or only the log knows are there too. Lines are counted per file and
+    minute before the landing time is joined to them.
+    """
+    use_utc(spark)
+    own = cells.day_and_clock("date", "time").alias("own")
+    minutes = proxy_log(spark, base_dir).select(*PROVENANCE, own).dropDuplicates(PROVENANCE).groupBy("src_file", "own").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    late = F.col("landed_at") > F.col("own") + F.make_interval(hours=F.lit(hours))
+    counts = minutes.join(files.table(spark, base_dir, "proxy_files"), "src_file", "full").groupBy("src_file").agg(
+        F.max("landed_at").alias("landed_at"),
+        *[
+            F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0)).alias(name)
+            for name, which in [("lines", F.lit(True)), ("undated_lines", F.col("own").isNull()), ("late_lines", late)]
+        ],
+    )
+    return counts.withColumn("late_lines", F.when(F.col("landed_at").isNotNull(), F.col("late_lines")))
+
+
+# Reference SQL: lines per file that landed over two hours late.
+PROXY_LATE_LINES_SQL = (
+    "WITH l AS (SELECT DISTINCT src_file, src_line, CASE WHEN regexp_full_match(date, '[0-9]{2}/[0-9]{2}/[0-9]{4}') "
+    "AND regexp_full_match(time, '[0-9]{2}:[0-9]{2}') "
+    "THEN timezone('UTC', try_strptime(date || ' ' || time, '%d/%m/%Y %H:%M')) END AS own FROM proxy_log) "
+    "SELECT coalesce(l.src_file, f.src_file) AS src_file, any_value(landed_at) AS landed_at, count(src_line) AS lines, "
+    "count(*) FILTER (src_line IS NOT NULL AND own IS NULL) AS undated_lines, "
+    "CASE WHEN any_value(landed_at) IS NOT NULL THEN count(*) FILTER (landed_at > own + INTERVAL 2 HOUR) END AS late_lines "
+    "FROM l FULL JOIN proxy_files f ON l.src_file = f.src_file GROUP BY 1"
+)
+
+
 # ---------------------------------------------------------------- samples
 
 def proxy_sample_ids(spark: SparkSession, base_dir: str, fraction: float = 0.2, seed: int = 0) -> DataFrame:

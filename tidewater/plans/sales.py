@@ -48,6 +48,25 @@ def hierarchy_report(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def purchases_refunds_by_node(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales (price of zero or more) and refunds (below zero) per node, credited up the hierarchy.
+
+    A total is null when there is nothing to sum. Purchases are summed per product before they fan out
+    to its ancestors.
+    """
+    refund, sale = F.col("price") < 0, F.col("price") >= 0
+    per_product = distinct_sales(purchases(spark, base_dir)).groupBy(F.col("product").alias("id")).agg(
+        F.count_if(sale).alias("sales"), F.sum(F.when(sale, F.col("price"))).alias("sales_total"),
+        F.count_if(refund).alias("refunds"), F.sum(F.when(refund, F.col("price"))).alias("refunds_total"),
+    )
+    credited = per_product.join(products(spark, base_dir), "id").withColumn(
+        "node_id", F.explode(F.concat(F.array("id"), "parents"))
+    )
+    return credited.groupBy("node_id").agg(
+        *[F.sum(c).cast(per_product.schema[c].dataType).alias(c) for c in per_product.columns[1:]]
+    )
+
+
 def nodes_at_depth(spark: SparkSession, base_dir: str, depth: int = 2) -> DataFrame:
     return hierarchy.nodes_at_depth(products(spark, base_dir), depth).select("id", "name", "parents")
 
@@ -86,6 +105,13 @@ HIERARCHY_TOTALS_SQL = (
     f"SELECT node_id, count(*) AS sales, CAST(sum(price) AS DECIMAL(28,2)) AS total FROM ({_CREDITS}) GROUP BY node_id"
 )
 
+# Reference SQL: sales and refunds credited per node.
+PURCHASES_REFUNDS_BY_NODE_SQL = (
+    "SELECT node_id, count(*) FILTER (price >= 0) AS sales, CAST(sum(price) FILTER (price >= 0) AS DECIMAL(28,2)) AS sales_total, "
+    "count(*) FILTER (price < 0) AS refunds, CAST(sum(price) FILTER (price < 0) AS DECIMAL(28,2)) AS refunds_total "
+    f"FROM ({_CREDITS}) GROUP BY node_id"
+)
+
 # Reference SQL: every node with name, depth and credited total.
 HIERARCHY_REPORT_SQL = (
     "SELECT p.id, p.name, CAST(len(p.parents) AS INTEGER) AS depth, t.total FROM products p LEFT JOIN "
