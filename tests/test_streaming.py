@@ -82,6 +82,20 @@ def test_json_helpers(spark):
     assert row["vec"] == [1.5, 2.0, None]
 
 
+def test_object_fields_keep_the_text_of_values(spark):
+    from tidewater.functions.jsonx import object_fields
+
+    # Made-up JSON texts for the test.
+    cases = {
+        '{"a": 1.50, "b":1e3,"c" : {"x": 1.0, "y":[1, 2]} , "d":null, "e":"q\\u0041, }", "f":true}': {
+            "a": "1.50", "b": "1e3", "c": '{"x": 1.0, "y":[1, 2]}', "d": None, "e": "qA, }", "f": "true"},
+        " {} ": {}, '{"a":1,"a":2}': {"a": "2"}, '{"a":1} junk': None, '{"a":': None, "[1]": None, "": None, '{"a":NaN}': None,
+        "[" * 100_000: None, None: None,
+    }
+    df = spark.createDataFrame([(t,) for t in cases], "value string")
+    assert {r[0]: r[1] for r in df.select("value", object_fields("value")).collect()} == cases
+
+
 def test_basics(spark):
     from tidewater.operators import basics
 

@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+import pandas as pd
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.session import ship_package
+
+# What stands between the keys and values of a JSON object.
+_MARKS = re.compile(r"[ \t\n\r,:]*")
+
 
 def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -62,3 +70,43 @@ def typed_field(obj: Column, name: str, kind: str) -> Column:
     else:
         ok = json_type.isin(*_INTEGER_KINDS)
     return F.when(ok, F.try_variant_get(obj, path, kind))
+
+
+def _object_fields(text: str | None) -> dict[str, str | None] | None:
+    """The fields of a complete JSON object, values in their own spelling; None for any other text."""
+    if text is None:
+        return None
+
+    def refuse(constant: str):
+        raise ValueError(f"{constant} is not JSON")
+
+    decoder = json.JSONDecoder(parse_constant=refuse)
+    try:
+        if not isinstance(decoder.decode(text), dict):
+            return None
+    except (ValueError, RecursionError):
+        return None
+    fields, at = {}, text.index("{") + 1
+    while (at := _MARKS.match(text, at).end()) < len(text) and text[at] != "}":
+        key, at = decoder.raw_decode(text, at)
+        start = _MARKS.match(text, at).end()
+        value, at = decoder.raw_decode(text, start)
+        fields[key] = value if value is None or isinstance(value, str) else text[start:at]
+    return fields
+
+
+def object_fields(value: str | Column) -> Column:
+    """A map from each top-level key of a JSON object to its value as text, null if the text is no object.
+
+    Numbers and nested values keep the spelling they have in the text, which Spark's own JSON functions
+    normalise (1.50 to 1.5); of a repeated key the last value counts.
+    """
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        ship_package(spark)
+
+    @F.pandas_udf("map<string,string>")
+    def fields(texts: pd.Series) -> pd.Series:
+        return texts.map(_object_fields)
+
+    return fields(value)

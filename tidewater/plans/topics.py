@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.jsonx import parse_object, typed_field
+from tidewater.functions.jsonx import object_fields, parse_object, typed_field
 from tidewater.functions.text import tokenize
 from tidewater.session import scratch_path, stream_partitions, use_utc
 from tidewater.sources import files, topics
@@ -56,7 +56,7 @@ def edit_events_decode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def edit_json_map(spark: SparkSession, base_dir: str) -> DataFrame:
     df = records_of(topic_records(spark, base_dir), EDITS_TOPIC)
-    return df.select("partition", "offset", F.when(parse_object("value").isNotNull(), F.from_json("value", "map<string,string>")).alias("fields"))
+    return df.select("partition", "offset", object_fields("value").alias("fields"))
 
 
 def running_edit_bytes(records: DataFrame, folder: str) -> None:
