@@ -23,6 +23,7 @@ CASES = [
     (tax.pack_city_items, tax.PACK_CITY_ITEMS_SQL),
     (tr.traceback, tr.TRACEBACK_SQL),
     (tr.traceback_counts, tr.TRACEBACK_COUNTS_SQL),
+    (tr.traceback_window_density, tr.TRACEBACK_WINDOW_DENSITY_SQL),
     (tr.anomaly_context, tr.ANOMALY_CONTEXT_SQL),
     (tr.linked_rows_attach, tr.LINKED_ROWS_ATTACH_SQL),
     (tr.ds_keyset_page, tr.DS_KEYSET_PAGE_SQL),

@@ -52,6 +52,29 @@ def traceback(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path).select("an_row_id", *DS_COLUMNS, "linked")
 
 
+def traceback_window_density(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's rows per minute inside an anomaly's window, beside the same user's rows outside it.
+
+    Minutes are those of the time that the rows cover; a rate over no minutes is null.
+    """
+    rows, windows = ds_records(spark, base_dir), anomalies(spark, base_dir)
+    us = F.unix_micros("datetime")
+    first, last = rows.agg(F.min(us), F.max(us)).first()
+    timed = rows.where(F.col("datetime").isNotNull() & F.col("cs_username").isNotNull()).select("datetime", "cs_username")
+    inside = tb.rows_in_windows(timed, windows).groupBy("an_row_id", "cs_username").agg(F.count(F.lit(1)).alias("rows_inside"))
+    users = timed.groupBy("cs_username").agg(F.count(F.lit(1)).alias("all_rows"))
+    bound = lambda c: F.col(c).cast("decimal(38,0)") * 1000
+    covered = (F.least(bound("after_end_date"), F.lit(last)) - F.greatest(bound("before_start_date"), F.lit(first))).cast("double")
+    minutes = windows.select("an_row_id", (covered / 60e6).alias("covered"))
+    outside = F.col("all_rows") - F.col("rows_inside")
+    rest = ((F.lit(last) - F.lit(first)) / 60e6 - F.col("covered")).cast("double")
+    return inside.join(users, "cs_username").join(minutes, "an_row_id").select(
+        "an_row_id", "cs_username", "rows_inside", outside.alias("rows_outside"),
+        F.when(F.col("covered") > 0, F.col("rows_inside") / F.col("covered")).alias("inside_per_minute"),
+        F.when(rest > 0, outside / rest).alias("outside_per_minute"),
+    )
+
+
 def traceback_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return tb.traceback_counts(traced_rows(spark, base_dir), anomalies(spark, base_dir), "an_row_id", ["cluster_identifier"])
 
@@ -224,3 +247,15 @@ LINKS_OUTSIDE_WINDOW_SQL = (
     "FROM (SELECT DISTINCT an_row_id, ds_row_id FROM anomaly_links) l LEFT JOIN anomalies a USING (an_row_id) "
     "LEFT JOIN ds_records r USING (ds_row_id)) WHERE reason IS NOT NULL"
 )
+
+# Reference SQL: rows per minute of each user inside and outside every window.
+TRACEBACK_WINDOW_DENSITY_SQL = (
+    "WITH s AS (SELECT epoch_us(min(datetime)) AS f, epoch_us(max(datetime)) AS l FROM ds_records), "
+    "r AS (SELECT epoch_us(datetime) AS t, cs_username FROM ds_records WHERE datetime IS NOT NULL AND cs_username IS NOT NULL), "
+    "u AS (SELECT cs_username, count(*) AS n FROM r GROUP BY ALL), "
+    "w AS (SELECT an_row_id, before_start_date * 1000 AS a, after_end_date * 1000 AS b, "
+    "(least(after_end_date * 1000, l) - greatest(before_start_date * 1000, f)) / 60e6 AS m, (l - f) / 60e6 AS total FROM anomalies, s), "
+    "i AS (SELECT an_row_id, cs_username, count(*) AS k, any_value(m) AS m, any_value(total) AS total FROM r JOIN w ON t BETWEEN a AND b GROUP BY ALL) "
+    "SELECT an_row_id, cs_username, k AS rows_inside, n - k AS rows_outside, CASE WHEN m > 0 THEN k / m END AS inside_per_minute, "
+    "CASE WHEN total - m > 0 THEN (n - k) / (total - m) END AS outside_per_minute FROM i JOIN u USING (cs_username)"
+)
