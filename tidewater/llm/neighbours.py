@@ -75,7 +75,7 @@ def cosine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def tile_nearest(query_ids, queries, ids, vectors, k: int) -> pd.DataFrame:
-    """The ``k`` nearest of one tile's candidates for each of its queries, and any ties with the last."""
+    """The ``k`` nearest different ids of one tile's candidates for each of its queries."""
     q, q_error = _quantised(queries)
     c, c_error = _quantised(vectors)
     # |q'c - Q'C| <= |q - Q| |c| + |Q| |c - C|, with |c| = 1 and |Q| <= 1 + |q - Q|
@@ -84,11 +84,19 @@ def tile_nearest(query_ids, queries, ids, vectors, k: int) -> pd.DataFrame:
     low, high = near - error, near + error
     own = query_ids[:, None] == ids[None, :]
     low[own], high[own] = -np.inf, -np.inf
+    by_id = np.argsort(ids, kind="stable")
+    first = np.flatnonzero(np.diff(ids[by_id], prepend=ids[by_id[:1]] - 1))
+    if len(first) < len(ids):  # rows that repeat an id count once, with the nearest of them
+        low = np.maximum.reduceat(low[:, by_id], first, axis=1)
     kth = np.partition(low, -k, axis=1)[:, -k] if low.shape[1] > k else np.full(len(low), -2.0)
     row, column = np.nonzero(high >= np.maximum(kth, -2.0)[:, None])
     score = np.concatenate([np.zeros(0)] + [cosine(queries[row[i:i + 65536]], vectors[column[i:i + 65536]]) for i in range(0, len(row), 65536)])
     order = np.lexsort((ids[column], -score, row))
     row, column, score = row[order], column[order], score[order]
+    if len(first) < len(ids):
+        _, nearest_of_id = np.unique(np.stack([row, ids[column]]), axis=1, return_index=True)
+        nearest_of_id.sort()
+        row, column, score = row[nearest_of_id], column[nearest_of_id], score[nearest_of_id]
     place = np.arange(len(row)) - np.searchsorted(row, row)
     kept = place < k
     return pd.DataFrame({"query_id": query_ids[row[kept]], "vec_id": ids[column[kept]], "score": score[kept]})
@@ -103,7 +111,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_column: str = "
     id don't find each other; a repeated candidate is listed once.
 
     Candidate blocks are sent once to every query block, in proportion to the stated query set; a task
-    holds one tile, and each query's tiles meet as ``k`` rows each.
+    holds one tile, and each query's tiles meet as ``k`` different ids each.
     """
     usable = _usable(vectors, id_column, vector_column)
     queries = _blocks(_usable(vectors.where(is_query), id_column, vector_column).repartition(F.col("id") % 64).coalesce(8), "query", query_rows)
