@@ -1,8 +1,10 @@
 """Interleaving sources so that every stretch of the corpus has the target mix.
 
-Each source is cut into blocks of documents. Time runs in slots of one block. A source of weight w must
-run its i-th block between slot floor(i / w) and slot ceil((i + 1) / w); running the released block with
-the earliest deadline in every slot keeps each source within one block of its share at all times.
+Each source is cut into pieces of half a block, and time runs in slots of one piece. The sources are the
+leaves of a Huffman tree of their weights. Each inner node deals its slots to its two sides so that
+either is always within half a slot of its share. Along any path these errors add up to less than two
+slots, so each source stays within one block of its share at all times, however long the corpus is. The
+slot of a piece follows from its number alone.
 """
 
 from __future__ import annotations
@@ -17,51 +19,41 @@ from pyspark.sql.window import Window
 
 from tidewater.session import table_path
 
+#: Weights are whole numbers that add up to about this, so that slot numbers fit 64 bits.
+_WHOLE = 1 << 31
 
-def frame_slots(weights: dict[str, float], slots: int) -> dict[str, int]:
-    """Slots of each source in a frame, at least one each, by largest remainder."""
+
+def paths(weights: dict[str, float]) -> dict[str, list[tuple[int, int, int]]]:
+    """For each source the nodes from its leaf to the root: the weight of the node and of its parent, and 1 if it is the first side."""
     total = sum(weights.values())
-    exact = {s: w / total * slots for s, w in weights.items()}
-    given = {s: max(1, int(x)) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (given[s] - exact[s], s)):
-        if sum(given.values()) >= slots:
-            break
-        given[s] += 1
-    while sum(given.values()) > slots:
-        given[max(given, key=lambda s: (given[s] - exact[s] if given[s] > 1 else -1, s))] -= 1
-    return given
-
-
-def schedule(given: dict[str, int]) -> list[str]:
-    """The source of every slot of a frame: of the blocks released by then, the earliest deadline first."""
-    slots = sum(given.values())
-    release = {s: [i * slots // n for i in range(n)] for s, n in given.items()}
-    deadline = {s: [-((i + 1) * slots // -n) for i in range(n)] for s, n in given.items()}
-    coming = [(release[s][0], s, 0) for s in given]
-    heapq.heapify(coming)
-    ready: list[tuple[int, str, int]] = []
-    order = []
-    for slot in range(slots):
-        while coming and coming[0][0] <= slot:
-            _, s, i = heapq.heappop(coming)
-            heapq.heappush(ready, (deadline[s][i], s, i))
-        _, s, i = heapq.heappop(ready)
-        order.append(s)
-        if i + 1 < given[s]:
-            heapq.heappush(coming, (max(slot + 1, release[s][i + 1]), s, i + 1))
-    return order
-
-
-def mix_order(docs: DataFrame, weights: dict[str, float] | None = None, block: int = 32, slots: int = 1000, most_sources: int = 100_000) -> DataFrame:
+    waiting = [(max(1, round(w / total * _WHOLE)), i, i) for i, w in enumerate(weights.values())]
+    heapq.heapify(waiting)
+    parent: dict[int, tuple[int, int, int, int]] = {}
+    node = len(waiting)
+    while len(waiting) > 1:
+        (a, _, x), (b, _, y) = heapq.heappop(waiting), heapq.heappop(waiting)
+        parent[x], parent[y] = (node, a, a + b, 1), (node, b, a + b, 0)
+        heapq.heappush(waiting, (a + b, node, node))
+        node += 1
+    out = {}
+    for i, source in enumerate(weights):
+        out[source] = []
+        while i in parent:
+            i, *step = parent[i]
+            out[source].append(tuple(step))
+    return out
+
+
+def mix_order(docs: DataFrame, weights: dict[str, float] | None = None, block: int = 32, most_sources: int = 100_000) -> DataFrame:
     """A row ``(row, slot, number)`` for each of ``docs``: sorted by slot and number, they have the target mix.
 
-    ``row`` holds the document, ``number`` its place in its source and ``slot`` when its block of
-    ``block`` documents runs. ``weights`` gives the sources' target shares; without it all get the same.
+    ``row`` holds the document, ``number`` its place in its source and ``slot`` when its piece of
+    half a ``block`` of documents runs. ``weights`` gives the sources' target shares; without it all get the same.
     Sources it doesn't name get its smallest weight; null is a source of its own. Every row is kept,
     once, repeated rows too. When a source runs out, its slots stay empty and the others go on in
     proportion. Within a source the order is by a hash of id and text, so it doesn't follow the input.
 
-    Sources are names of collections: their sizes and one frame of the schedule are made on the driver,
+    Sources are names of collections: their sizes and the tree are made on the driver,
     and more than ``most_sources`` are refused.
     """
     name = F.coalesce(F.concat(F.lit("s"), F.col("source").cast("string")), F.lit("null"))
@@ -70,12 +62,12 @@ def mix_order(docs: DataFrame, weights: dict[str, float] | None = None, block: i
         raise ValueError(f"more than {most_sources} sources")
     given = {f"s{s}": w for s, w in (weights or {}).items() if w > 0}
     least = min(given.values(), default=1.0)
-    frame = schedule(frame_slots({s: given.get(s, least) for s in sizes}, max(slots, 2 * len(sizes)))) if sizes else []
-    own: dict[str, list[int]] = {s: [] for s in sizes}
-    for slot, s in enumerate(frame):
-        own[s].append(slot)
-    schema = "array<struct<source:string,slots:array<int>>>"
-    plan = docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps([{"source": s, "slots": x} for s, x in own.items()])), schema)))
+    steps = [
+        {"source": s, "path": [{"own": own, "all": both, "first": first} for own, both, first in path]}
+        for s, path in paths({s: given.get(s, least) for s in sizes}).items()
+    ]
+    schema = "array<struct<source:string,path:array<struct<own:bigint,all:bigint,first:int>>>>"
+    plan = docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(steps)), schema)))
 
     # A dense number within each source, without sorting a whole source in one task: buckets of rows by
     # hash, each numbered on its own, after the rows of all earlier buckets.
@@ -89,8 +81,8 @@ def mix_order(docs: DataFrame, weights: dict[str, float] | None = None, block: i
     )
     within = F.row_number().over(Window.partitionBy("source", "bucket").orderBy("key"))
     numbered = placed.join(before, ["source", "bucket"]).select("row", "source", (F.col("before") + within - 1).alias("number"))
-    turn = F.floor(F.col("number") / block)
-    slot = F.floor(turn / F.size("slots")) * len(frame) + F.element_at("slots", (turn % F.size("slots") + 1).cast("int"))
+    # The first side has floor(n * own / all + 1/2) of a node's first n slots, the second side the others.
+    slot = F.expr(f"aggregate(path, number div {max(1, block // 2)}, (i, x) -> (cast(2 * i + 1 as decimal(20)) * cast(x.all as decimal(12)) - x.first) div (2 * x.own))")
     return numbered.join(F.broadcast(plan), "source").select("row", slot.alias("slot"), "number")
 
 
