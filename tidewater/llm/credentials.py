@@ -27,9 +27,19 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 
 _SEPARATOR = re.compile("[:=]")
+_TEXT = r"""(?:"(?:\\.|[^"\\])*"|'(?:\\.|[^'\\])*')"""
+#: A declared type, as in ``key: str = ``, ``key: &'static str = `` or ``key: Optional[str] = ``.
+_TYPE = r"""&?(?:'\w+\s)?[A-Za-z_][\w.]*(?:<[^=\n]{0,80}>|\[[^=\n]{0,80}\])?[?!]?(?:\x20*\|\x20*[\w.\[\]]+)*"""
+#: What starts a line that assigns to a name of its own, so it is no value of the line before.
+_OTHER = r"""["']?[\w.-]+["']?[^\S\n]*(?::(?=[\s"'])|:=|=>|=[^\S\n]*[^\s=])"""
 _PAIR = re.compile(
-    r"""(?<![\w.$-])["']?(?P<name>[A-Za-z_][\w.-]*+)["']?\s*(?::=|=>|=(?!=)|:(?![/:]))\s*(?P<value>(?:"(?:\\.|[^"\\])*"|'(?:\\.|[^'\\])*'|[^\s"',;(){}\[\]#]+)(?:\s*\+\s*(?:"(?:\\.|[^"\\])*"|'(?:\\.|[^'\\])*'|[A-Za-z_][\w.]*))*)"""
+    rf"""(?<![\w.$-])["']?(?P<name>[A-Za-z_][\w.-]*+)["']?"""
+    rf"""(?:\s*:\s*{_TYPE}(?:[^\S\n]+=(?![=>])|=(?=["']))|[^\S\n]+string[^\S\n]*=(?!=)|\s*(?::=|=>|=(?!=)|:(?![/:])))"""
+    rf"""(?:[^\S\n]*+(?![\n(\\])|[^\S\n]*[(\\]?\s*+(?!{_OTHER}))"""
+    rf"""(?P<value>(?:{_TEXT}|[^\s"',;(){{}}\[\]#]+)(?:\s*\+\s*(?:{_TEXT}|[A-Za-z_][\w.]*))*)"""
 )
+#: How a line ends whose value comes on the next one.
+_OPEN = (":", "=", "=>", "=(", "= (", "=\\", "= \\", '" +', "' +")
 _PART = re.compile(r""""((?:\\.|[^"\\])*)"|'((?:\\.|[^'\\])*)'|([^\s"'+]+)""")
 _WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z_0-9.]*")
@@ -70,25 +80,44 @@ def secret_literals(text: str, threshold: float = 0.5, shortest: int = 8) -> lis
         if separator.start() < line_end:
             continue
         line_start = text.rfind("\n", 0, separator.start()) + 1
-        line_end = text.find("\n", separator.start())
-        line_end = len(text) if line_end < 0 else line_end
+        line_end, more = line_start, True
+        while more and line_end < len(text):
+            next_end = text.find("\n", line_end + 1)
+            next_end = len(text) if next_end < 0 else next_end
+            line = text[line_end:next_end].rstrip()
+            more, line_end = not line or line.endswith(_OPEN), next_end
         pairs += [(m["name"], m.start("value"), m["value"]) for m in _PAIR.finditer(text, line_start, line_end)]
-    constants: dict[str, list[tuple[int, str]]] = {}
-    found = set()
+    # Each assignment with its own literals and the earlier assignments whose values it takes over.
+    assigned: list[tuple[list[tuple[int, str]], list[int]]] = []
+    latest: dict[str, int] = {}
+    sensitive = []
     for name, at, value in pairs:
-        literals = []
+        literals, taken = [], []
         for part in _PART.finditer(value):
             group = part.lastindex
-            if group == 3 and _IDENTIFIER.fullmatch(part[3]) and part[3] in constants:
-                literals += constants[part[3]]
+            if group == 3 and _IDENTIFIER.fullmatch(part[3]) and part[3] in latest:
+                taken.append(latest[part[3]])
             elif group:
                 literals.append((at + part.start(group), part[group]))
-        constants[name] = literals[:64]
+        latest[name] = len(assigned)
         sounds = name_score(name)
         if sounds:
+            sensitive.append((sounds, len(assigned)))
+        assigned.append((literals, taken))
+    found, seen = set(), set()
+    # Most secret names first, so that the first visit of an assignment decides about its literals.
+    for sounds, start in sorted(sensitive, reverse=True):
+        waiting = [start]
+        while waiting:
+            node = waiting.pop()
+            if node in seen:
+                continue
+            seen.add(node)
+            literals, taken = assigned[node]
+            waiting += taken
             found.update(
-                (start, 3, start + len(literal))
-                for start, literal in literals
+                (at, 3, at + len(literal))
+                for at, literal in literals
                 if len(literal) >= shortest and not _PLACEHOLDER.match(literal) and sounds * randomness(literal) >= threshold
             )
     return sorted(found)
