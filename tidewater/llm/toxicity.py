@@ -132,10 +132,11 @@ def toxicity(text: Column, classifier: ToxicityClassifier) -> Column:
     return score(text)
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """``docs`` without those that are more likely toxic than ``threshold``, learnt from all labels."""
+def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """``docs`` without those that labels confirm as toxic, or whose probability learnt from them reaches ``threshold``."""
     ship_package(docs.sparkSession)
-    return docs.where(toxicity(F.col("text"), learn_toxicity(docs, labels)) < threshold)
+    confirmed = labels.where("toxic = 1").select("doc_id").distinct()
+    return docs.join(confirmed, "doc_id", "left_anti").select(docs.columns).where(toxicity(F.col("text"), learn_toxicity(docs, labels)) < threshold)
 
 
 def document_toxicity(spark: SparkSession, base_dir: str, folds: int = 4, threshold: float = 0.3) -> DataFrame:
