@@ -50,20 +50,14 @@ def with_sequence(
         .withColumn("__mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    part = F.shiftright(F.col("__mid"), _POSITION_BITS)
-    counts = pinned.groupBy(part.alias("p")).count().collect()
-    sizes = {int(r["p"]): int(r["count"]) for r in counts}
-    starts, running = {}, offset
-    for p in sorted(sizes):
-        starts[p] = running
-        running += sizes[p]
-    if starts:
-        start_of = F.element_at(
-            F.create_map(*[x for p, s in sorted(starts.items()) for x in (F.lit(p), F.lit(s).cast("long"))]),
-            part,
-        )
-    else:
-        start_of = F.lit(offset).cast("long")
+    part = F.shiftright(F.col("__mid"), _POSITION_BITS).cast("int")
+    sizes = {int(r["p"]): int(r["count"]) for r in pinned.groupBy(part.alias("p")).count().collect()}
+    starts, running = [], offset
+    for p in range(max(sizes, default=0) + 1):
+        starts.append(running)
+        running += sizes.get(p, 0)
+    # One constant array, so that a row finds its partition's start by index however many there are.
+    start_of = F.expr(f"array({','.join(f'{s}L' for s in starts)})")[part]
     position = F.col("__mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1).cast("long"))
     return pinned.select((start_of + position).alias(name), *df.columns)
 
@@ -78,7 +72,12 @@ def _pin_sorted(df: DataFrame, order: list[Column]) -> DataFrame:
 
 
 def running_total(df: DataFrame, order_by: Sequence[str | Column], value: str, name: str = "running_total") -> DataFrame:
-    """Add the 64-bit running sum of ``value`` over the global ``order_by`` order.
+    """Add the 64-bit running sum of ``value`` over the global ``order_by`` order."""
+    return running_totals(df, order_by, {name: value})
+
+
+def running_totals(df: DataFrame, order_by: Sequence[str | Column], totals: dict[str, str]) -> DataFrame:
+    """Add 64-bit running sums over the global ``order_by`` order: ``totals`` maps new columns to the summed ones.
 
     A prefix sum without a single-task window: rows are range-partitioned and pinned sorted, the
     per-partition totals (one number per partition) give each partition's starting offset, and
@@ -91,13 +90,15 @@ def running_total(df: DataFrame, order_by: Sequence[str | Column], value: str, n
     ensure_checkpoint_dir(spark)
     pinned = _pin_sorted(df, _order_cols(order_by))
     part = F.shiftright(F.col("__mid"), _POSITION_BITS)
-    sums = pinned.groupBy(part.alias("p")).agg(F.sum(F.coalesce(F.col(value).cast("long"), F.lit(0))).alias("s")).collect()
-    starts, running = {}, 0
-    for r in sorted(sums, key=lambda r: r["p"]):
-        starts[int(r["p"])] = running
-        running += int(r["s"] or 0)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields) + f", `{name}` bigint"
-    columns = df.columns
+    values = list(totals.values())
+    sums = pinned.groupBy(part.alias("p")).agg(*[F.sum(F.coalesce(F.col(v).cast("long"), F.lit(0))) for v in values]).collect()
+    starts, running = {}, [0] * len(values)
+    for p, *added in sorted(map(tuple, sums)):
+        starts[int(p)] = running
+        running = [a + int(b or 0) for a, b in zip(running, added)]
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    schema += "".join(f", `{name}` bigint" for name in totals)
+    columns, names = df.columns, list(totals)
 
     def accumulate(batches):
         carry = None
@@ -106,12 +107,13 @@ def running_total(df: DataFrame, order_by: Sequence[str | Column], value: str, n
                 continue
             if carry is None:
                 pid = batch.column("__mid")[0].as_py() >> _POSITION_BITS
-                carry = starts.get(pid, 0)
-            vals = pc.fill_null(pc.cast(batch.column(value), pa.int64()), 0)
-            sums_ = pc.add(pc.cumulative_sum(vals), carry)
-            carry = sums_[-1].as_py()
-            arrays = [batch.column(c) for c in columns] + [sums_]
-            yield pa.RecordBatch.from_arrays(arrays, names=columns + [name])
+                carry = starts.get(pid, [0] * len(values))
+            sums_ = [
+                pc.add(pc.cumulative_sum(pc.fill_null(pc.cast(batch.column(v), pa.int64()), 0)), c)
+                for v, c in zip(values, carry)
+            ]
+            carry = [x[-1].as_py() for x in sums_]
+            yield pa.RecordBatch.from_arrays([batch.column(c) for c in columns] + sums_, names=columns + names)
 
     ship_package(spark)
     return pinned.mapInArrow(accumulate, schema)
