@@ -49,9 +49,12 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int =
             at = to
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and the index of each row's first word (n + 1 values)."""
-    solid = ~SPACE[data]
+def words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and the index of each row's first word (n + 1 values).
+
+    ``between`` marks the bytes that separate words.
+    """
+    solid = ~between[data]
     first, last = solid.copy(), solid.copy()
     first[1:] &= ~solid[:-1]
     last[:-1] &= ~solid[1:]
