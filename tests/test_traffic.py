@@ -53,6 +53,44 @@ def test_streaming_watermark_matches_arrival_batches(spark):
     assert got and got <= want
 
 
+def test_each_window_is_emitted_once_over_restarts(spark):
+    """Arrivals in several runs, one of them split over two, against the stored table's windows and late rows."""
+    from tidewater.session import scratch_path
+    from tidewater.streaming import windows
+
+    args = ("datetime", "arrived_at", 60, 60, t.known_bytes())
+    df = t.traffic(spark, MEDIUM)
+    folder, job = scratch_path(spark, "closing"), scratch_path(spark, "closing-job")
+    arrivals = sorted(r[0] for r in df.select("arrived_at").distinct().collect())
+    a, b = arrivals[len(arrivals) // 3], arrivals[len(arrivals) // 2]
+    shared = (F.col("arrived_at") == b) & (F.col("sc_bytes") % 2 == 0)
+    parts = [F.col("arrived_at") < a, F.col("arrived_at").between(a, b) & ~F.coalesce(shared, F.lit(False)), (F.col("arrived_at") > b) | shared]
+    for part in parts:
+        df.where(part).coalesce(1).write.mode("append").parquet(f"{folder}/traffic.parquet")
+        before = {r.window_start for r in windows.emitted_windows(spark, job).collect()} if part is not parts[0] else set()
+        windows.close_windows(t.traffic_stream(spark, folder), job, *args)
+        emitted = [r.window_start for r in windows.emitted_windows(spark, job).collect()]
+        assert before < set(emitted) and len(emitted) == len(set(emitted))
+    kept, late = windows.closed_windows_by_arrival(df, *args)
+    assert sorted(windows.emitted_windows(spark, job, ended=True).collect()) == sorted(kept.collect())
+    late = sorted(tuple(r) for r in late.collect())
+    assert late and sorted(tuple(r) for r in windows.late_rows(spark, job).collect()) == late
+
+
+def test_windows_close_by_hand(spark, tmp_path):
+    """A row for a window that the watermark has passed is late; one for a window that ends later still counts."""
+    import datetime as dt
+
+    from tidewater.streaming import windows
+
+    clock = lambda minute, second=0: dt.datetime(2025, 1, 1, 10, minute, second)
+    rows = [(clock(0, 5), clock(1), 1), (clock(2, 30), clock(2), 2), (clock(0, 50), clock(3), 4), (clock(1, 59), clock(3), None), (clock(2), clock(4), -1)]
+    df = spark.createDataFrame(rows, "datetime timestamp, arrived_at timestamp, sc_bytes long")
+    kept, late = windows.closed_windows_by_arrival(df, "datetime", "arrived_at", 60, 60, t.known_bytes())
+    assert sorted(tuple(r) for r in kept.collect()) == [(clock(0), 1, 1), (clock(1), 1, None), (clock(2), 2, 2)]
+    assert [tuple(r) for r in late.collect()] == [(clock(3), 1)]
+
+
 def test_restart_takes_only_new_files(spark):
     """Files that land between two runs count once, those that were there before are not read again."""
     from tidewater.session import scratch_path

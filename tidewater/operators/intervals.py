@@ -32,18 +32,25 @@ def _running_max(rows: DataFrame, keys: Sequence[str], order: Sequence[str], val
     return joined.select("r.*", F.greatest("r.__local", "p.__carried").alias(name)).drop("__local")
 
 
+def _in_parts(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """``df`` dealt by range, each row with its partition, which must stay what it is while parts are joined."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.repartitionByRange(*order).withColumn("__part", F.spark_partition_id()).checkpoint()
+
+
+def running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str, before: bool = False) -> DataFrame:
+    """Add the largest ``value`` of a row's key up to the row in ``order``, or only ``before`` it."""
+    return _running_max(_in_parts(df, [*keys, *order]), keys, order, value, name, before).select(*df.columns, name)
+
+
 def with_period(intervals: DataFrame, keys: Sequence[str], start: str, end: str, gap: int = 0, name: str = "period_start") -> DataFrame:
     """Add the start of the period that each interval belongs to.
 
     Intervals of one key belong together when they touch or lie at most ``gap`` apart, also through
     others. ``start`` and ``end`` are whole numbers, both included, and ``start <= end``.
     """
-    spark = intervals.sparkSession
-    ensure_checkpoint_dir(spark)
     keys, order = list(keys), [start, end]
-    # The partition of a row must stay what it is while its parts are joined.
-    parted = intervals.repartitionByRange(*keys, start, end).withColumn("__part", F.spark_partition_id()).checkpoint()
-    reached = _running_max(parted, keys, order, end, "__reached", before=True)
+    reached = _running_max(_in_parts(intervals, [*keys, *order]), keys, order, end, "__reached", before=True)
     # Written as a difference, so that no bound can overflow.
     opens = F.col("__reached").isNull() | ((F.col(start) > F.col("__reached")) & (F.col(start) - F.col("__reached") > gap))
     opened = reached.withColumn("__opens", F.when(opens, F.col(start)))

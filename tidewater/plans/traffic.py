@@ -90,16 +90,14 @@ def traffic_stream_restart(spark: SparkSession, base_dir: str, stops: int = 1) -
 
 
 def traffic_closed_windows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One-minute windows closed by a one-minute watermark, one batch per arrival time.
+    """One-minute windows that the stream emits once a one-minute watermark has closed them, and those open at its end.
 
-    Late rows are counted per arrival batch in a side table next to the result.
+    The watermark moves with every arrival; rows that come too late are counted per arrival beside the windows.
     """
     use_utc(spark)
-    kept, late = windows.closed_windows_by_arrival(traffic(spark, base_dir), "datetime", "arrived_at", 60, 60, known_bytes())
     folder = scratch_path(spark, "traffic-closed")
-    late.write.mode("errorifexists").parquet(f"{folder}/late_rows")
-    kept.write.mode("errorifexists").parquet(f"{folder}/windows")
-    return spark.read.parquet(f"{folder}/windows")
+    windows.close_windows(traffic_stream(spark, base_dir), folder, "datetime", "arrived_at", 60, 60, known_bytes())
+    return windows.emitted_windows(spark, folder, ended=True)
 
 
 def traffic_to_csv(spark: SparkSession, base_dir: str) -> DataFrame:
