@@ -2,7 +2,10 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from tidewater.plans import documents, feed, topics
+from tidewater.streaming import jobs
 
 from conftest import MEDIUM, ODD, SMALL, assert_same_rows
 
@@ -67,20 +70,44 @@ def test_edit_parse_edge_cases(spark):
     assert got[2] is None and got[3] is None and got[4] is None
 
 
-def test_ingest_restart_lands_nothing_twice(spark):
+def test_restarts_land_and_count_each_record_once(spark):
+    """Three runs whose files repeat records of earlier ones, against one pass over all records."""
     from tidewater.session import scratch_path
     from tidewater.sources import files, topics as topic_io
 
     folder = scratch_path(spark, "ingest-restart")
-    for _ in range(2):
-        stream = files.table_stream(spark, SMALL, "topic_records").dropDuplicates(topic_io.RECORD_KEY)
-        q = (
-            stream.writeStream.format("parquet").partitionBy("topic").option("path", f"{folder}/raw")
-            .option("checkpointLocation", f"{folder}/cp").trigger(availableNow=True).start()
-        )
-        q.awaitTermination()
-    n = spark.read.parquet(f"{folder}/raw").count()
-    assert n == topic_io.distinct_records(topics.topic_records(spark, SMALL)).count()
+    df = topics.topic_records(spark, SMALL)
+    for low, high in ((0, 40), (20, 70), (10, 10**9), (5, 30)):
+        df.where(F.col("offset").between(low, high)).repartition(2).write.mode("append").parquet(f"{folder}/topic_records.parquet")
+        stream = files.table_stream(spark, folder, "topic_records", max_files=1)
+        landed = topics.land_records(stream, f"{folder}/landing")
+        counts = topics.count_words(stream, f"{folder}/words")
+    assert_same_rows(landed, topics.TOPIC_INGEST_SQL.replace("SELECT topic", "SELECT DISTINCT topic"), SMALL)
+    assert landed.count() == topic_io.distinct_records(df).count()
+    want = topics.words(topics.records_of(df, topics.LINES_TOPIC).select("value")).groupBy("word").count()
+    assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, want.collect()))
+    # What the stream remembers is one range per topic partition, not the records.
+    assert jobs.last_batch(spark, f"{folder}/landing/seen").count() == df.select("topic", "partition").distinct().count()
+
+
+def test_seen_records_by_hand(spark, tmp_path):
+    from tidewater.streaming.seen import drop_seen
+
+    state = str(tmp_path)
+    batch = lambda *offsets: spark.createDataFrame([("t", 0, o) for o in offsets], "topic string, partition int, offset long")
+    taken = lambda i, *offsets: sorted(r.offset for r in drop_seen(batch(*offsets), i, state, ["topic", "partition"]).collect())
+    assert taken(0, 1, 2, 2, 5) == [1, 2, 5]
+    assert taken(1, 2, 3, 5, 7) == [3, 7]
+    assert taken(1, 2, 3, 5, 7) == [3, 7]  # a repeated batch
+    assert taken(2, 4, 6, 7) == [4, 6]
+    assert [tuple(r) for r in spark.read.parquet(f"{state}/batch=2").collect()] == [("t", 0, 1, 7)]
+
+
+def test_a_batch_replaces_only_its_own_counts(spark, tmp_path):
+    counts = lambda *rows: spark.createDataFrame(rows, "batch int, word string, count long")
+    topics.write_by_batch(counts((1, "a", 1), (1, "b", 1), (2, "a", 5)), str(tmp_path / "counts"))
+    topics.write_by_batch(counts((1, "a", 2)), str(tmp_path / "counts"))
+    assert sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "counts")).select("batch", "word", "count").collect()) == [(1, "a", 2), (2, "a", 5)]
 
 
 def _java_split(s: str) -> list[str]:

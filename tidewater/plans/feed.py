@@ -27,7 +27,8 @@ def parsed_edits(feed: DataFrame) -> DataFrame:
 
 
 def irc_edit_parse(spark: SparkSession, base_dir: str) -> DataFrame:
-    return parsed_edits(irc_feed(spark, base_dir))
+    """Typed edit records, dealt by user: a user's edits lie together, but for very busy users, whom Spark splits."""
+    return parsed_edits(irc_feed(spark, base_dir)).hint("rebalance", "user")
 
 
 def edit_display(spark: SparkSession, base_dir: str) -> DataFrame:

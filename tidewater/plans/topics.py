@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.jsonx import object_fields, parse_object, typed_field
 from tidewater.functions.text import tokenize
-from tidewater.session import scratch_path, stream_partitions, use_utc
+from tidewater.session import scratch_path, use_utc
 from tidewater.sources import files, topics
 from tidewater.streaming import jobs
+from tidewater.streaming.seen import drop_seen
+from tidewater.streaming.stateful import foreach_batch
 
 EDITS_TOPIC = "edit-events"
 LINES_TOPIC = "text-lines"
@@ -65,7 +67,7 @@ def running_edit_bytes(records: DataFrame, folder: str) -> None:
 
     used = records.where(F.col("topic") == EDITS_TOPIC).select(
         "timestamp", "partition", "offset", typed_field(parse_object("value"), "byteDiff", "bigint").alias("byte_diff")
-    ).where(F.col("byte_diff").isNotNull())
+    )
     running_total_stream(
         used, ["timestamp", "partition", "offset"], "byte_diff", f"{folder}/out", f"{folder}/checkpoint",
         record_key=["partition", "offset"],
@@ -89,8 +91,13 @@ def words(records: DataFrame) -> DataFrame:
     return records.select("*", F.explode(tokenize("value")).alias("word"))
 
 
+def write_by_batch(results: DataFrame, path: str) -> None:
+    """Write each ``batch`` of ``results`` to a folder of its own, in place of what that batch left there before."""
+    results.repartition("batch").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
+
+
 def topic_batch_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Word counts per one-minute batch of record time, written keyed and sorted by batch."""
+    """Word counts per one-minute batch of record time, each batch stored under its id."""
     use_utc(spark)
     df = records_of(topic_records(spark, base_dir), LINES_TOPIC)
     counts = (
@@ -99,27 +106,29 @@ def topic_batch_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("count"))
     )
     path = scratch_path(spark, "batch-word-counts")
-    counts.repartitionByRange("batch").sortWithinPartitions("batch", "word").write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    write_by_batch(counts, path)
+    return spark.read.schema(counts.schema).parquet(path).select(*counts.columns)
 
 
-def running_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cumulative word counts of the text-lines topic read as a stream, plus the seed.
+def count_words(records: DataFrame, folder: str) -> DataFrame:
+    """One run of the word counts over a stream of topic records; returns the counts of all runs so far.
 
-    Redeliveries are dropped by the stream's own deduplication state, counts are kept by the
-    streaming aggregate and survive restarts in the checkpoint; each batch emits changed counts.
+    Each batch adds its own counts under its id, so a word's count is a sum of at most one row per batch.
     """
-    folder = scratch_path(spark, "running-word-counts")
-    stream = files.table_stream(spark, base_dir, "topic_records", jobs.FILES_PER_TRIGGER).where(
-        F.col("topic") == LINES_TOPIC
-    )
-    counts = (
-        words(stream.dropDuplicates(topics.RECORD_KEY).select("value"))
-        .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
-    jobs.write_batches(counts, f"{folder}/changelog", f"{folder}/checkpoint", output_mode="update")
-    final = jobs.latest_from_changelog(jobs.read_batches(spark, f"{folder}/changelog"), ["word"])
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        fresh = drop_seen(batch, batch_id, f"{folder}/seen", topics.RECORD_KEY[:2])
+        counted = words(fresh.select("value")).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+        counted.write.mode("overwrite").parquet(f"{folder}/counts/batch={batch_id}")
+
+    foreach_batch(records.where(F.col("topic") == LINES_TOPIC), count, f"{folder}/checkpoint")
+    return jobs.read_batches(records.sparkSession, f"{folder}/counts").groupBy("word").agg(F.sum("count").alias("count"))
+
+
+def running_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cumulative word counts of the text-lines topic read as a stream, plus the seed."""
+    stream = files.table_stream(spark, base_dir, "topic_records", jobs.FILES_PER_TRIGGER)
+    final = count_words(stream, scratch_path(spark, "running-word-counts"))
     seed = spark.createDataFrame(WORD_SEED, "word string, seed bigint")
     return final.join(seed, "word", "full").select(
         "word", (F.coalesce("count", F.lit(0)) + F.coalesce("seed", F.lit(0))).alias("count")
@@ -143,25 +152,25 @@ def topic_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def topic_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Land both topics as a raw table partitioned by topic, once per record.
+def land_records(records: DataFrame, folder: str) -> DataFrame:
+    """One run of the raw load of a stream of topic records; returns all that has landed so far.
 
-    The stream deduplicates redeliveries in its state and commits source progress only through
-    its checkpoint; the file sink's log makes each batch land exactly once.
+    Each batch lands under its id, by topic, without the records that were there before. Source progress is
+    committed only through the checkpoint.
     """
-    folder = scratch_path(spark, "topic-ingest")
-    stream = files.table_stream(spark, base_dir, "topic_records").dropDuplicates(topics.RECORD_KEY)
-    with stream_partitions(spark):
-        query = (
-            stream.writeStream.format("parquet")
-            .partitionBy("topic")
-            .option("path", f"{folder}/raw")
-            .option("checkpointLocation", f"{folder}/checkpoint")
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
-    return spark.read.schema(topics.TOPIC_SCHEMA).parquet(f"{folder}/raw").select("topic", "partition", "offset", "key", "value", "timestamp")
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        fresh = drop_seen(batch, batch_id, f"{folder}/seen", topics.RECORD_KEY[:2])
+        fresh.write.mode("overwrite").partitionBy("topic").parquet(f"{folder}/raw/batch={batch_id}")
+
+    foreach_batch(records, land, f"{folder}/checkpoint")
+    landed = records.sparkSession.read.schema(topics.TOPIC_SCHEMA).option("basePath", f"{folder}/raw").parquet(f"{folder}/raw/batch=*")
+    return landed.select("topic", "partition", "offset", "key", "value", "timestamp")
+
+
+def topic_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land both topics as a raw table by topic, once per record."""
+    return land_records(files.table_stream(spark, base_dir, "topic_records"), scratch_path(spark, "topic-ingest"))
 
 
 def topic_avro_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -187,23 +196,16 @@ def message_fan_out(spark: SparkSession, base_dir: str, subscribers: int = 3) ->
     """Deliver every message to each subscriber: each micro-batch is persisted once and written
     to every subscriber's sink under its batch id, so a retried batch is not delivered twice."""
     folder = scratch_path(spark, "fan-out")
-    stream = files.table_stream(spark, base_dir, "topic_records").dropDuplicates(topics.RECORD_KEY)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select("topic", "partition", "offset", "value").persist()
+        fresh = drop_seen(batch, batch_id, f"{folder}/seen", topics.RECORD_KEY[:2])
+        fresh = fresh.select("topic", "partition", "offset", "value").persist()
         for s in range(1, subscribers + 1):
-            batch.write.mode("overwrite").parquet(f"{folder}/subscriber={s}/batch={batch_id}")
-        batch.unpersist()
-
-    with stream_partitions(spark):
-        query = (
-            stream.writeStream.foreachBatch(deliver)
-            .option("checkpointLocation", f"{folder}/checkpoint")
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
-    out = spark.read.option("basePath", folder).parquet(f"{folder}/subscriber=*/batch=*")
+            fresh.write.mode("overwrite").parquet(f"{folder}/delivered/subscriber={s}/batch={batch_id}")
+        fresh.unpersist()
+
+    foreach_batch(files.table_stream(spark, base_dir, "topic_records"), deliver, f"{folder}/checkpoint")
+    out = spark.read.option("basePath", f"{folder}/delivered").parquet(f"{folder}/delivered/subscriber=*/batch=*")
     return out.select(F.col("subscriber").cast("int").alias("subscriber"), "topic", "partition", "offset", "value")
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.session import ship_package, stream_partitions
+from tidewater.streaming.seen import drop_seen
 
 
 def running_sum(
@@ -134,32 +135,25 @@ def running_total_stream(
 ):
     """A global running total over a stream whose batches arrive in ``order_by`` order.
 
-    With a ``record_key``, records delivered again, in the same batch or a later one, count once.
+    With a ``record_key`` (the columns of a topic partition, then the offset in it), records delivered again, in
+    the same batch or a later one, count once. Records without a value have no total and are left out.
 
-    Each micro-batch is numbered with the distributed prefix sum (no single task holds the
-    batch), offset by the total carried from the previous batch. The carried total is written
-    under ``<out>/_totals/batch=<id>`` together with the batch's rows, so a restarted query reads
-    the last committed total and a retried batch rewrites its own output.
+    Each micro-batch is numbered with the distributed prefix sum (no single task holds the batch), offset by the
+    total that the previous batch left. That total is written under ``<out>/_totals/batch=<id>`` together with
+    the batch's rows, so a restarted query goes on from it and a retried batch rewrites its own output.
     """
     from tidewater.operators.sequence import running_total
-    from tidewater.sources.files import path_exists
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if record_key:
-            batch = batch.dropDuplicates(list(record_key))
-            if path_exists(spark, out):
-                stored = spark.read.schema(T.StructType([*(batch.schema[c] for c in record_key), T.StructField("batch", T.LongType())]))
-                earlier = stored.parquet(out).where(F.col("batch") < batch_id).select(*record_key)
-                batch = batch.join(earlier, list(record_key), "left_anti")
-        carried = 0
-        if path_exists(spark, f"{out}/_totals"):
-            totals = spark.read.parquet(f"{out}/_totals").where(F.col("batch") < batch_id)
-            last = totals.orderBy(F.desc("batch")).limit(1).collect()
-            carried = int(last[0]["total"]) if last else 0
+            *keys, offset = record_key
+            batch = drop_seen(batch, batch_id, f"{out}/_seen", keys, offset)
+        batch = batch.where(F.col(value).isNotNull())
+        carried = spark.read.parquet(f"{out}/_totals/batch={batch_id - 1}").first()[0] if batch_id else 0
         summed = running_total(batch, order_by, value, name).withColumn(name, F.col(name) + F.lit(carried))
         summed.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-        added = spark.read.parquet(f"{out}/batch={batch_id}").agg(F.sum(F.coalesce(F.col(value), F.lit(0)))).collect()[0][0]
+        added = spark.read.parquet(f"{out}/batch={batch_id}").agg(F.sum(value)).first()[0]
         spark.createDataFrame([(carried + int(added or 0),)], "total long").write.mode(
             "overwrite"
         ).parquet(f"{out}/_totals/batch={batch_id}")
