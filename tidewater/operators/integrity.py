@@ -13,7 +13,6 @@ reloaded with the index and no side file can drift from it.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,6 +128,21 @@ def _with_layout(col: Column, k: int, names: list[str]) -> Column:
     )
 
 
+def layout_words(df: DataFrame, columns: Sequence[str], rules=None) -> list[Column]:
+    """The mask words of ``columns``, each with its layout in the field metadata."""
+    words = zip(mask_words(df, columns, rules), mask_layout(columns))
+    return [_with_layout(word, k, names) for k, (word, names) in enumerate(words)]
+
+
+def any_invalid(index: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Index rows with a set bit in any of ``columns``, by default in any at all."""
+    if columns is None:
+        return ids_with_violations(index)
+    layout = index_layout(index)
+    bits = [bit_is_set(F.col(f"mask_{k}"), b) for k, b in (locate(layout, c) for c in columns)]
+    return index.where(_balanced(lambda a, c: a | c, bits))
+
+
 def encode_mask(
     df: DataFrame,
     id_col: str,
@@ -278,7 +292,3 @@ def invalid_counts(df: DataFrame, columns: Sequence[str] | None = None, rules=No
         for i, name in enumerate(columns)
     )
     return wide.select(F.expr(f"inline(array({entries}))"))
-
-
-def any_of(conds: list[Column]) -> Column:
-    return reduce(lambda a, c: a | c, conds)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tidewater.session import scratch_path, ship_package
 
-#: Pivots are this many vectors, drawn by a hash. Lengths that none of them has use the origin.
+#: Pivots are at most this many vectors, drawn by a hash, and no more than there are full blocks. Lengths that
+#: none of them has use the origin.
 PIVOTS = 256
 
 #: A block has at most so many vectors and, unless it is a single vector, so many numbers.
@@ -162,7 +163,8 @@ def nearest_vectors(vectors: DataFrame, k: int = 10, block_rows: int = BLOCK_ROW
     """
     spark = vectors.sparkSession
     ship_package(spark)
-    drawn = vectors.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).select("vector").collect()
+    wanted = min(PIVOTS, 1 + vectors.count() // block_rows)
+    drawn = vectors.orderBy(F.xxhash64("id"), "id").limit(wanted).select("vector").collect()
     pivots = Pivots([r[0] for r in drawn])
     placed = vectors.mapInArrow(lambda b: _place(b, pivots), "width int, pivot int, away double, id long, vector array<double>")
     around = ["width", "pivot", "away", "id"]

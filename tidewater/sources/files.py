@@ -35,13 +35,16 @@ def read_csv(
     schema: T.StructType | str | None = None,
     infer: bool = False,
     sep: str = ",",
+    glob: str = "*",
 ) -> DataFrame:
     """Header CSV: all strings by default, so bad cells survive to be flagged.
 
-    ``infer=True`` samples the files for types; an explicit ``schema`` wins over both.
+    ``infer=True`` samples the files for types; an explicit ``schema`` wins over both. Of a folder only files
+    whose name matches ``glob`` are read, each decompressed by its extension.
     """
     reader = (
         spark.read.option("header", True)
+        .option("pathGlobFilter", glob)
         .option("sep", sep)
         .option("nullValue", CSV_NULL)
         .option("multiLine", True)
@@ -54,12 +57,15 @@ def read_csv(
     return reader.option("inferSchema", infer).csv(path)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> str:
+def write_csv(
+    df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists", compression: str = "none"
+) -> str:
     """Header CSV that keeps empty strings apart from nulls; fails when the target exists."""
     out = df.coalesce(1) if single_file else df
     (
         out.write.mode(mode)
         .option("header", True)
+        .option("compression", compression)
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("escape", '"')
@@ -124,6 +130,19 @@ def read_directory(spark: SparkSession, path: str, glob: str = "*") -> DataFrame
     )
 
 
+# Names of plain and compressed CSV files.
+CSV_FILES = "*.{csv,csv.gz,csv.bz2}"
+
+
+def read_csv_folder(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The rows of every CSV file in a folder of mixed files, each with its ``file_name`` and stored ``file_size``.
+
+    Plain, gzip and bzip2 files are read together; files of other types are skipped.
+    """
+    rows = read_csv(spark, path, schema=schema, glob=CSV_FILES)
+    return rows.select(*[F.col(f"`{c}`") for c in rows.columns], "_metadata.file_name", "_metadata.file_size")
+
+
 # Existing-target policies and the save mode each one uses.
 WRITE_POLICIES = {
     "overwrite": "overwrite",
