@@ -14,12 +14,13 @@ list has 8 bytes per id, then a byte per id that is 0 for null.
 from __future__ import annotations
 
 import os
-import re
+import string
 import struct
 import uuid
 import zlib
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -125,66 +126,76 @@ class TokenFile:
 
 #: Latin letters whose small form is one letter too.
 _LETTERS = "".join(chr(c) for c in range(65, 256) if chr(c).isalpha() and chr(c) not in "\xaa\xb5\xba")
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([.,]?)")
+#: Signs that may close a word; an apostrophe may belong to it.
+_SIGNS = "".join(c for c in string.punctuation if c != "'")
 
 
-class WordTokenizer:
-    """A vocabulary whose tokens never cross a space: each different word is encoded once and remembered.
+class _Made(dict):
+    """Values made from their keys when first asked for; it starts anew when it holds ``most`` of them."""
 
-    Words of plain letters go straight to the vocabulary's merges, without the normalising that can't
-    change them; a probe on loading tells whether this vocabulary allows that. ``end`` closes every text.
-    """
+    def __init__(self, make: Callable[[str], bytes], most: int):
+        self.make, self.most = make, most
+
+    def __missing__(self, key: str) -> bytes:
+        if len(self) >= self.most:
+            self.clear()
+        value = self[key] = self.make(key)
+        return value
 
-    def __init__(self, path: str, end: int, most_words: int = 400_000):
-        self.path, self.end, self.most_words = path, array("I", [end]).tobytes(), most_words
-        self._known: dict[str, bytes] = {}
-        self._tokenizer = None
 
-    def __getstate__(self):
-        return self.__dict__ | {"_known": {}, "_tokenizer": None}
+class _Vocabulary:
+    """Token ids of single words, as bytes.
 
-    def _load(self):
+    Words of plain letters go straight to the vocabulary's merges, without the normalising that can't
+    change them; a probe on loading tells whether this vocabulary allows that. Those that differ in capitals or
+    closing signs only are merged once.
+    """
+
+    def __init__(self, path: str, most_words: int):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
 
-        self._tokenizer = Tokenizer.from_file(self.path)
+        self._tokenizer = Tokenizer.from_file(path)
         as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
         self._letters = {ord(c): as_bytes.pre_tokenize_str(c.lower())[0][0] for c in _LETTERS}
-        self._signs = {c: self._encode([c])[0] for c in ("", ".", ",")}
-        probe = [_LETTERS[i:i + 9] for i in range(0, len(_LETTERS), 9)] + ["The.", "the,", "a"]
-        self._plain = [self._plain_ids(_PLAIN_WORD.fullmatch(w)) for w in probe] == self._encode(probe)
-
-    def _encode(self, words: list[str]) -> list[bytes]:
-        return [array("I", x.ids).tobytes() for x in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-    def _plain_ids(self, word: re.Match) -> bytes:
-        tokens = self._tokenizer.model.tokenize(word[1].translate(self._letters))
-        return array("I", [t.id for t in tokens]).tobytes() + self._signs[word[2]]
-
-    def _learn(self, words: set[str]) -> None:
-        others = []
-        for word in words:
-            plain = self._plain and _PLAIN_WORD.fullmatch(word)
-            if plain:
-                self._known[word] = self._plain_ids(plain)
-            else:
-                others.append(word)
-        self._known.update(zip(others, self._encode(others)))
+        self._signs, self._merged = _Made(self._whole, most_words), _Made(self._merge, most_words)
+        probe = [_LETTERS[i:i + 9] for i in range(0, len(_LETTERS), 9)] + [w + n * c for c in _SIGNS for w in ("The", "\xe9") for n in (1, 2, 5)]
+        plain = [self._word(w) for w in probe] == [self._whole(w) for w in probe]
+        self.words = _Made(self._word if plain else self._whole, most_words)
+
+    def _whole(self, word: str) -> bytes:
+        return array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
+    def _merge(self, letters: str) -> bytes:
+        return array("I", [t.id for t in self._tokenizer.model.tokenize(letters.translate(self._letters))]).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        letters = word.rstrip(_SIGNS)
+        if letters.strip(_LETTERS):
+            return self._whole(word)
+        ids = self._merged[letters.lower()]
+        return ids + self._signs[word[len(letters):]] if len(letters) < len(word) else ids
+
+
+#: A Python worker keeps what it has learnt of a vocabulary from task to task.
+_vocabulary = lru_cache(maxsize=1)(_Vocabulary)
+
+
+class WordTokenizer:
+    """A vocabulary whose tokens never cross a space: each different word is encoded once and remembered.
+
+    ``end`` closes every text. At most twice ``most_words`` words are remembered.
+    """
+
+    def __init__(self, path: str, end: int, most_words: int = 500_000):
+        self.path, self.end, self.most_words = path, array("I", [end]).tobytes(), most_words
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text and the closing one; null is an empty text."""
-        if self._tokenizer is None:
-            self._load()
+        ids = _vocabulary(self.path, self.most_words).words.__getitem__
         for text in texts:
-            found = (text or "").replace("\n", " ").split(" ")
-            new = {w for w in found if w not in self._known}
-            if new:
-                if len(self._known) > self.most_words:
-                    self._known.clear()
-                    new = set(found)
-                self._learn(new)
-            yield np.frombuffer(b"".join(map(self._known.__getitem__, found)) + self.end, np.uint32)
+            yield np.frombuffer(b"".join(map(ids, (text or "").replace("\n", " ").split(" "))) + self.end, np.uint32)
 
 
 def write_token_files(docs: DataFrame, order: list[Column], tokenizer: WordTokenizer, folder: str, ids_per_file: int = 1 << 24) -> DataFrame:
