@@ -27,22 +27,24 @@ def language_samples(labelled: DataFrame, samples: int = 256, piece: int = 512)
     """Sample text of every language in ``labelled(lang, text)``.
 
     At most ``samples`` pieces of ``piece`` characters are read per language, chosen and cut by a hash
-    of the text, so the driver holds at most ``samples * piece`` characters for each. Rows without a
-    language or a text teach nothing. The commonest language comes first.
+    of the text, so the driver holds at most ``samples * piece`` characters for each. A text that repeats is
+    read once, so a language is learnt from all its texts when it has few. Rows without a language or a text
+    teach nothing. The commonest language comes first.
     """
     known = labelled.select("lang", "text").where("lang is not null and length(text) > 0")
-    counts = known.groupBy("lang").agg(F.count("*").alias("n"))
     key = F.xxhash64("text")
+    counts = known.groupBy("lang").agg(F.count("*").alias("rows"), F.count_distinct(key).alias("n"))
     start = 1 + F.pmod(F.shiftright(key, 20), F.greatest(F.length("text") - piece, F.lit(1)))
     picked = (
         known.join(F.broadcast(counts), "lang")
         .where(F.pmod(key, F.lit(1 << 30)) * F.col("n") <= F.lit(2.0 * samples * (1 << 30)))
         .select("lang", key.alias("key"), F.expr("text").substr(start.cast("int"), F.lit(piece)).alias("piece"))
+        .distinct()
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("key", "piece")))
         .where(F.col("place") <= samples)
     )
     found: dict[str, list[str]] = {}
-    for row in picked.join(F.broadcast(counts), "lang").orderBy(F.desc("n"), "lang", "key", "piece").collect():
+    for row in picked.join(F.broadcast(counts), "lang").orderBy(F.desc("rows"), "lang", "key", "piece").collect():
         found.setdefault(row.lang, []).append(row.piece)
     return {lang: "\n".join(pieces).encode() for lang, pieces in found.items()}
 

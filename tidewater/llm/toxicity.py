@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.arrays import LOWER, Fingerprints, slices, text_bytes, words
-from tidewater.session import ship_package, table_path
+from tidewater.session import scratch_path, ship_package, table_path
 
 FEATURES = 1 << 18
 #: Bytes of a word's beginning that are a feature of their own, so inflected and joined words count.
@@ -51,21 +51,14 @@ class ToxicityClassifier:
         self.weights = np.zeros(FEATURES, np.float32)
         self.bias = float(np.log(self.prior / (1 - self.prior)))
 
-    def fit(self, positive: list[np.ndarray], unlabelled: list[np.ndarray], steps: int = 150, rate: float = 0.1, decay: float = 1e-3, contrast: float = 4.0) -> ToxicityClassifier:
-        """``positive`` and ``unlabelled`` have each text's features.
+    def fit(self, names: np.ndarray, feature: np.ndarray, size: np.ndarray, n: int, steps: int = 150, rate: float = 0.1, decay: float = 1e-3) -> ToxicityClassifier:
+        """Learn the weights of the features ``names`` from texts of which the first ``n`` are toxic.
 
-        Only features are learnt whose share of toxic texts differs from that of unlabelled ones by
-        ``contrast`` standard errors; the others would fit single texts.
+        ``feature`` lists each text's features in turn, by their place in ``names``; ``size`` says how many it has.
         """
-        if not positive or not unlabelled:
+        m = len(size) - n
+        if not n or not m:
             return self
-        n, m = len(positive), len(unlabelled)
-        count = [np.bincount(np.concatenate(x), minlength=FEATURES) for x in (positive, unlabelled)]
-        common = (count[0] + count[1] + 1) / (n + m + 2)
-        telling = np.abs(count[0] / n - count[1] / m) >= contrast * np.sqrt(common * (1 - common) * (1 / n + 1 / m))
-        names = np.flatnonzero(telling)
-        texts = [np.searchsorted(names, x[telling[x]]) for x in positive + unlabelled]
-        feature, size = np.concatenate(texts), np.array([len(x) for x in texts])
         offsets = np.concatenate(([0], np.cumsum(size)))
         toxic = np.arange(n + m) < n
         share = np.where(toxic, self.prior / n, 1 / m)
@@ -94,32 +87,76 @@ class ToxicityClassifier:
         return np.concatenate(out)
 
 
+def telling_features(counts: np.ndarray, texts: np.ndarray, contrast: float = 4.0) -> np.ndarray:
+    """Features whose share of toxic texts differs from that of unlabelled ones by ``contrast`` standard errors.
+
+    The others would fit single texts. ``counts`` has a row for the toxic and one for the unlabelled ``texts``.
+    """
+    common = (counts.sum(axis=0) + 1) / (texts.sum() + 2)
+    share = counts / np.maximum(texts, 1)[:, None]
+    error = np.sqrt(common * (1 - common) * (1 / np.maximum(texts, 1)).sum())
+    return np.flatnonzero(np.abs(share[0] - share[1]) >= contrast * error)
+
+
+def _features(batches):
+    for batch in slices(batches):
+        feature, offsets = text_features(batch.column("text"))
+        yield pa.record_batch([batch.column("toxic"), pa.ListArray.from_arrays(offsets.astype(np.int32), feature)], ["toxic", "feature"])
+
+
+def _feature_counts(batches):
+    counts = np.zeros((2, FEATURES), np.int64)
+    for batch in batches:
+        toxic = np.repeat(batch.column("toxic").to_numpy(zero_copy_only=False), batch.column("feature").value_lengths().to_numpy())
+        feature = batch.column("feature").flatten().to_numpy()
+        for row, chosen in enumerate((toxic, ~toxic)):
+            counts[row] += np.bincount(feature[chosen], minlength=FEATURES)
+    used = np.flatnonzero(counts.any(axis=0))
+    yield pa.record_batch([pa.array(used), pa.array(counts[0, used]), pa.array(counts[1, used])], ["feature", "toxic", "other"])
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame, positives: int = 8_000, unlabelled: int = 16_000) -> ToxicityClassifier:
     """Fit on ``docs(doc_id, text)``, of which ``labels(doc_id, toxic)`` confirm some as toxic.
 
     At most ``positives`` confirmed and ``unlabelled`` other texts are used, chosen by a hash of their
     ids. The class prior is the toxic share of all labelled rows. Labels that are null, or without a
     document, are ignored; without any toxic label every text scores the prior.
+
+    The tasks count how often each feature occurs; only those that tell toxic texts from others are then sent to the
+    driver, a small part of any text however long it is.
     """
+    spark = docs.sparkSession
     known = labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic")
     counts = known.agg(F.count("*"), F.coalesce(F.sum((F.col("toxic") == 1).cast("long")), F.lit(0))).first()
     total = docs.count()
     order = F.xxhash64("doc_id")
     confirmed = known.where("toxic = 1").select("doc_id").distinct().orderBy(order, "doc_id").limit(positives)
     rate = min(1.0, 0.9 * unlabelled / max(total, 1))
-
-    def sample(chosen: DataFrame, most: int) -> list[np.ndarray]:
-        def features(batches):
-            for batch in slices(batches):
-                feature, offsets = text_features(batch.column("text"))
-                yield pa.record_batch([pa.ListArray.from_arrays(offsets.astype(np.int32), feature)], ["feature"])
-
-        table = chosen.select("text").mapInArrow(features, "feature array<int>").limit(most).toArrow()
-        return [x.values.to_numpy() for x in table.column("feature")]
-
-    toxic = sample(docs.join(F.broadcast(confirmed), "doc_id", "left_semi"), positives)
-    others = sample(docs.where(F.pmod(order, F.lit(1_000_003)) < F.lit(int(rate * 1_000_003) + 1)), unlabelled)
-    return ToxicityClassifier(counts[1] / counts[0] if counts[0] else 0.01).fit(toxic, others)
+    toxic = docs.join(F.broadcast(confirmed), "doc_id", "left_semi").limit(positives).select("text", F.lit(True).alias("toxic"))
+    others = docs.where(F.pmod(order, F.lit(1_000_003)) < F.lit(int(rate * 1_000_003) + 1)).limit(unlabelled).select("text", F.lit(False).alias("toxic"))
+    path = scratch_path(spark, "toxicity-sample")
+    for part in (toxic, others):
+        part.repartition(spark.sparkContext.defaultParallelism).mapInArrow(_features, "toxic boolean, feature array<int>").write.mode("append").parquet(path)
+    sample = spark.read.parquet(path)
+    texts = dict(map(tuple, sample.groupBy("toxic").count().collect()))
+    texts = np.array([texts.get(True, 0), texts.get(False, 0)])
+    found = sample.mapInArrow(_feature_counts, "feature long, toxic long, other long").groupBy("feature").agg(F.sum("toxic"), F.sum("other")).toArrow()
+    often = np.zeros((2, FEATURES), np.int64)
+    often[:, found.column(0).to_numpy()] = found.column(1).to_numpy(), found.column(2).to_numpy()
+    names = telling_features(often, texts)
+
+    def telling(batches):
+        place = np.full(FEATURES, -1, np.int32)
+        place[names] = np.arange(len(names))
+        for batch in batches:
+            feature = place[batch.column("feature").flatten().to_numpy()]
+            row = np.repeat(np.arange(batch.num_rows), batch.column("feature").value_lengths().to_numpy())[feature >= 0]
+            edges = np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32)
+            yield pa.record_batch([batch.column("toxic"), pa.ListArray.from_arrays(edges, feature[feature >= 0])], ["toxic", "feature"])
+
+    held = sample.mapInArrow(telling, "toxic boolean, feature array<int>").orderBy(F.desc("toxic")).toArrow().column("feature").combine_chunks()
+    classifier = ToxicityClassifier(counts[1] / counts[0] if counts[0] else 0.01)
+    return classifier.fit(names, held.flatten().to_numpy(), held.value_lengths().to_numpy(), int(texts[0]))
 
 
 def toxicity(text: Column, classifier: ToxicityClassifier) -> Column:
@@ -133,10 +170,16 @@ def toxicity(text: Column, classifier: ToxicityClassifier) -> Column:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """``docs`` without those that labels confirm as toxic, or whose probability learnt from them reaches ``threshold``."""
+    """``docs`` without those that labels confirm as toxic, or whose probability learnt from them reaches ``threshold``.
+
+    Null and empty texts, rows without an id and repeated rows are judged like all others, each on its own. All
+    columns stay as they are.
+    """
     ship_package(docs.sparkSession)
     confirmed = labels.where("toxic = 1").select("doc_id").distinct()
-    return docs.join(confirmed, "doc_id", "left_anti").select(docs.columns).where(toxicity(F.col("text"), learn_toxicity(docs, labels)) < threshold)
+    classifier = learn_toxicity(docs.select("doc_id", "text"), labels)
+    left = docs.join(confirmed, "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])
+    return left.where(toxicity(F.col("text"), classifier) < threshold)
 
 
 def document_toxicity(spark: SparkSession, base_dir: str, folds: int = 4, threshold: float = 0.3) -> DataFrame:
