@@ -164,6 +164,10 @@ class _Vocabulary:
         plain = [self._word(w) for w in probe] == [self._whole(w) for w in probe]
         self.words = _Made(self._word if plain else self._whole, most_words)
 
+    def forget(self) -> None:
+        for made in (self.words, self._merged, self._signs):
+            made.clear()
+
     def _whole(self, word: str) -> bytes:
         return array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
@@ -178,7 +182,7 @@ class _Vocabulary:
         return ids + self._signs[word[len(letters):]] if len(letters) < len(word) else ids
 
 
-#: A Python worker keeps what it has learnt of a vocabulary from task to task.
+#: A Python worker loads a vocabulary once.
 _vocabulary = lru_cache(maxsize=1)(_Vocabulary)
 
 
@@ -188,9 +192,13 @@ class WordTokenizer:
     ``end`` closes every text. At most twice ``most_words`` words are remembered.
     """
 
-    def __init__(self, path: str, end: int, most_words: int = 500_000):
+    def __init__(self, path: str, end: int, most_words: int = 300_000):
         self.path, self.end, self.most_words = path, array("I", [end]).tobytes(), most_words
 
+    def forget(self) -> None:
+        """Give back the memory of the remembered words."""
+        _vocabulary(self.path, self.most_words).forget()
+
     def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text and the closing one; null is an empty text."""
         ids = _vocabulary(self.path, self.most_words).words.__getitem__
@@ -224,6 +232,7 @@ def write_token_files(docs: DataFrame, order: list[Column], tokenizer: WordToken
                 if size >= ids_per_file:
                     yield flush()
                     names, documents, size, number = [], [], 0, number + 1
+        tokenizer.forget()
         if documents:
             yield flush()
 
