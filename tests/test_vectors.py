@@ -3,6 +3,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from tidewater.operators import clustering
 from tidewater.plans import vectors as v
 
 from conftest import MEDIUM, ODD, SMALL, assert_same_rows
@@ -116,3 +117,12 @@ def test_matmul_and_transpose_match_numpy(spark):
     assert np.allclose(got, a @ b)
     t = {(r["i"], r["j"]): r["value"] for r in transpose(da).collect()}
     assert all(abs(t[(j, i)] - a[i, j]) < 1e-12 for i in range(5) for j in range(3))
+
+
+def test_far_points_never_share_a_cell(spark):
+    """Two groups of five whose cell numbers differ by a multiple of 2^32."""
+    far = 2**32 * 0.05 / 2**0.5
+    points = [(5 * side + i, side * far + i * 0.001, side * far) for side in (0, 1) for i in range(5)]
+    found = clustering.dbscan(spark.createDataFrame(points, "id long, x double, y double"), 0.05, 5).collect()
+    groups = {r.id: r.cluster for r in found}
+    assert len({groups[i] for i in range(5)}) == 1 and len(set(groups.values())) == 2 and 0 not in groups.values()

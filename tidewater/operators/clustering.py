@@ -25,22 +25,13 @@ from tidewater.session import ensure_checkpoint_dir
 FEATURE_ORDER_KEY = "tidewater.feature_order"
 
 
-def _cells(points: DataFrame, eps: float) -> DataFrame:
-    return points.select(
-        "id", "x", "y",
-        F.floor(F.col("x") / eps).cast("long").alias("cx"),
-        F.floor(F.col("y") / eps).cast("long").alias("cy"),
-    )
-
-
 # Offsets of the cells that can hold a neighbour when the cell side is eps / sqrt(2): the 5x5
 # block without its corners (a corner cell is always more than eps away).
 _NEAR = [(dx, dy) for dx in range(-2, 3) for dy in range(-2, 3) if abs(dx) + abs(dy) < 4]
 
 
 def _cell_key(cx: Column, cy: Column) -> Column:
-    """One long per cell (cell coordinates must fit 32 bits)."""
-    return F.shiftleft(cx, 32).bitwiseOR(cy.bitwiseAND(F.lit(0xFFFFFFFF)))
+    return F.struct(cx.alias("x"), cy.alias("y"))
 
 
 def _square_gap(a: Column, b: Column, side: float) -> tuple[Column, Column]:
@@ -70,11 +61,10 @@ def dense_pair_edges(dense: DataFrame, s: float, eps: float, levels: int = 6) ->
         .where(F.col("ka") < F.col("kb"))
         .select("ka", "kb")
     )
-    empty = pairs.sparkSession.createDataFrame([], "ka long, kb long")
     undecided = pairs.select("ka", "kb", F.col("ka").alias("pa"), F.col("kb").alias("pb")).checkpoint(eager=True)
     if undecided.limit(1).count() == 0:
-        return empty
-    found = empty
+        return pairs
+    found = undecided.select("ka", "kb").limit(0)
     for k in range(1, levels + 1):
         t = s / (1 << k)
         sub = pts.select(

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import count_lines_containing, lines, tokenize
+from tidewater.operators.search import search, write_search_index
+from tidewater.session import scratch_path
 from tidewater.sources import files
 
 # Keywords counted by default.
@@ -37,6 +41,15 @@ def keyword_line_counts(spark: SparkSession, base_dir: str, keywords: list[str]
     return count_lines_containing(document_lines(documents(spark, base_dir)), "line", keywords or DEFAULT_KEYWORDS)
 
 
+def document_search(
+    spark: SparkSession, base_dir: str, searches: Sequence[str] = ("worthless", "the license", "un des der"), k: int = 10
+) -> DataFrame:
+    """The ``k`` documents that answer each search best, from an index that is written first."""
+    path = scratch_path(spark, "search-index")
+    write_search_index(documents(spark, base_dir), path)
+    return search(spark, path, searches, k).withColumnRenamed("doc", "doc_id")
+
+
 _LINES = "(SELECT unnest(string_split(text, chr(10))) AS line FROM documents)"
 
 # Reference SQL: word counts over all document lines.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators.components import connected_components
 from tidewater.operators.intervals import count_in_intervals, with_period
 from tidewater.operators.traceback import valid_windows
 from tidewater.plans.traceback import anomalies, anomaly_links, ds_records
@@ -92,6 +93,37 @@ def anomaly_common_values(spark: SparkSession, base_dir: str) -> DataFrame:
     return common_values(anomalies(spark, base_dir), ds_records(spark, base_dir), anomaly_links(spark, base_dir), FIELDS)
 
 
+def cases(windows: DataFrame, links: DataFrame) -> DataFrame:
+    """Anomalies that share records, directly or through others, grouped into cases for one review each.
+
+    A record ties its anomalies to the smallest of them rather than to each other, so a record that thousands
+    of anomalies link to costs a row for each. Links of unknown anomalies and links without a record tie nothing.
+    """
+    spark = windows.sparkSession
+    path = scratch_path(spark, "case-links")
+    known = links.where("ds_row_id is not null").join(windows.select("an_row_id"), "an_row_id", "left_semi").distinct()
+    known.write.parquet(path)
+    known = spark.read.parquet(path)
+    records = known.groupBy("ds_row_id").agg(F.min("an_row_id").alias("least"), F.count(F.lit(1)).alias("holders"))
+    shared = known.join(records.where("holders > 1"), "ds_row_id")
+    of = connected_components(shared.select("an_row_id", "least").distinct()).toDF("an_row_id", "component")
+    own = shared.groupBy("an_row_id").agg(F.count(F.lit(1)).alias("shared_records"))
+    placed = windows.select("an_row_id", "cluster_identifier").join(of, "an_row_id", "left").join(own, "an_row_id", "left").select(
+        "an_row_id", "cluster_identifier", F.coalesce("component", "an_row_id").alias("case_id"), F.coalesce("shared_records", F.lit(0)).alias("shared_records")
+    )
+    held = records.join(of, records["least"] == of["an_row_id"], "left").groupBy(F.coalesce("component", "least").alias("case_id")).agg(
+        F.count(F.lit(1)).alias("case_records")
+    )
+    sizes = placed.groupBy("case_id").agg(F.count(F.lit(1)).alias("case_anomalies")).join(held, "case_id", "left")
+    return placed.join(sizes, "case_id").select(
+        "an_row_id", "cluster_identifier", "case_id", "case_anomalies", F.coalesce("case_records", F.lit(0)).alias("case_records"), "shared_records"
+    )
+
+
+def anomaly_cases(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cases(anomalies(spark, base_dir), anomaly_links(spark, base_dir))
+
+
 _VALID = (
     "SELECT * FROM anomalies WHERE before_start_date IS NOT NULL AND after_end_date IS NOT NULL AND before_start_date <= after_end_date"
 )
@@ -119,3 +151,15 @@ ANOMALY_COMMON_VALUES_SQL = (
     "SELECT an_row_id, field, value, k AS linked_with_value, linked_rows, n AS rows_with_value, rows_in_window FROM c JOIN t USING (an_row_id) "
     "WHERE k > 0 QUALIFY row_number() OVER (PARTITION BY an_row_id, field ORDER BY k DESC, value) = 1"
 )
+
+# Reference SQL: cases by following shared records from each anomaly to every other that it reaches.
+ANOMALY_CASES_SQL = (
+    "WITH RECURSIVE l AS (SELECT DISTINCT an_row_id AS a, ds_row_id AS r FROM anomaly_links WHERE ds_row_id IS NOT NULL "
+    "AND an_row_id IN (SELECT an_row_id FROM anomalies)), e AS (SELECT DISTINCT x.a AS a, y.a AS b FROM l x JOIN l y USING (r)), "
+    "p AS (SELECT an_row_id AS a, an_row_id AS b FROM anomalies UNION SELECT p.a, e.b FROM p JOIN e ON p.b = e.a), "
+    "c AS (SELECT a, min(b) AS c FROM p GROUP BY a) "
+    "SELECT a.an_row_id, a.cluster_identifier, c.c AS case_id, (SELECT count(*) FROM c d WHERE d.c = c.c) AS case_anomalies, "
+    "(SELECT count(DISTINCT l.r) FROM l JOIN c d ON d.a = l.a WHERE d.c = c.c) AS case_records, "
+    "(SELECT count(*) FROM l WHERE l.a = a.an_row_id AND EXISTS (SELECT 1 FROM l m WHERE m.r = l.r AND m.a <> l.a)) AS shared_records "
+    "FROM anomalies a JOIN c ON c.a = a.an_row_id"
+)

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from tidewater.functions.cells import day_value
 from tidewater.operators import integrity as ix
 from tidewater.operators import paging
+from tidewater.operators.correlation import column_correlations
 from tidewater.session import scratch_path
 from tidewater.sources.files import table, write_csv
 
 WIDE = "wide_records"
 ID = "Id"
 WIDE_COLUMNS = [ID] + [f"T{i}" for i in range(1, 151)]
+_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 _BIT63 = "(-9223372036854775808)"
 
 
@@ -40,6 +42,20 @@ def column_index(spark: SparkSession, base_dir: str, column: str):
     return build_index(spark, wide_records(spark, base_dir).select(*dict.fromkeys([ID, column])))
 
 
+def wide_column_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How closely each two columns of the wide extract follow each other, to find columns that repeat others.
+
+    Only cells that are numbers as a whole count; markers, dates, codes and nulls are missing.
+    """
+    wide = wide_records(spark, base_dir)
+
+    def number(name: str):
+        value = F.when(F.col(name).rlike(_NUMBER), F.col(name).try_cast("double"))
+        return F.when(F.abs(value) < float("inf"), value).alias(name)
+
+    return column_correlations(wide.select(*[number(c) for c in WIDE_COLUMNS[1:]]), WIDE_COLUMNS[1:])
+
+
 def wide_column_profile(spark: SparkSession, base_dir: str, marker: str = "not_valid") -> DataFrame:
     """Per column: null, invalid and valid cells, different valid cells, and the type that they all fit.
 
@@ -54,7 +70,7 @@ def wide_column_profile(spark: SparkSession, base_dir: str, marker: str = "not_v
     valid = cell != marker
     fits = {
         "bigint": cell.rlike(r"^-?[0-9]+\z") & cell.try_cast("bigint").isNotNull(),
-        "double": cell.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"),
+        "double": cell.rlike(_NUMBER),
         "date": day_value(cell, "MM/dd/yyyy").isNotNull(),
     }
     counted = cells.groupBy("position", "cell").agg(F.count(F.lit(1)).alias("n")).groupBy("position").agg(

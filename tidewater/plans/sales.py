@@ -94,6 +94,43 @@ def purchases_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     return days.select((F.row_number().over(Window.orderBy("day")) - 1).alias("batch"), "day", "rows", "amount")
 
 
+def weekly_changes(sales: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each node's total per week, its change from the week before and the child that drove the change.
+
+    Sales are summed per product and week before they fan out to the ancestors. Weeks without a sale of a node
+    count as 0, from the first to the last week of any sale. The driver is the child that changed most in the
+    node's own direction, ties to the smallest id.
+    """
+    spark = sales.sparkSession
+    amount = "decimal(28,2)"
+    per_product = sales.where("price is not null").groupBy(
+        F.col("product").alias("id"), F.to_date(F.date_trunc("week", "sold_at")).alias("week")
+    ).agg(F.sum("price").cast(amount).alias("total"))
+    line = F.concat(F.array("id"), F.filter("parents", lambda p: p.isNotNull()))
+    path = scratch_path(spark, "weekly-totals")
+    per_product.join(nodes.select("id", "parents"), "id").select(F.explode(line).alias("node_id"), "week", "total").groupBy("node_id", "week").agg(
+        F.sum("total").cast(amount).alias("total")
+    ).write.parquet(path)
+    totals = spark.read.parquet(path)
+    first, last = totals.agg(F.min("week"), F.max("week")).first()
+    weeks = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("interval 7 days"))
+    every = totals.select("node_id").distinct().select("node_id", F.explode(weeks).alias("week"))
+    filled = every.join(totals, ["node_id", "week"], "left").withColumn("total", F.coalesce("total", F.lit(0).cast(amount)))
+    before = F.lag("total").over(Window.partitionBy("node_id").orderBy("week"))
+    changes = filled.withColumn("change", (F.col("total") - before).cast(amount)).where("change is not null")
+    children = changes.join(nodes.select(F.col("id").alias("node_id"), F.try_element_at("parents", F.lit(-1)).alias("parent")), "node_id")
+    drivers = children.where("parent is not null and change != 0").groupBy("parent", "week", (F.col("change") > 0).alias("up")).agg(
+        F.min(F.struct((-F.abs("change")).alias("less"), F.col("node_id").alias("driver"), F.col("change").alias("driver_change"))).alias("most")
+    ).select(F.col("parent").alias("node_id"), "week", "up", "most.driver", "most.driver_change")
+    moved = changes.withColumn("up", F.when(F.col("change") != 0, F.col("change") > 0))
+    return moved.join(drivers, ["node_id", "week", "up"], "left").select("node_id", "week", "total", "change", "driver", "driver_change")
+
+
+def node_sales_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    return weekly_changes(distinct_sales(purchases(spark, base_dir)), products(spark, base_dir))
+
+
 _SALES = "(SELECT DISTINCT ON (sale_id) * FROM purchases)"
 _CREDITS = (
     f"SELECT unnest(list_prepend(p.id, p.parents)) AS node_id, s.price FROM {_SALES} s "
@@ -134,3 +171,18 @@ PURCHASES_REPLAY_SQL = (
     "SELECT CAST(row_number() OVER (ORDER BY day) - 1 AS INTEGER) AS batch, day, rows, amount FROM "
     "(SELECT CAST(timezone('UTC', sold_at) AS DATE) AS day, count(*) AS rows, CAST(sum(price) AS DECIMAL(28,2)) AS amount FROM purchases GROUP BY 1)"
 )
+
+# Reference SQL: weekly totals per node, their changes and the child that changed most the same way.
+NODE_SALES_CHANGES_SQL = (
+    "WITH c AS (SELECT unnest(list_prepend(p.id, list_filter(p.parents, lambda x: x IS NOT NULL))) AS node_id, "
+    "CAST(date_trunc('week', timezone('UTC', s.sold_at)) AS DATE) AS week, s.price "
+    f"FROM {_SALES} s JOIN products p ON s.product = p.id WHERE s.price IS NOT NULL), "
+    "w AS (SELECT CAST(unnest(generate_series(min(week), max(week), INTERVAL 7 DAY)) AS DATE) AS week FROM c), "
+    "t AS (SELECT n.node_id, w.week, coalesce(sum(c.price), 0) AS total FROM (SELECT DISTINCT node_id FROM c) n CROSS JOIN w "
+    "LEFT JOIN c ON c.node_id = n.node_id AND c.week = w.week GROUP BY ALL), "
+    "d AS (SELECT *, total - lag(total) OVER (PARTITION BY node_id ORDER BY week) AS change FROM t), "
+    "k AS (SELECT d.*, p.parents[-1] AS parent FROM d JOIN products p ON p.id = d.node_id) "
+    "SELECT d.node_id, d.week, CAST(d.total AS DECIMAL(28,2)) AS total, CAST(d.change AS DECIMAL(28,2)) AS change, k.node_id AS driver, "
+    "CAST(k.change AS DECIMAL(28,2)) AS driver_change FROM d LEFT JOIN k ON k.parent = d.node_id AND k.week = d.week AND sign(k.change) = sign(d.change) "
+    "AND d.change <> 0 WHERE d.change IS NOT NULL QUALIFY row_number() OVER (PARTITION BY d.node_id, d.week ORDER BY abs(k.change) DESC, k.node_id) = 1"
+)

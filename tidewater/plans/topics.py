@@ -209,6 +209,25 @@ def message_fan_out(spark: SparkSession, base_dir: str, subscribers: int = 3) ->
     return out.select(F.col("subscriber").cast("int").alias("subscriber"), "topic", "partition", "offset", "value")
 
 
+def follow_changes(records: DataFrame, folder: str) -> DataFrame:
+    """One run over a stream of topic records; returns the current value of every key after all runs so far.
+
+    The state keeps each key's last record, deletions too, so that an older record that arrives later can't
+    bring a deleted key back. Each batch writes only the keys that it touched, under its id.
+    """
+    last = F.max_by(F.struct("value", F.col("timestamp").alias("updated_at"), "partition", "offset"), F.struct("timestamp", "partition", "offset"))
+    latest = records.where("key is not null").groupBy("topic", "key").agg(last.alias("last"))
+    jobs.write_batches(latest, f"{folder}/table", f"{folder}/checkpoint", output_mode="update")
+    table = jobs.latest_from_changelog(jobs.read_batches(records.sparkSession, f"{folder}/table"), ["topic", "key"])
+    return table.where("last.value is not null").select("topic", "key", "last.*")
+
+
+def topic_current_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The topics as tables: the last value of every key, without deleted keys."""
+    stream = files.table_stream(spark, base_dir, "topic_records", jobs.FILES_PER_TRIGGER)
+    return follow_changes(stream, scratch_path(spark, "current-values"))
+
+
 _DISTINCT = "(SELECT DISTINCT ON (topic, \"partition\", \"offset\") * FROM topic_records)"
 _EDITS = (
     "(SELECT *, CASE WHEN json_valid(value) THEN CAST(value AS JSON) END AS v "
@@ -294,3 +313,9 @@ MESSAGE_FAN_OUT_SQL = (
     "SELECT s.subscriber, m.topic, m.\"partition\", m.\"offset\", m.value FROM "
     f"(SELECT unnest([1, 2, 3]) AS subscriber) s, {_DISTINCT} m"
 )
+
+# Reference SQL: each key's last record, unless it deletes the key.
+TOPIC_CURRENT_VALUES_SQL = (
+    "SELECT * FROM (SELECT DISTINCT ON (topic, key) topic, key, value, \"timestamp\" AS updated_at, \"partition\", \"offset\" FROM topic_records "
+    "WHERE key IS NOT NULL ORDER BY topic, key, \"timestamp\" DESC, \"partition\" DESC, \"offset\" DESC) WHERE value IS NOT NULL"
+)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import cells
@@ -54,6 +54,31 @@ def proxy_hour_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def steady_calls(lines: DataFrame, min_visits: int = 5) -> DataFrame:
+    """How steadily each user calls each host: programs that call home do so at fixed intervals.
+
+    A visit is a minute with at least one request, so busy pages and repeated lines count once. ``unsteadiness``
+    is the median distance of the gaps between visits from their median, as a share of it: 0 is a clock.
+    """
+    pair = ["cs_username", "cs_host"]
+    visits = timed_lines(lines).where("cs_host is not null").select(*pair, "minute").distinct()
+    of_pair = Window.partitionBy(*pair)
+    gaps = visits.withColumn("gap", F.col("minute") - F.lag("minute").over(of_pair.orderBy("minute")))
+    usual = gaps.select("*", F.count(F.lit(1)).over(of_pair).alias("visits"), F.median("gap").over(of_pair).alias("median_gap"))
+    return usual.where(F.col("visits") >= min_visits).groupBy(*pair).agg(
+        F.first("visits").alias("visits"), F.min("minute").alias("first"), F.max("minute").alias("last"),
+        F.first("median_gap").alias("median_gap"), F.median(F.abs(F.col("gap") - F.col("median_gap"))).alias("away"),
+    ).select(
+        *pair, "visits", _at("first").alias("first_visit"), _at("last").alias("last_visit"), "median_gap",
+        (F.col("away") / F.col("median_gap")).alias("unsteadiness"),
+    )
+
+
+def proxy_beacons(spark: SparkSession, base_dir: str, min_visits: int = 5) -> DataFrame:
+    use_utc(spark)
+    return steady_calls(proxy_log(spark, base_dir), min_visits)
+
+
 # What a user's profile counts, in the order that the model takes it.
 PROFILE = ["requests", "hosts", "denied"]
 
@@ -97,3 +122,12 @@ PROXY_HOUR_SCORES_SQL = (
     "WHERE t IS NOT NULL GROUP BY ALL) SELECT cs_username, timezone('UTC', hour) AS hour, requests, avg(requests) OVER w AS usual, "
     "(requests - avg(requests) OVER w) / nullif(stddev_pop(requests) OVER w, 0) AS score FROM h WINDOW w AS (PARTITION BY cs_username)"
 )
+
+# Reference SQL: gaps between the minutes in which a user calls a host, for pairs with five or more.
+PROXY_BEACONS_SQL = (
+    f"WITH v AS (SELECT DISTINCT cs_username, cs_host, t FROM {_MINUTES} WHERE t IS NOT NULL AND cs_host IS NOT NULL), "
+    "g AS (SELECT *, date_diff('minute', lag(t) OVER (PARTITION BY cs_username, cs_host ORDER BY t), t) AS gap FROM v), "
+    "m AS (SELECT cs_username, cs_host, count(*) AS visits, min(t) AS a, max(t) AS b, median(gap) AS m FROM g GROUP BY ALL HAVING count(*) >= 5) "
+    "SELECT cs_username, cs_host, visits, timezone('UTC', a) AS first_visit, timezone('UTC', b) AS last_visit, m AS median_gap, "
+    "median(abs(gap - m) / m) AS unsteadiness FROM g JOIN m USING (cs_username, cs_host) GROUP BY ALL"
+)
