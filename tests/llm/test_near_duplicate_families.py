@@ -72,3 +72,16 @@ def test_every_link_of_a_family_is_found(spark, family, partitions):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert [i for i, c in enumerate(want) if found[i] != c] == []
+
+
+def test_copies_that_only_their_source_links_are_one_group(spark):
+    """1,500 copies at about 0.87 to their source and 0.75 to each other."""
+    rng, new = np.random.default_rng(5), iter(range(10**9))
+    source = [f"w{i}" for i in range(300)]
+    texts = [edited(rng, source, 7, "a", new) for _ in range(1500)]
+    texts.insert(700, source)
+    want = brute_force_groups(texts, 85)
+    assert (want == 0).sum() > 1400
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(df, 3, 85).collect()}
+    assert [i for i, c in enumerate(want) if found[i] != c] == []

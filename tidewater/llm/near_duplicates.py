@@ -3,8 +3,8 @@
 Each tree of the forest is one sorted order of the documents, by a slice of their signatures. Neighbours
 in it share the longest prefixes, however dense or sparse their region is, so documents are compared with
 their neighbours in every tree instead of with whole buckets. In a crowded region, such as a family of
-texts on one template, closer pairs than the neighbours can stand far apart; there, documents also meet
-over the shingles that few others hold. Every candidate link is confirmed on the full shingle sets.
+texts on one template, linked documents can stand far apart. There, all documents of different groups that
+begin alike in a tree are compared, block by block. Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -24,6 +24,11 @@ LEAST_DEPTH = 4
 #: How far apart in a tree's order two documents may be.
 REACH = 8
 
+#: Documents and shingles that a block of a crowded run has at most, about.
+BLOCK_ROWS, BLOCK_SHINGLES = 1024, 1 << 20
+#: Shingles that more documents of a block pair hold are counted by matrix products, so many at a time.
+FEW, COLUMNS = 16, 4096
+
 
 def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of each text, ascending, and the n + 1 offsets of the texts."""
@@ -78,10 +83,16 @@ def _branches(batches):
             })
 
 
+def _runs(tree: np.ndarray, branch: np.ndarray) -> np.ndarray:
+    """A number for each tree and first ``LEAST_DEPTH`` values of a branch."""
+    prefix = np.ascontiguousarray(branch[:, :2 * LEAST_DEPTH]).view(np.uint64).ravel()
+    return mix(prefix ^ mix(tree.astype(np.uint64))).view(np.int64)
+
+
 def _neighbours(batches):
     """Pairs of rows at most ``REACH`` apart whose branches begin alike, and the rows at both ends of the partition.
 
-    ``near`` marks the next row in the first trees, ``crowded`` rows whose region may go on beyond the reach.
+    ``near`` marks the next row in the first trees; ``run`` is the number of a run that may go on beyond the reach.
     The end rows have a ``tree`` and ``branch`` and their node as ``a``; they have yet to meet the next partition's.
     """
     tree, node, branch = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros((0, 2 * DEPTH), np.uint8)
@@ -90,7 +101,7 @@ def _neighbours(batches):
     def ends(rows: slice) -> pa.RecordBatch:
         n = len(node[rows])
         return pa.record_batch({
-            "a": node[rows], "b": node[rows], "near": np.zeros(n, bool), "crowded": np.zeros(n, bool),
+            "a": node[rows], "b": node[rows], "near": np.zeros(n, bool), "run": pa.nulls(n, pa.int64()),
             "tree": tree[rows], "branch": pa.array([x.tobytes() for x in branch[rows]], pa.binary()),
         })
 
@@ -103,41 +114,117 @@ def _neighbours(batches):
         if missing and len(new):
             yield ends(slice(old, old + missing))
             missing = max(0, missing - len(new))
-        prefix = np.ascontiguousarray(branch[:, :2 * LEAST_DEPTH]).view(np.uint64).ravel()
+        run = _runs(tree, branch)
         for gap in range(1, REACH + 1):
             second = np.arange(max(old, gap), len(node))
-            second = second[(prefix[second] == prefix[second - gap]) & (tree[second] == tree[second - gap])]
+            second = second[run[second] == run[second - gap]]
             a, b, n = node[second - gap], node[second], len(second)
             yield pa.record_batch({
-                "a": np.minimum(a, b), "b": np.maximum(a, b), "near": (tree[second] < 3) & (gap == 1), "crowded": np.full(n, gap == REACH),
+                "a": np.minimum(a, b), "b": np.maximum(a, b), "near": (tree[second] < 3) & (gap == 1),
+                "run": pa.array(run[second]) if gap == REACH else pa.nulls(n, pa.int64()),
                 "tree": pa.nulls(n, pa.int32()), "branch": pa.nulls(n, pa.binary()),
             })
         tree, node, branch = tree[-REACH:], node[-REACH:], branch[-REACH:]
     yield ends(slice(None))
 
 
-def _holders(size: int):
-    """``shingle`` and ``far``, the shingle's distance from the node that holds it: their exclusive or."""
-    def holders(batches):
+def _sets(size: int):
+    """Each text's shingles and the number of each tree's run that it is in."""
+    def sets(batches):
         for batch in slices(batches):
             found, at = shingle_sets(batch.column("text"), size)
-            shingle = found.view(np.int64)
-            yield pa.record_batch({"shingle": shingle, "far": shingle ^ np.repeat(batch.column("node").to_numpy(), np.diff(at))})
-
-    return holders
+            n = batch.num_rows
+            branch = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8).reshape(n * TREES, 2 * DEPTH)
+            run = _runs(np.tile(np.arange(TREES), n), branch)
+            yield pa.record_batch({
+                "node": batch.column("node"), "n_shingles": np.diff(at).astype(np.int64),
+                "shingles": pa.array([found[a:b].tobytes() for a, b in zip(at[:-1], at[1:])], pa.binary()),
+                "runs": pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * TREES, pa.int32()), pa.array(run)),
+            })
 
+    return sets
 
-def _alike(percent: int):
-    """Pairs whose signatures agree as often as linked documents' do, give or take six standard deviations."""
-    n, p = TREES * DEPTH, percent / 100
-    least = n * p - 6 * (n * p * (1 - p)) ** 0.5
 
-    def alike(batches):
-        for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, n) for c in ("signature_a", "signature_b"))
-            yield batch.select(["a", "b"]).filter(pa.array((a == b).sum(axis=1) >= least))
+def shared_shingles(found: np.ndarray, size: np.ndarray, split: int) -> np.ndarray:
+    """How many shingles each of the first ``split`` sets shares with each later one.
 
-    return alike
+    ``found`` has all sets one after the other. With ``split`` 0 all sets meet, and only pairs in order count.
+    """
+    n, end = len(size), split or len(size)
+    row = np.repeat(np.arange(n), size)
+    order = np.argsort(found, kind="stable")
+    found, row = found[order], row[order]
+    first = np.flatnonzero(np.concatenate(([True], found[1:] != found[:-1])))
+    count = np.diff(np.append(first, len(found)))
+    held = np.repeat(count, count)
+    few, many = (held > 1) & (held <= FEW), held > FEW
+    shingle, holder = found[few], row[few]
+    cells = []
+    for gap in range(1, FEW):
+        a, b = holder[:-gap], holder[gap:]
+        meet = (shingle[:-gap] == shingle[gap:]) & (a < end) & (b >= split)
+        cells.append(a[meet] * (n - split) + b[meet] - split)
+    shared = np.bincount(np.concatenate(cells), minlength=end * (n - split)).reshape(end, n - split)
+    column, holder = np.repeat(np.arange((count > FEW).sum()), count[count > FEW]), row[many]
+    for start in range(0, int((count > FEW).sum()), COLUMNS):
+        a, b = np.searchsorted(column, (start, start + COLUMNS))
+        x = np.zeros((n, column[b - 1] - start + 1), np.float32)
+        x[holder[a:b], column[a:b] - start] = 1
+        shared += (x[:end] @ x[split:].T).astype(np.int64)
+    return shared if split else np.triu(shared, 1)
+
+
+def _compare(percent: int):
+    """The pairs of groups that a link between two blocks, or within one, joins."""
+    def compare(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by("second").combine_chunks()
+        second = cell.column("second").to_numpy()
+        group, size = cell.column("group").to_numpy(), cell.column("n_shingles").to_numpy()
+        split = 0 if cell.column("i")[0] == cell.column("j")[0] else int((~second).sum())
+        a = b = np.zeros(0, np.int64)
+        if split < len(size) and (split or not second.any()):
+            found = np.frombuffer(b"".join(cell.column("shingles").to_pylist()), np.uint64)
+            shared = shared_shingles(found, size, split)
+            union = size[:split or len(size), None] + size[None, split:] - shared
+            a, b = np.nonzero((shared > 0) & (100 * shared >= percent * union))
+            a, b = group[a], group[b + split]
+        pairs = np.unique(np.stack((np.minimum(a, b), np.maximum(a, b)))[:, a != b], axis=1)
+        return pa.table({"a": pairs[0], "b": pairs[1]})
+
+    return compare
+
+
+def _joined_groups(texts: DataFrame, runs: DataFrame, groups: DataFrame, size: int, percent: int, stored) -> DataFrame:
+    """Pairs of groups with a link between two documents of one crowded run.
+
+    The blocks of a run meet two by two, spread over tasks. Where one group has most of a long run, its own
+    blocks don't meet each other.
+    """
+    sets = stored(texts.select("node", "text", "signature").mapInArrow(
+        _sets(size), "node long, n_shingles long, shingles binary, runs array<long>"
+    ), "sets")
+    held = sets.select("node", "n_shingles", F.explode("runs").alias("run")).join(runs, "run", "left_semi")
+    held = stored(held.join(groups, "node", "left").select("run", "node", "n_shingles", F.coalesce("component", "node").alias("group")), "runs")
+    weight = F.sum(1 / F.lit(BLOCK_ROWS) + F.col("n_shingles") / BLOCK_SHINGLES)
+    per_group = held.groupBy("run", "group").agg(F.count("*").alias("n"), weight.alias("weight"))
+    per_run = per_group.groupBy("run").agg(
+        F.max(F.struct("weight", "group")).alias("main"), F.sum("weight").alias("weight"), F.count("*").alias("groups"), F.sum("n").alias("n")
+    ).where((F.col("groups") > 1) & (F.col("n") > REACH + 1))
+    apart = (F.col("weight") > 1) & (2 * F.col("main.weight") > F.col("weight"))
+    own = F.when(apart, F.col("main.weight")).otherwise(0.0)
+    per_run = per_run.select(
+        "run", F.when(apart, F.col("main.group")).alias("main"), F.ceil(own).alias("own_blocks"),
+        F.greatest(F.ceil(F.col("weight") - own), F.lit(1)).alias("blocks"),
+    )
+    spread = lambda n: F.pmod(F.xxhash64("node"), F.col(n))
+    in_main = F.coalesce(F.col("group") == F.col("main"), F.lit(False))
+    placed = held.join(per_run, "run").withColumn("block", F.when(in_main, F.col("blocks") + spread("own_blocks")).otherwise(spread("blocks")))
+    met = F.when(in_main, F.col("blocks")).otherwise(F.col("blocks") + F.col("own_blocks")) - 1
+    cells = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), met))).select(
+        "run", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), (F.col("block") > F.col("other")).alias("second"), "node", "group"
+    )
+    cells = cells.join(sets.select("node", "n_shingles", "shingles"), "node")
+    return cells.groupBy("run", "i", "j").applyInArrow(_compare(percent), "a long, b long").distinct()
 
 
 def _confirm(size: int, percent: int):
@@ -175,14 +262,13 @@ def _components(docs: DataFrame, size: int, percent: int) -> DataFrame:
     nodes = described.where("n_shingles > 0").groupBy("node").agg(F.min("text_key").alias("text_key"), F.first("signature").alias("signature"))
     order = nodes.select("node", "signature").mapInArrow(_branches, "tree int, node long, branch binary")
     order = order.repartitionByRange("tree", "branch", "node").sortWithinPartitions("tree", "branch", "node")
-    schema = "a long, b long, near boolean, crowded boolean, tree int, branch binary"
+    schema = "a long, b long, near boolean, run long, tree int, branch binary"
     met = stored(order.mapInArrow(_neighbours, schema), "met")
     # A few rows per partition, so that one task can let the ends of each meet those of the next.
     ends = met.where("tree is not null").select("tree", F.col("a").alias("node"), "branch").distinct().repartition(1)
     across = ends.sortWithinPartitions("tree", "branch", "node").mapInArrow(_neighbours, schema)
-    pairs = stored(
-        met.unionAll(across).where("tree is null").groupBy("a", "b").agg(F.max("near").alias("near"), F.max("crowded").alias("crowded")), "pairs"
-    )
+    met = met.unionAll(stored(across, "across")).where("tree is null")
+    pairs = stored(met.groupBy("a", "b").agg(F.max("near").alias("near")), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     texts = stored(text.join(nodes.join(wanted, "node"), "text_key").dropDuplicates(["node"]).select("node", "text", "signature"), "texts")
 
@@ -200,19 +286,14 @@ def _components(docs: DataFrame, size: int, percent: int) -> DataFrame:
             F.coalesce("group_a", "a") != F.coalesce("group_b", "b")
         ).select("a", "b")
 
-    # Of the nodes that hold a shingle, the nearest to it and the farthest meet: both, if only two do.
-    crowded = pairs.where("crowded").select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    held = texts.select("node", "text").join(crowded, "node").mapInArrow(_holders(size), "shingle long, far long")
-    ends = held.groupBy("shingle").agg(F.min("far").alias("x"), F.max("far").alias("y")).where("x != y").select(
-        F.col("shingle").bitwiseXOR(F.col("x")).alias("x"), F.col("shingle").bitwiseXOR(F.col("y")).alias("y")
-    )
-    sharing = apart(ends.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
-    signature = lambda side: texts.select(F.col("node").alias(side), F.col("signature").alias(f"signature_{side}"))
-    sharing = sharing.join(signature("a"), "a").join(signature("b"), "b").mapInArrow(_alike(percent), "a long, b long")
-    rest = apart(pairs.where("not near")).unionAll(sharing).distinct()
-    groups = connected_components(links.unionAll(stored(confirmed(rest), "far-links")))
-    return described.drop("signature").join(groups, "node", "left").select(
-        "doc_id", "text_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).alias("component")
+    links = links.unionAll(stored(confirmed(apart(pairs.where("not near"))), "far-links"))
+    groups = stored(connected_components(links), "groups")
+    runs = met.where("run is not null").select("run").distinct()
+    joined = connected_components(stored(_joined_groups(texts, runs, groups, size, percent, stored), "joined-groups"))
+    joined = stored(joined.select(F.col("node").alias("group"), F.col("component").alias("whole")), "joined")
+    labelled = described.drop("signature").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    return labelled.join(joined, "group", "left").select(
+        "doc_id", "text_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("whole", "group")).alias("component")
     )
 
 
