@@ -85,3 +85,15 @@ def test_copies_that_only_their_source_links_are_one_group(spark):
     df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(df, 3, 85).collect()}
     assert [i for i, c in enumerate(want) if found[i] != c] == []
+
+
+@pytest.mark.parametrize("few", [2, 16])
+def test_shared_shingles_are_counted_for_every_pair(monkeypatch, few):
+    monkeypatch.setattr(near_duplicates, "FEW", few)
+    monkeypatch.setattr(near_duplicates, "COLUMNS", 7)
+    rng = np.random.default_rng(3)
+    held = [set(rng.integers(0, 60, 25).tolist()) for _ in range(20)]
+    found, size = np.array([s for h in held for s in sorted(h)], np.uint64), np.array([len(h) for h in held])
+    want = np.array([[len(a & b) for b in held] for a in held])
+    assert (near_duplicates.shared_shingles(found, size, 8) == want[:8, 8:]).all()
+    assert (near_duplicates.shared_shingles(found, size, 0) == np.triu(want, 1)).all()
