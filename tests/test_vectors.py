@@ -3,7 +3,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tidewater.operators import clustering
+from tidewater.operators import clustering, vectors
 from tidewater.plans import vectors as v
 
 from conftest import MEDIUM, ODD, SMALL, assert_same_rows
@@ -126,3 +126,16 @@ def test_far_points_never_share_a_cell(spark):
     found = clustering.dbscan(spark.createDataFrame(points, "id long, x double, y double"), 0.05, 5).collect()
     groups = {r.id: r.cluster for r in found}
     assert len({groups[i] for i in range(5)}) == 1 and len(set(groups.values())) == 2 and 0 not in groups.values()
+
+
+@pytest.mark.parametrize("job", [vectors.gram, vectors.pairwise_sq_distances])
+def test_all_pairs_are_formed_without_a_shuffle(spark, job):
+    x = np.random.default_rng(4).normal(size=(60, 5))
+    df = spark.createDataFrame([(i, x[i].tolist()) for i in range(60)], "id long, v array<double>")
+    whole = job(df, "id", "v", block_rows=7)
+    assert "Exchange" not in whole._jdf.queryExecution().executedPlan().toString()
+    want = {(i, j): x[i] @ x[j] if job is vectors.gram else ((x[i] - x[j]) ** 2).sum() for i in range(60) for j in range(60)}
+    half = {k: d for k, d in want.items() if k[0] <= k[1]}
+    for found, expected in ((whole, want), (job(df, "id", "v", block_rows=7, upper_triangle=True), half)):
+        rows = found.collect()
+        assert len(rows) == len(expected) and all(abs(expected[r[0], r[1]] - r[2]) < 1e-12 for r in rows)
