@@ -89,3 +89,11 @@ def test_compaction_file_count(spark, tmp_path):
 @pytest.mark.parametrize("base", [MEDIUM, ODD])
 def test_incremental_ingest(spark, base):
     assert_same_rows(p.proxy_incremental_ingest(spark, base), p.PROXY_INCREMENTAL_INGEST_SQL, base)
+
+
+def test_keyed_load_can_be_written(spark, tmp_path):
+    loaded = p.proxy_keyed_load(spark, SMALL)
+    loaded.write.parquet(str(tmp_path / "keyed"))
+    back = loaded.sparkSession.read.parquet(str(tmp_path / "keyed"))
+    assert back.columns == ["id", *p.ALL_COLUMNS] and back.count() == loaded.count() > 0
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"

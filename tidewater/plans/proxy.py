@@ -248,7 +248,8 @@ def proxy_keyed_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keyed by ``Id`` as a long; the last write in (src_file, src_line) order wins.
 
     The key is carried as ``key`` while stored: column names are case-insensitive, so ``id``
-    and ``Id`` cannot both be referenced by name inside one plan.
+    and ``Id`` cannot both be referenced by name inside one plan. The result has both, so it comes
+    from a session of its own that tells capitals apart; otherwise it could not be written.
     """
     df = proxy_log(spark, base_dir).withColumn("key", cells.as_long_id("Id"))
     good, _rejected = keyed.reject_null_keys(df, "key")
@@ -256,7 +257,9 @@ def proxy_keyed_load(spark: SparkSession, base_dir: str) -> DataFrame:
     path = scratch_path(spark, "proxy-keyed")
     keyed.create_keyed_table(latest, path, "key")
     schema = T.StructType([T.StructField("key", T.LongType(), True)] + PROXY_SCHEMA.fields)
-    stored = keyed.scan_keyed(spark, path, schema)
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", True)
+    stored = keyed.scan_keyed(exact, path, schema)
     return stored.select(F.col("key").alias("id"), *[F.col(c) for c in ALL_COLUMNS])
 
 
