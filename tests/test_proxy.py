@@ -97,3 +97,12 @@ def test_keyed_load_can_be_written(spark, tmp_path):
     back = loaded.sparkSession.read.parquet(str(tmp_path / "keyed"))
     assert back.columns == ["id", *p.ALL_COLUMNS] and back.count() == loaded.count() > 0
     assert spark.conf.get("spark.sql.caseSensitive") == "false"
+
+
+def test_compaction_moves_whole_source_files(spark, tmp_path):
+    from tidewater.sources.files import compact
+
+    spark.range(0, 8000, 1, 8).write.parquet(str(tmp_path / "parts"))
+    out = compact(spark, str(tmp_path / "parts"), str(tmp_path / "merged"), 2)
+    homes = out.selectExpr("id div 1000 as part", "_metadata.file_name as file").distinct().collect()
+    assert out.count() == 8000 and len(homes) == 8 and len({r.file for r in homes}) <= 2
