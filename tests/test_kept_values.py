@@ -4,7 +4,9 @@ import datetime as dt
 import gzip
 import io
 import tarfile
+from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tidewater.functions.cells import is_digits
 from tidewater.functions.edits import parse_edits
 from tidewater.functions.text import tokenize
 from tidewater.operators.components import connected_components
-from tidewater.operators.traceback import rows_in_windows
+from tidewater.operators.traceback import counts_in_windows, rows_in_windows
 from tidewater.sources import files
 from tidewater.sources.archives import decode_archive
 
@@ -77,3 +79,19 @@ def test_a_stream_reads_a_folder_of_part_files(spark, tmp_path):
     query = stream.writeStream.format("memory").queryName("numbers_read").trigger(availableNow=True).start()
     query.awaitTermination()
     assert spark.table("numbers_read").count() == 10
+
+
+def test_keys_in_windows_are_counted_before_they_meet_the_windows(spark):
+    """Windows of very different lengths, with rows on their bounds; nothing is shuffled after the join."""
+    r = np.random.default_rng(8)
+    hour = 3_600_000
+    rows = [(i, int(t), f"u{i % 7}" if i % 11 else None) for i, t in enumerate(r.integers(0, 900 * hour, 600))]
+    spans = [(int(a), int(a + n)) for a, n in zip(r.integers(-9 * hour, 900 * hour, 60), 10 ** r.uniform(0, 10, 60))]
+    spans += [(rows[5][1], rows[5][1]), (-(10**15), 10**15), (None, 5), (7, 5), (901 * hour, 902 * hour)]
+    df = spark.createDataFrame(rows, "id long, ms long, user string").selectExpr("id", "timestamp_millis(ms) as datetime", "user")
+    windows = spark.createDataFrame([(i, *s) for i, s in enumerate(spans)], "an_row_id long, before_start_date long, after_end_date long")
+    counted = counts_in_windows(df, windows, "user")
+    assert "Exchange" not in counted._jdf.queryExecution().executedPlan().toString().split("SortMergeJoin")[0]
+    total = Counter(u for _, _, u in rows)
+    want = Counter((w, u) for w, (a, b) in enumerate(spans) if a is not None for _, t, u in rows if u and a <= t <= b)
+    assert {(c.an_row_id, c.user): (c.rows_inside, c.all_rows) for c in counted.collect()} == {k: (n, total[k[1]]) for k, n in want.items()}

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 MIN_BUCKET_MS = 60_000
 MAX_BUCKET_MS = 7 * 24 * 3_600_000
 
+# Where keys are counted, each stretch of time is dealt out in so many parts by key.
+PARTS = 16
+
 
 def valid_windows(anomalies: DataFrame, start: str, end: str) -> DataFrame:
     """Anomalies whose bounds are both present and ordered."""
@@ -72,6 +75,48 @@ def rows_in_windows(
     return joined.select(window_id, *rows.columns)
 
 
+def counts_in_windows(
+    rows: DataFrame, anomalies: DataFrame, key: str, ts: str = "datetime", start: str = "before_start_date", end: str = "after_end_date"
+) -> DataFrame:
+    """Each window's columns with every ``key`` that has a row inside: ``rows_inside``, and ``all_rows`` of that key.
+
+    A window belongs to the stretch of time that it starts in, of a length no shorter than its own, so it ends in the
+    next one at the latest. Each key's times in two such stretches are gathered first and then meet the windows, so
+    the work before the result grows with the rows, not with the pairs of windows and keys.
+    """
+    windows = valid_windows(anomalies, start, end)
+    shortest = pick_bucket_ms(windows, start, end) * 1000
+    timed = rows.where(F.col(ts).isNotNull() & F.col(key).isNotNull()).select(key, F.unix_micros(ts).alias("__us"))
+    first, last = timed.agg(F.min("__us"), F.max("__us")).first()
+    if first is None:
+        first, last = 0, -1
+    steps = [shortest]
+    while steps[-1] < last - first:
+        steps.append(steps[-1] * 4)
+    length, level = F.col("__hi") - F.col("__lo"), F.lit(steps[-1])
+    for step in reversed(steps[:-1]):
+        level = F.when(length <= step, step).otherwise(level)
+    bound = lambda c: F.col(c).cast("decimal(38,0)") * 1000
+    cut = windows.withColumn("__lo", F.greatest(bound(start), F.lit(first)).cast("long")).withColumn(
+        "__hi", F.least(bound(end), F.lit(last)).cast("long")
+    ).where("__lo <= __hi").withColumn("__step", level.cast("long"))
+    used = [r[0] for r in cut.select("__step").distinct().collect()]
+    begin = lambda c: F.col(c) - F.pmod(c, "__step")
+    cut = cut.withColumn("__begin", begin("__lo")).withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    totals = timed.groupBy(key).agg(F.count(F.lit(1)).alias("all_rows"))
+    placed = timed.join(totals, key).withColumn("__step", F.explode(F.array(*[F.lit(s) for s in used]).cast("array<bigint>")))
+    placed = placed.withColumn("__begin", F.explode(F.array(begin("__us"), begin("__us") - F.col("__step"))))
+    times = placed.groupBy("__step", "__begin", key).agg(
+        F.collect_list("__us").alias("__times"), F.min("__us").alias("__first"), F.max("__us").alias("__last"),
+        F.max("all_rows").alias("all_rows"),
+    )
+    times = times.withColumn("__part", F.pmod(F.xxhash64(key), F.lit(PARTS)).cast("int"))
+    met = times.join(cut.hint("merge"), ["__step", "__begin", "__part"]).where("__first <= __hi and __last >= __lo")
+    within = F.size(F.filter("__times", lambda t: (t >= F.col("__lo")) & (t <= F.col("__hi"))))
+    inside = F.when((F.col("__first") >= F.col("__lo")) & (F.col("__last") <= F.col("__hi")), F.size("__times")).otherwise(within).cast("long")
+    return met.select(*anomalies.columns, key, inside.alias("rows_inside"), "all_rows").where("rows_inside > 0")
+
+
 def flag_linked(traced: DataFrame, links: DataFrame, window_id: str, row_id: str, name: str = "linked") -> DataFrame:
     """Add ``name``: whether the (window, row) pair is among the links (repeats count once)."""
     pairs = links.select(window_id, row_id).distinct().withColumn(name, F.lit(True))
