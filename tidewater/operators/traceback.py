@@ -1,16 +1,15 @@
 """Anomaly traceback: every row inside an anomaly's time window, flagged when the anomaly links it.
 
-A bare range condition plans as a nested loop. Instead both sides get time buckets: a row falls in
-exactly one bucket, a window is exploded to the buckets it overlaps, and the join is an equi-join
-on the bucket followed by the exact range test. Because each row has one bucket, no pair can be
-produced twice. The bucket width is picked near the median window length. Windows are cut to the time
-that the rows cover, and longer ones use buckets 32, 1,024 and more times as wide, so a window never
-spans more than 33 buckets, however long it is.
+A bare range condition plans as a nested loop. Instead time is cut into stretches, and a window belongs to the
+stretch that it starts in, of a length no shorter than its own, so it ends in the next one at the latest. Each row
+goes to its own stretch and the one before, and an equi-join on the stretch is followed by the exact range test.
+A window is in one stretch, so no pair can be produced twice, and all of a window's rows come out together.
+The pairs can be many times the rows, so nothing is shuffled after they are formed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Bucket width bounds, in milliseconds.
@@ -33,6 +32,36 @@ def pick_bucket_ms(windows: DataFrame, start: str, end: str) -> int:
     return int(min(max(median, MIN_BUCKET_MS), MAX_BUCKET_MS))
 
 
+def _stretches(windows: DataFrame, start: str, end: str, first: int, last: int, shortest: int) -> tuple[DataFrame, list[int]]:
+    """Windows that reach into the time from ``first`` to ``last``, with the stretch that each starts in.
+
+    ``__lo`` and ``__hi`` are a window's bounds within that time, ``__begin`` and ``__step`` its stretch's start and
+    length, all in microseconds. The lengths in use are returned too.
+    """
+    steps = [shortest]
+    while steps[-1] < last - first:
+        steps.append(steps[-1] * 4)
+    length, level = F.col("__hi") - F.col("__lo"), F.lit(steps[-1])
+    for step in reversed(steps[:-1]):
+        level = F.when(length <= step, step).otherwise(level)
+    bound = lambda c: F.col(c).cast("decimal(38,0)") * 1000
+    cut = windows.withColumn("__lo", F.greatest(bound(start), F.lit(first)).cast("long")).withColumn(
+        "__hi", F.least(bound(end), F.lit(last)).cast("long")
+    ).where("__lo <= __hi").withColumn("__step", level.cast("long"))
+    used = sorted(r[0] for r in cut.select("__step").distinct().collect())
+    return cut.withColumn("__begin", _begin("__lo")), used
+
+
+def _begin(time: str) -> Column:
+    return F.col(time) - F.pmod(F.col(time), F.col("__step"))
+
+
+def _placed(rows: DataFrame, used: list[int]) -> DataFrame:
+    """Rows with a time ``__us``, once for each stretch whose windows may hold it."""
+    placed = rows.withColumn("__step", F.explode(F.array(*[F.lit(s) for s in used]).cast("array<bigint>")))
+    return placed.withColumn("__begin", F.explode(F.array(_begin("__us"), _begin("__us") - F.col("__step"))))
+
+
 def rows_in_windows(
     rows: DataFrame,
     anomalies: DataFrame,
@@ -44,35 +73,20 @@ def rows_in_windows(
 ) -> DataFrame:
     """``(window_id, *rows columns)`` for every row whose time lies in the window (inclusive).
 
-    Window bounds are epoch milliseconds; row times are compared at full (microsecond) precision.
+    Window bounds are epoch milliseconds; row times are compared at full (microsecond) precision. ``bucket_ms`` is
+    the length of the shortest stretches. Each window's rows are in one partition.
     """
     windows = valid_windows(anomalies, start, end).select(window_id, start, end)
-    width = bucket_ms or pick_bucket_ms(windows, start, end)
-    us = F.unix_micros(F.col(ts))
-    first, last = rows.agg(F.min(us), F.max(us)).first()
+    shortest = bucket_ms or pick_bucket_ms(windows, start, end)
+    timed = rows.where(F.col(ts).isNotNull()).withColumn("__us", F.unix_micros(F.col(ts)))
+    first, last = timed.agg(F.min("__us"), F.max("__us")).first()
     if first is None:
         first, last = 0, -1
-    low = F.greatest(F.col(start).cast("decimal(38,0)") * 1000, F.lit(first)).cast("long")
-    high = F.least(F.col(end).cast("decimal(38,0)") * 1000, F.lit(last)).cast("long")
-    levels = 1
-    while (last - first) // (width * 1000 * 32**levels) > 0:
-        levels += 1
-    step = lambda level: width * 1000 * 32**level
-    level = F.lit(levels - 1)
-    for k in reversed(range(levels - 1)):
-        level = F.when((F.col("__hi") - F.col("__lo")) <= 32 * step(k), k).otherwise(level)
-    cut = windows.select(window_id, low.alias("__lo"), high.alias("__hi")).where("__lo <= __hi").withColumn("__level", level)
-    widths = F.array(*[F.lit(step(k)).cast("long") for k in range(levels)])
-    place = lambda c, k: F.floor(F.col(c) / widths[k]).cast("long")
-    exploded = cut.withColumn("__bucket", F.explode(F.sequence(place("__lo", F.col("__level")), place("__hi", F.col("__level")))))
-    used = sorted(r[0] for r in cut.select("__level").distinct().collect())
-    keyed = rows.where(F.col(ts).isNotNull()).withColumn("__us", us)
-    keyed = keyed.withColumn("__level", F.explode(F.array(*[F.lit(k) for k in used]).cast("array<int>")))
-    keyed = keyed.withColumn("__bucket", place("__us", F.col("__level")))
-    joined = keyed.join(exploded, ["__level", "__bucket"], "inner").where(
-        (F.col("__us") >= F.col("__lo")) & (F.col("__us") <= F.col("__hi"))
-    )
-    return joined.select(window_id, *rows.columns)
+    cut, used = _stretches(windows, start, end, first, last, shortest * 1000)
+    # The hint keeps Spark from joining the rows where they are, which would scatter each window's rows.
+    cut = cut.select(window_id, "__lo", "__hi", "__step", "__begin").hint("merge")
+    met = _placed(timed, used).join(cut, ["__step", "__begin"]).where("__us >= __lo and __us <= __hi")
+    return met.select(window_id, *rows.columns)
 
 
 def counts_in_windows(
@@ -80,9 +94,8 @@ def counts_in_windows(
 ) -> DataFrame:
     """Each window's columns with every ``key`` that has a row inside: ``rows_inside``, and ``all_rows`` of that key.
 
-    A window belongs to the stretch of time that it starts in, of a length no shorter than its own, so it ends in the
-    next one at the latest. Each key's times in two such stretches are gathered first and then meet the windows, so
-    the work before the result grows with the rows, not with the pairs of windows and keys.
+    Each key's times in two stretches are gathered first and then meet the windows, so the work before the result
+    grows with the rows, not with the pairs of windows and keys.
     """
     windows = valid_windows(anomalies, start, end)
     shortest = pick_bucket_ms(windows, start, end) * 1000
@@ -90,22 +103,10 @@ def counts_in_windows(
     first, last = timed.agg(F.min("__us"), F.max("__us")).first()
     if first is None:
         first, last = 0, -1
-    steps = [shortest]
-    while steps[-1] < last - first:
-        steps.append(steps[-1] * 4)
-    length, level = F.col("__hi") - F.col("__lo"), F.lit(steps[-1])
-    for step in reversed(steps[:-1]):
-        level = F.when(length <= step, step).otherwise(level)
-    bound = lambda c: F.col(c).cast("decimal(38,0)") * 1000
-    cut = windows.withColumn("__lo", F.greatest(bound(start), F.lit(first)).cast("long")).withColumn(
-        "__hi", F.least(bound(end), F.lit(last)).cast("long")
-    ).where("__lo <= __hi").withColumn("__step", level.cast("long"))
-    used = [r[0] for r in cut.select("__step").distinct().collect()]
-    begin = lambda c: F.col(c) - F.pmod(c, "__step")
-    cut = cut.withColumn("__begin", begin("__lo")).withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    cut, used = _stretches(windows, start, end, first, last, shortest)
+    cut = cut.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
     totals = timed.groupBy(key).agg(F.count(F.lit(1)).alias("all_rows"))
-    placed = timed.join(totals, key).withColumn("__step", F.explode(F.array(*[F.lit(s) for s in used]).cast("array<bigint>")))
-    placed = placed.withColumn("__begin", F.explode(F.array(begin("__us"), begin("__us") - F.col("__step"))))
+    placed = _placed(timed.join(totals, key), used)
     times = placed.groupBy("__step", "__begin", key).agg(
         F.collect_list("__us").alias("__times"), F.min("__us").alias("__first"), F.max("__us").alias("__last"),
         F.max("all_rows").alias("all_rows"),
@@ -117,10 +118,15 @@ def counts_in_windows(
     return met.select(*anomalies.columns, key, inside.alias("rows_inside"), "all_rows").where("rows_inside > 0")
 
 
-def flag_linked(traced: DataFrame, links: DataFrame, window_id: str, row_id: str, name: str = "linked") -> DataFrame:
-    """Add ``name``: whether the (window, row) pair is among the links (repeats count once)."""
-    pairs = links.select(window_id, row_id).distinct().withColumn(name, F.lit(True))
-    return traced.join(pairs, [window_id, row_id], "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
+def with_linking_windows(rows: DataFrame, links: DataFrame, window_id: str, row_id: str, name: str = "linked_by") -> DataFrame:
+    """``rows`` with the different windows that link each one, null where none does."""
+    return rows.join(links.groupBy(row_id).agg(F.collect_set(window_id).alias(name)), row_id, "left")
+
+
+def flag_linked(traced: DataFrame, window_id: str, linked_by: str = "linked_by", name: str = "linked") -> DataFrame:
+    """Replace the windows that link a row by ``name``: whether the row's own window is among them."""
+    linked = F.coalesce(F.array_contains(linked_by, F.col(window_id)), F.lit(False))
+    return traced.withColumn(name, linked).drop(linked_by)
 
 
 def traceback_counts(traced: DataFrame, anomalies: DataFrame, window_id: str, extra: list[str]) -> DataFrame:
