@@ -48,3 +48,9 @@ def test_vectors_from_text_take_part_only_if_every_number_is_finite(spark):
 
 def test_no_vectors(spark):
     assert nearest.nearest_vectors(spark.createDataFrame([], "id long, vector array<double>")).collect() == []
+
+
+def test_vectors_are_not_shuffled_to_each_other(spark):
+    df = spark.range(100).selectExpr("id", "array(cast(id as double), id % 7.0d) as vector")
+    plan = nearest.nearest_vectors(df, 3, 16)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1  # of the neighbours found, to rank them

@@ -3,7 +3,8 @@
 Vectors are placed by their distance to the nearest of some pivots and packed into blocks, each a ring around
 its pivot. By the triangle inequality no vector of a ring can be nearer to q than the difference between q's
 own distance to the pivot and the ring's. A vector's ``k`` nearest within its own block give the first bound;
-it then only meets the blocks whose ring may hold something nearer.
+it then only meets the blocks whose ring may hold something nearer. Blocks meet in a Cartesian product of their stored
+files, so vectors are never shuffled to each other.
 """
 
 from __future__ import annotations
@@ -23,8 +24,11 @@ PIVOTS = 256
 BLOCK_ROWS = 1024
 BLOCK_VALUES = 1 << 20
 
+#: Share of a distance that rounding may change.
+SLACK = 1e-9
+
 _BLOCK = "block long, width int, pivot int, near double, far double, ids binary, vectors binary"
-_VISIT = "block long, width int, own boolean, queries binary, wanted binary, reach binary"
+_ASKING = "asking long, asking_width int, queries binary, wanted binary, reach binary, low array<double>, high array<double>"
 
 
 def usable_vectors(df: DataFrame, id_column: str, vector: Column) -> DataFrame:
@@ -103,63 +107,90 @@ def _pack(batches, block_rows: int):
         yield block()
 
 
-def _visits(batches, pivots: Pivots, rings: dict[int, tuple[np.ndarray, ...]], k: int):
-    """For each block the vectors that must look into it, with the distance that it has to beat."""
+def _reaches(batches, pivots: Pivots, k: int):
+    """Each block with the distance that a new neighbour of each vector has to beat.
+
+    ``low`` and ``high`` tell for each pivot between which distances from it such a neighbour can lie.
+    """
     for batch in batches:
         for row in batch.to_pylist():
             x = np.frombuffer(row["vectors"]).reshape(-1, row["width"])
-            ids = np.frombuffer(row["ids"], np.int64)
             reach = np.full(len(x), np.inf)
             if len(x) > k:
                 d = _distances(x, x)
                 np.fill_diagonal(d, np.inf)
                 others = np.argpartition(d, k - 1, axis=1)[:, :k]
                 reach = np.sqrt(np.max([((x - x[others[:, j]]) ** 2).sum(axis=1) for j in range(k)], axis=0))
-            blocks, pivot, near, far = rings[row["width"]]
-            for p in np.unique(pivot):
-                away = pivots.away(x, np.full(len(x), p))[:, None]
-                at = np.flatnonzero(pivot == p)
-                slack = 1e-9 * (away + far[at])
-                # Something at the same distance as the k-th found so far is no gain.
-                useless = np.maximum(np.maximum(away - far[at], near[at] - away) - slack, 0) >= reach[:, None]
-                for b, none in zip(at, useless.T):
-                    own = blocks[b] == row["block"]
-                    wanted = np.arange(len(x)) if own else np.flatnonzero(~none)
-                    if len(wanted):
-                        yield pa.record_batch({
-                            "block": [blocks[b]], "width": pa.array([row["width"]], pa.int32()), "own": [own],
-                            "queries": [ids[wanted].tobytes()], "wanted": [x[wanted].tobytes()], "reach": [reach[wanted].tobytes()],
-                        })
-
-
-def _compare(batches, k: int):
-    """The up to ``k`` nearest of one block for each of its visitors."""
+            # Something at the same distance as the k-th found so far is no gain.
+            some = np.flatnonzero(reach > 0)
+            low, high = [], []
+            for p in range(len(pivots.wide(row["width"]))):
+                away = pivots.away(x[some], np.full(len(some), p))
+                low.append(np.min(away * (1 - SLACK) - reach[some], initial=np.inf))
+                high.append(np.max(away * (1 + SLACK) + reach[some], initial=-np.inf))
+            yield pa.record_batch({
+                "asking": [row["block"]], "asking_width": pa.array([row["width"]], pa.int32()), "queries": [row["ids"]],
+                "wanted": [row["vectors"]], "reach": [reach.tobytes()], "low": [low], "high": [high],
+            })
+
+
+def _compare(batches, pivots: Pivots, k: int):
+    """The up to ``k`` nearest for each vector of a block among the blocks that it meets one after the other."""
+    asking, found = None, None
+
+    def nearest():
+        of, ids, d2 = found
+        return pa.record_batch([pa.array(queries[of]), pa.array(ids), pa.array(d2)], ["vec_id", "neighbour_id", "d2"])
+
     for batch in batches:
-        for row in batch.to_pylist():
-            q, x = (np.frombuffer(row[c]).reshape(-1, row["width"]) for c in ("wanted", "vectors"))
-            queries, ids = np.frombuffer(row["queries"], np.int64), np.frombuffer(row["ids"], np.int64)
-            d = _distances(q, x)
-            if row["own"]:
-                np.fill_diagonal(d, np.inf)
+        for at in range(batch.num_rows):
+            row = {name: batch.column(name)[at].as_py() for name in ("asking", "block", "pivot", "near", "far", "ids", "vectors")}
+            if row["asking"] != asking:
+                if found:
+                    yield nearest()
+                asking, width = row["asking"], batch.column("asking_width")[at].as_py()
+                queries, q, limit = (np.frombuffer(batch.column(c)[at].as_py(), t) for c, t in (("queries", np.int64), ("wanted", float), ("reach", float)))
+                q, limit = q.reshape(-1, width), limit.copy()
+                found = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+            x, ids = np.frombuffer(row["vectors"]).reshape(-1, width), np.frombuffer(row["ids"], np.int64)
+            asks = np.arange(len(q))
+            if row["block"] != asking:
+                away = pivots.away(q, np.full(len(q), row["pivot"]))
+                least = np.maximum(away - row["far"], row["near"] - away) - SLACK * (away + row["far"])
+                asks = np.flatnonzero(np.maximum(least, 0) < limit)
+            if not len(asks):
+                continue
             # Rounding can move a distance by far less than this share of the vectors' lengths.
-            slack = 1e-6 * (np.linalg.norm(q, axis=1) + np.linalg.norm(x, axis=1).max())
-            limit = np.frombuffer(row["reach"])
-            if len(x) > k:
-                limit = np.minimum(limit, np.partition(d, k - 1, axis=1)[:, k - 1])
-            a, b = np.nonzero(~(d > (limit + slack)[:, None]) & (queries[:, None] != ids[None, :]))
-            d2 = np.concatenate([np.zeros(0)] + [((q[a[i:i + 65536]] - x[b[i:i + 65536]]) ** 2).sum(axis=1) for i in range(0, len(a), 65536)])
-            order = np.lexsort((ids[b], d2, a))
-            a, b, d2 = a[order], b[order], d2[order]
-            first = np.arange(len(a)) - np.searchsorted(a, a) < k
-            yield pa.record_batch([pa.array(queries[a[first]]), pa.array(ids[b[first]]), pa.array(d2[first])], ["vec_id", "neighbour_id", "d2"])
+            squares, norms = (x * x).sum(axis=1), np.linalg.norm(q[asks], axis=1)
+            within = limit[asks] + 1e-6 * (norms + np.sqrt(squares.max()))
+            # a is within reach of b when 2ab - bb >= aa - reach * reach.
+            close = np.column_stack((q[asks], np.ones(len(asks)))) @ np.column_stack((x, squares / -2)).T
+            a, b = np.nonzero(~(close < ((norms * norms - within * within) / 2)[:, None]))
+            a = asks[a]
+            other = queries[a] != ids[b]
+            a, b = a[other], b[other]
+            if not len(a):
+                continue
+            d2 = [((q[a[i:i + 65536]] - x[b[i:i + 65536]]) ** 2).sum(axis=1) for i in range(0, len(a), 65536)]
+            gains = np.zeros(len(q), bool)
+            gains[a] = True
+            old = gains[found[0]]
+            of, ids, d2 = (np.concatenate(c) for c in ((found[0][old], a), (found[1][old], ids[b]), (found[2][old], *d2)))
+            order = np.lexsort((ids, d2, of))
+            of, ids, d2 = of[order], ids[order], d2[order]
+            place = np.arange(len(of)) - np.searchsorted(of, of)
+            found = tuple(np.concatenate((f[~old], new[place < k])) for f, new in zip(found, (of, ids, d2)))
+            last = place == k - 1
+            limit[of[last]] = np.minimum(limit[of[last]], np.sqrt(d2[last]))
+    if found:
+        yield nearest()
 
 
 def nearest_vectors(vectors: DataFrame, k: int = 10, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``vec_id, rank, neighbour_id, d2`` of each vector's ``k`` nearest others, from rows of ``id, vector``.
 
     ``vectors`` are those of ``usable_vectors``, with different ids. Only vectors of one length are compared.
-    ``d2`` is the squared distance; equal ones go by the smaller id among those found. The driver holds the pivots
-    and one small entry per block.
+    ``d2`` is the squared distance; equal ones go by the smaller id among those found. The driver holds the pivots.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -171,12 +202,14 @@ def nearest_vectors(vectors: DataFrame, k: int = 10, block_rows: int = BLOCK_ROW
     path = scratch_path(spark, "vector-blocks")
     placed.repartitionByRange(*around).sortWithinPartitions(*around).mapInArrow(lambda b: _pack(b, block_rows), _BLOCK).write.parquet(path)
     blocks = spark.read.parquet(path)
-    listed: dict[int, list] = {}
-    for width, *ring in blocks.select("width", "block", "pivot", "near", "far").toLocalIterator():
-        listed.setdefault(width, []).append(ring)
-    rings = {w: tuple(np.array(c) for c in zip(*rows)) for w, rows in listed.items()}
-    visits = blocks.mapInArrow(lambda b: _visits(b, pivots, rings, k), _VISIT)
-    met = visits.join(blocks.select("block", "ids", "vectors"), "block")
-    found = met.mapInArrow(lambda b: _compare(b, k), "vec_id long, neighbour_id long, d2 double")
+    asking = scratch_path(spark, "vector-reaches")
+    blocks.mapInArrow(lambda b: _reaches(b, pivots, k), _ASKING).write.parquet(asking)
+    bound = lambda side: F.get(side, F.col("pivot"))
+    nearer = (bound("low") < F.col("far") * (1 + SLACK)) & (bound("high") > F.col("near") - F.col("far") * SLACK)
+    # The hint keeps Spark from sending all vectors through the driver.
+    met = spark.read.parquet(asking).crossJoin(blocks.hint("shuffle_replicate_nl")).where(
+        (F.col("width") == F.col("asking_width")) & ((F.col("block") == F.col("asking")) | nearer)
+    ).drop("low", "high")
+    found = met.mapInArrow(lambda b: _compare(b, pivots, k), "vec_id long, neighbour_id long, d2 double")
     best = Window.partitionBy("vec_id").orderBy("d2", "neighbour_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("vec_id", "rank", "neighbour_id", "d2")
