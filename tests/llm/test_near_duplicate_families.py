@@ -97,3 +97,29 @@ def test_shared_shingles_are_counted_for_every_pair(monkeypatch, few):
     want = np.array([[len(a & b) for b in held] for a in held])
     assert (near_duplicates.shared_shingles(found, size, 8) == want[:8, 8:]).all()
     assert (near_duplicates.shared_shingles(found, size, 0) == np.triu(want, 1)).all()
+
+
+@pytest.mark.parametrize("percent", [40, 80, 85, 95])
+def test_linked_sets_have_a_part_in_common(percent):
+    """Pairs of random sets that are as far apart as a link allows."""
+    rng, pairs = np.random.default_rng(percent), []
+    for n in np.exp(rng.uniform(1, 6, 1000)).astype(int):
+        gone = int(rng.integers(0, n * (100 - percent) // 100 + 1))
+        new = 100 * (n - gone) // percent - n
+        a, more = rng.integers(0, 1 << 63, n).astype(np.uint64), rng.integers(0, 1 << 63, new).astype(np.uint64)
+        if gone or new:
+            pairs += [np.sort(a), np.sort(np.concatenate((a[gone:], more)))]
+    at = np.concatenate(([0], np.cumsum([len(x) for x in pairs])))
+    row, part = near_duplicates.common_parts(np.concatenate(pairs), at, percent)
+    held = [set() for _ in pairs]
+    for i, p in zip(row.tolist(), part.tolist()):
+        held[i].add(p)
+    assert len(pairs) > 500 and all(a & b for a, b in zip(held[::2], held[1::2]))
+
+
+def test_links_that_the_forest_misses_are_found(spark):
+    """Five pairs at a similarity of exactly 0.85 that begin alike in no tree, found by trying 600,000 such pairs."""
+    missed = [20334, 207642, 424641, 459192, 573887]
+    texts = [(n * 10 + k, " ".join(f"{i}w{j}" for j in range(length))) for n, i in enumerate(missed) for k, length in enumerate((19, 22))]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string"), 3, 85).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i // 10 * 10 for i, _ in texts}

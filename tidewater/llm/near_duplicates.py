@@ -5,10 +5,17 @@ in it share the longest prefixes, however dense or sparse their region is, so do
 their neighbours in every tree instead of with whole buckets. In a crowded region, such as a family of
 texts on one template, linked documents can stand far apart. There, all documents of different groups that
 begin alike in a tree are compared, block by block. Every link is confirmed on the full shingle sets.
+
+The forest misses a few links in a million by chance. An exact search finds those: each set is cut into more
+parts than two linked sets can differ in, so that linked sets have a part in common. Documents that share a
+part and are still in different groups are compared.
 """
 
 from __future__ import annotations
 
+import functools
+import itertools
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +33,8 @@ REACH = 8
 
 #: Documents and shingles that a block of a crowded run has at most, about.
 BLOCK_ROWS, BLOCK_SHINGLES = 1024, 1 << 20
+#: Bits of a set's sketch. They tell most unlinked sets of up to about 2,500 shingles apart; longer ones are compared in full.
+SKETCH = 1024
 #: Shingles that more documents of a block pair hold are counted by matrix products, so many at a time.
 FEW, COLUMNS = 16, 4096
 
@@ -128,18 +137,140 @@ def _neighbours(batches):
     yield ends(slice(None))
 
 
+def _crowds(batches):
+    """The number of each tree's run that a row is in."""
+    for batch in batches:
+        n = batch.num_rows
+        branch = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8).reshape(n * TREES, 2 * DEPTH)
+        run = _runs(np.tile(np.arange(TREES), n), branch)
+        yield pa.record_batch({
+            "node": np.repeat(batch.column("node").to_numpy(), TREES),
+            "n_shingles": np.repeat(batch.column("n_shingles").to_numpy(), TREES), "run": run,
+        })
+
+
+@functools.cache
+def _cuts(least: int, differ: int) -> int:
+    """Into how many parts to cut sets of ``least`` or more shingles, so that over ``differ`` of them are hardly ever empty.
+
+    0 if no number does.
+    """
+    for parts in range(differ + 1, 2 * least + 1):
+        empty = parts * np.exp(-least / parts)
+        if empty + 2 * np.sqrt(empty) < parts - differ:
+            return parts
+    return 0
+
+
+def common_parts(found: np.ndarray, at: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and hashes of parts of their sets; two different sets that are linked have a hash in common.
+
+    Sets of similar size are cut alike, by hashes of their shingles, and each set also like the next smaller ones.
+    Linked sets differ in fewer shingles than there are parts, so some parts are equal. A set with so many empty
+    parts that all equal ones may be empty is cut once more in another way; so is then its partner. Where sets may
+    differ too much for that, their lowest shingles are the parts: linked sets share one of them.
+    """
+    count = np.diff(at)
+    rows, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    least = 1
+    while least <= count.max(initial=0):
+        above = 100 * least // percent + 1
+        differ = (above - 1) * (100 - percent) // percent
+        if not differ:
+            least = above
+            continue
+        left = np.flatnonzero((count >= least) & (count * percent <= 100 * (above - 1)))
+        parts = _cuts(least, differ)
+        for way in itertools.count():
+            if not len(left):
+                break
+            n = count[left]
+            owner, rank = np.repeat(np.arange(len(left)), n), np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            shingle = found[np.repeat(at[left], n) + rank]
+            salt = mix(np.array([(least << 20) + way], np.uint64))
+            if not parts:
+                low = rank <= (n * (100 - percent) // 100)[owner]
+                rows.append(left[owner[low]])
+                hashes.append(mix(shingle[low] ^ salt))
+                break
+            shingle = mix(shingle ^ salt)
+            place = owner * parts + ((shingle >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+            total = np.zeros(len(left) * parts, np.uint64)
+            np.add.at(total, place, mix(shingle))
+            full = np.bincount(place, minlength=len(total)) > 0
+            rows.append(left[np.flatnonzero(full) // parts])
+            hashes.append(mix(total[full] ^ salt))
+            left = left[full.reshape(-1, parts).sum(axis=1) <= differ]
+        least = above
+    return np.concatenate(rows), np.concatenate(hashes)
+
+
+def sketches(found: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """``SKETCH`` bits of each set, each flipped by some shingles: sets differ in at least as many shingles as bits."""
+    words = SKETCH // 64
+    out = np.zeros((len(at) - 1) * words, np.uint64)
+    place = np.repeat(np.arange(len(at) - 1), np.diff(at)) * words + (found >> np.uint64(6)).astype(np.int64) % words
+    np.bitwise_xor.at(out, place, np.uint64(1) << (found & np.uint64(63)))
+    return out.reshape(-1, words)
+
+
+def _parts(size: int, percent: int):
+    """Each text's parts and sketch."""
+    def parts(batches):
+        for batch in slices(batches):
+            found, at = shingle_sets(batch.column("text"), size)
+            row, part = common_parts(found, at, percent)
+            order = np.argsort(row, kind="stable")
+            ends = np.searchsorted(row[order], np.arange(len(at))).astype(np.int32)
+            yield pa.record_batch({
+                "node": batch.column("node"), "n_shingles": np.diff(at).astype(np.int64),
+                "sketch": pa.array([x.tobytes() for x in sketches(found, at)], pa.binary()),
+                "runs": pa.ListArray.from_arrays(pa.array(ends), pa.array(part[order].view(np.int64))),
+            })
+
+    return parts
+
+
+def _alike(percent: int):
+    """Pairs of rows of one run, but different groups, that are linked as far as their sketches tell. Runs come in order."""
+    def pairs(run, node, group, size, sketch):
+        place = np.arange(len(run)) - np.searchsorted(run, run)
+        second, gap = np.flatnonzero(place), 1
+        found = [np.zeros((2, 0), np.int64)]
+        while len(second):
+            b = second[group[second] != group[second - gap]]
+            a = b - gap
+            differ = np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=1, dtype=np.int64)
+            near = differ * (100 + percent) <= (size[a] + size[b]) * (100 - percent)
+            found.append(np.sort((node[a[near]], node[b[near]]), axis=0))
+            gap += 1
+            second = second[place[second] >= gap]
+        a, b = np.unique(np.concatenate(found, axis=1), axis=1)
+        return pa.record_batch({"a": a, "b": b})
+
+    def alike(batches):
+        held = [np.zeros(0, np.int64)] * 4 + [np.zeros((0, SKETCH // 64), np.uint64)]
+        for batch in batches:
+            new = [batch.column(c).to_numpy() for c in ("run", "node", "group", "n_shingles")]
+            new.append(np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint64).reshape(-1, SKETCH // 64))
+            held = [np.concatenate(x) for x in zip(held, new)]
+            whole = np.searchsorted(held[0], held[0][-1:])
+            if whole.any():
+                yield pairs(*[x[:whole[0]] for x in held])
+                held = [x[whole[0]:] for x in held]
+        yield pairs(*held)
+
+    return alike
+
+
 def _sets(size: int):
-    """Each text's shingles and the number of each tree's run that it is in."""
+    """Each text's shingles."""
     def sets(batches):
         for batch in slices(batches):
             found, at = shingle_sets(batch.column("text"), size)
-            n = batch.num_rows
-            branch = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8).reshape(n * TREES, 2 * DEPTH)
-            run = _runs(np.tile(np.arange(TREES), n), branch)
             yield pa.record_batch({
                 "node": batch.column("node"), "n_shingles": np.diff(at).astype(np.int64),
                 "shingles": pa.array([found[a:b].tobytes() for a, b in zip(at[:-1], at[1:])], pa.binary()),
-                "runs": pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * TREES, pa.int32()), pa.array(run)),
             })
 
     return sets
@@ -194,22 +325,17 @@ def _compare(percent: int):
     return compare
 
 
-def _joined_groups(texts: DataFrame, runs: DataFrame, groups: DataFrame, size: int, percent: int, stored) -> DataFrame:
-    """Pairs of groups with a link between two documents of one crowded run.
+def _joined_groups(held: DataFrame, texts: DataFrame, most: int, size: int, percent: int, stored) -> DataFrame:
+    """Pairs of groups with a link between two documents of one run of ``held(run, node, n_shingles, group)``.
 
-    The blocks of a run meet two by two, spread over tasks. Where one group has most of a long run, its own
-    blocks don't meet each other.
+    Runs of at most ``most`` documents are left out. The blocks of a run meet two by two, spread over tasks. Where
+    one group has most of a long run, its own blocks don't meet each other.
     """
-    sets = stored(texts.select("node", "text", "signature").mapInArrow(
-        _sets(size), "node long, n_shingles long, shingles binary, runs array<long>"
-    ), "sets")
-    held = sets.select("node", "n_shingles", F.explode("runs").alias("run")).join(runs, "run", "left_semi")
-    held = stored(held.join(groups, "node", "left").select("run", "node", "n_shingles", F.coalesce("component", "node").alias("group")), "runs")
     weight = F.sum(1 / F.lit(BLOCK_ROWS) + F.col("n_shingles") / BLOCK_SHINGLES)
     per_group = held.groupBy("run", "group").agg(F.count("*").alias("n"), weight.alias("weight"))
     per_run = per_group.groupBy("run").agg(
         F.max(F.struct("weight", "group")).alias("main"), F.sum("weight").alias("weight"), F.count("*").alias("groups"), F.sum("n").alias("n")
-    ).where((F.col("groups") > 1) & (F.col("n") > REACH + 1))
+    ).where((F.col("groups") > 1) & (F.col("n") > most))
     apart = (F.col("weight") > 1) & (2 * F.col("main.weight") > F.col("weight"))
     own = F.when(apart, F.col("main.weight")).otherwise(0.0)
     per_run = per_run.select(
@@ -219,11 +345,14 @@ def _joined_groups(texts: DataFrame, runs: DataFrame, groups: DataFrame, size: i
     spread = lambda n: F.pmod(F.xxhash64("node"), F.col(n))
     in_main = F.coalesce(F.col("group") == F.col("main"), F.lit(False))
     placed = held.join(per_run, "run").withColumn("block", F.when(in_main, F.col("blocks") + spread("own_blocks")).otherwise(spread("blocks")))
+    placed = stored(placed.drop("n_shingles"))
+    sets = texts.join(placed.select("node").distinct(), "node", "left_semi").select("node", "text")
+    sets = stored(sets.mapInArrow(_sets(size), "node long, n_shingles long, shingles binary"))
     met = F.when(in_main, F.col("blocks")).otherwise(F.col("blocks") + F.col("own_blocks")) - 1
     cells = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), met))).select(
         "run", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), (F.col("block") > F.col("other")).alias("second"), "node", "group"
     )
-    cells = cells.join(sets.select("node", "n_shingles", "shingles"), "node")
+    cells = cells.join(sets, "node")
     return cells.groupBy("run", "i", "j").applyInArrow(_compare(percent), "a long, b long").distinct()
 
 
@@ -249,36 +378,40 @@ def _components(docs: DataFrame, size: int, percent: int) -> DataFrame:
     ship_package(spark)
     folder = scratch_path(spark, "near-duplicates")
 
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
+    number = itertools.count()
+
+    def stored(df: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(number)}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
 
     text = docs.select(F.xxhash64("text").alias("text_key"), "text")
     described = stored(
         docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
             _describe(size), "doc_id long, text_key long, node long, n_shingles long, signature binary"
-        ), "described",
+        )
     )
-    nodes = described.where("n_shingles > 0").groupBy("node").agg(F.min("text_key").alias("text_key"), F.first("signature").alias("signature"))
+    nodes = stored(described.where("n_shingles > 0").groupBy("node").agg(
+        F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")
+    ))
     order = nodes.select("node", "signature").mapInArrow(_branches, "tree int, node long, branch binary")
     order = order.repartitionByRange("tree", "branch", "node").sortWithinPartitions("tree", "branch", "node")
     schema = "a long, b long, near boolean, run long, tree int, branch binary"
-    met = stored(order.mapInArrow(_neighbours, schema), "met")
+    met = stored(order.mapInArrow(_neighbours, schema))
     # A few rows per partition, so that one task can let the ends of each meet those of the next.
     ends = met.where("tree is not null").select("tree", F.col("a").alias("node"), "branch").distinct().repartition(1)
     across = ends.sortWithinPartitions("tree", "branch", "node").mapInArrow(_neighbours, schema)
-    met = met.unionAll(stored(across, "across")).where("tree is null")
-    pairs = stored(met.groupBy("a", "b").agg(F.max("near").alias("near")), "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = stored(text.join(nodes.join(wanted, "node"), "text_key").dropDuplicates(["node"]).select("node", "text", "signature"), "texts")
+    met = met.unionAll(stored(across)).where("tree is null")
+    pairs = stored(met.groupBy("a", "b").agg(F.max("near").alias("near")))
+    texts = stored(text.join(nodes.select("node", "text_key"), "text_key").dropDuplicates(["node"]).select("node", "text"))
 
     def confirmed(chosen: DataFrame) -> DataFrame:
         with_a = chosen.select("a", "b").join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
         with_both = with_a.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
         return with_both.select("a", "b", "text_a", "text_b").mapInArrow(_confirm(size, percent), "a long, b long")
 
-    links = stored(confirmed(pairs.where("near")), "near-links")
-    groups = stored(connected_components(links), "near-groups")
+    links = stored(confirmed(pairs.where("near")))
+    groups = stored(connected_components(links))
     of = lambda side: groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}"))
 
     def apart(chosen: DataFrame) -> DataFrame:
@@ -286,14 +419,33 @@ def _components(docs: DataFrame, size: int, percent: int) -> DataFrame:
             F.coalesce("group_a", "a") != F.coalesce("group_b", "b")
         ).select("a", "b")
 
-    links = links.unionAll(stored(confirmed(apart(pairs.where("not near"))), "far-links"))
-    groups = stored(connected_components(links), "groups")
+    links = links.unionAll(stored(confirmed(apart(pairs.where("not near")))))
+    groups = nodes.select("node").join(connected_components(links), "node", "left")
+    groups = stored(groups.select("node", F.coalesce("component", "node").alias("group")))
+
+    def joined(linked: DataFrame) -> DataFrame:
+        whole = connected_components(stored(linked))
+        whole = whole.select(F.col("node").alias("group"), F.col("component").alias("whole"))
+        return stored(groups.join(whole, "group", "left").select("node", F.coalesce("whole", "group").alias("group")))
+
+    crowds = nodes.select("node", "n_shingles", "signature").mapInArrow(_crowds, "node long, n_shingles long, run long")
     runs = met.where("run is not null").select("run").distinct()
-    joined = connected_components(stored(_joined_groups(texts, runs, groups, size, percent, stored), "joined-groups"))
-    joined = stored(joined.select(F.col("node").alias("group"), F.col("component").alias("whole")), "joined")
-    labelled = described.drop("signature").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
-    return labelled.join(joined, "group", "left").select(
-        "doc_id", "text_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("whole", "group")).alias("component")
+    held = stored(crowds.join(runs, "run", "left_semi").join(groups, "node"))
+    groups = joined(_joined_groups(held, texts, REACH + 1, size, percent, stored))
+
+    parts = stored(texts.mapInArrow(_parts(size, percent), "node long, n_shingles long, sketch binary, runs array<long>"))
+    runs = parts.join(groups, "node").select(F.explode("runs").alias("run"), "group").groupBy("run").agg(
+        F.min("group").alias("first"), F.max("group").alias("last"), F.count("*").alias("n")
+    ).where("first != last")
+    runs = stored(runs.select("run", (F.col("n") <= BLOCK_ROWS).alias("small")))
+    held = stored(parts.select("node", "n_shingles", F.explode("runs").alias("run")).join(runs, "run").join(groups, "node"))
+    small = held.where("small").join(parts.select("node", "sketch"), "node").repartition("run").sortWithinPartitions("run")
+    alike = stored(small.select("run", "node", "group", "n_shingles", "sketch").mapInArrow(_alike(percent), "a long, b long").distinct())
+    of = lambda side: groups.select(F.col("node").alias(side), F.col("group").alias(f"group_{side}"))
+    linked = confirmed(alike).join(of("a"), "a").join(of("b"), "b").select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
+    groups = joined(linked.unionAll(_joined_groups(held.where("not small").drop("small"), texts, 1, size, percent, stored)))
+    return described.drop("signature").join(groups, "node", "left").select(
+        "doc_id", "text_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("group")).alias("component")
     )
 
 
