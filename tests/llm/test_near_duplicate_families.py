@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 import pytest
 
 from tidewater.llm import near_duplicates
+from tidewater.session import short_lived_shuffles
 
 
 def edited(rng, words, edits, start, new):
@@ -123,3 +127,38 @@ def test_links_that_the_forest_misses_are_found(spark):
     texts = [(n * 10 + k, " ".join(f"{i}w{j}" for j in range(length))) for n, i in enumerate(missed) for k, length in enumerate((19, 22))]
     found = near_duplicates.near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string"), 3, 85).collect()
     assert {r.doc_id: r.component_id for r in found} == {i: i // 10 * 10 for i, _ in texts}
+
+
+def test_only_parts_that_groups_share_become_rows():
+    """Parts travel as 12 bytes each; every part that texts of different groups share comes back, with its texts."""
+    rng = np.random.default_rng(8)
+    lines = [" ".join(f"w{k}" for k in rng.integers(0, 10**9, 200)) for _ in range(40)]
+    texts = lines + [f"{line} more" for line in lines[:20]]
+    node = np.arange(len(texts)) + (7 << 40)
+    group = np.where(np.arange(len(texts)) < 50, node, node - 40)  # The last ten are in the group of the text they repeat.
+    batch = pa.record_batch({"node": node, "group": group, "text": texts})
+    row, part = near_duplicates.common_parts(*near_duplicates.shingle_sets(batch.column("text"), 3), 85)
+    packed = pa.Table.from_batches(near_duplicates._parts(3, 85, 16)([batch]))
+    assert sum(len(x) for x in packed.column("parts").to_pylist()) == 12 * len(part)
+    held = {}
+    for i, p in zip(row.tolist(), part.tolist()):
+        held.setdefault(p, []).append(i)
+    want = sorted(sorted(rows) for rows in held.values() if len({group[i] for i in rows}) > 1)
+    found = {}
+    for bucket in packed.column("bucket").unique().to_pylist():
+        shared = near_duplicates._shared_parts(packed.filter(pa.compute.equal(packed.column("bucket"), bucket)))
+        for r in shared.to_pylist():
+            found.setdefault(r["run"], []).append(r["low"])
+    assert len(want) > 100 and sorted(sorted(rows) for rows in found.values()) == want
+
+
+def test_shuffle_files_go_once_a_table_is_written(spark, tmp_path):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffles = lambda: {f.getName() for f in spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(disk.getAllFiles()) if "shuffle_" in f.getName()}
+    before = shuffles()
+    with short_lived_shuffles(spark):
+        spark.range(1000).repartition(3).write.parquet(str(tmp_path / "rows"))
+    until = time.time() + 20
+    while shuffles() - before and time.time() < until:
+        time.sleep(0.1)
+    assert not shuffles() - before and spark.read.parquet(str(tmp_path / "rows")).count() == 1000

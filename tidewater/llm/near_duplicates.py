@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.arrays import LOWER, Fingerprints, mix, shingles, slices, text_bytes, words
 from tidewater.operators.components import connected_components
-from tidewater.session import scratch_path, ship_package, table_path
+from tidewater.session import scratch_path, ship_package, short_lived_shuffles, table_path
 
 TREES, DEPTH = 16, 8
 #: Neighbours share at least this many leading values of a tree's order.
@@ -35,6 +35,8 @@ REACH = 8
 BLOCK_ROWS, BLOCK_SHINGLES = 1024, 1 << 20
 #: Bits of a set's sketch. They tell most unlinked sets of up to about 2,500 shingles apart; longer ones are compared in full.
 SKETCH = 1024
+#: Into how many buckets the parts of a million texts go, about; each bucket meets in one task.
+BUCKETS = 256
 #: Shingles that more documents of a block pair hold are counted by matrix products, so many at a time.
 FEW, COLUMNS = 16, 4096
 
@@ -76,6 +78,7 @@ def _describe(size: int):
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"), "text_key": batch.column("text_key"), "node": node,
                 "n_shingles": count.astype(np.int64), "signature": pa.array([x.tobytes() for x in signature], pa.binary()),
+                "sketch": pa.array([x.tobytes() for x in sketches(found, at)], pa.binary()),
             })
 
     return describe
@@ -214,23 +217,32 @@ def sketches(found: np.ndarray, at: np.ndarray) -> np.ndarray:
     return out.reshape(-1, words)
 
 
-def _parts(size: int, percent: int):
-    """Each text's parts and sketch."""
+def _parts(size: int, percent: int, buckets: int):
+    """Each bucket's parts of the texts, with 32 bits each of the part's hash, its text's node and its group."""
     def parts(batches):
         for batch in slices(batches):
-            found, at = shingle_sets(batch.column("text"), size)
-            row, part = common_parts(found, at, percent)
-            order = np.argsort(row, kind="stable")
-            ends = np.searchsorted(row[order], np.arange(len(at))).astype(np.int32)
-            yield pa.record_batch({
-                "node": batch.column("node"), "n_shingles": np.diff(at).astype(np.int64),
-                "sketch": pa.array([x.tobytes() for x in sketches(found, at)], pa.binary()),
-                "runs": pa.ListArray.from_arrays(pa.array(ends), pa.array(part[order].view(np.int64))),
-            })
+            row, part = common_parts(*shingle_sets(batch.column("text"), size), percent)
+            bucket = ((part >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            node, group = (batch.column(c).to_numpy().astype(np.uint32)[row] for c in ("node", "group"))
+            code = np.stack((part.astype(np.uint32), node, group), axis=1)[order]
+            filled, first = np.unique(bucket[order], return_index=True)
+            yield pa.record_batch({"bucket": filled, "parts": pa.array([x.tobytes() for x in np.split(code, first[1:])][:len(filled)], pa.binary())})
 
     return parts
 
 
+def _shared_parts(bucket: pa.Table) -> pa.Table:
+    """The parts that texts of different groups have in common: ``run`` numbers a part, ``low`` has 32 bits of a text's node."""
+    code = np.frombuffer(b"".join(bucket.column("parts").to_pylist()), np.uint32).reshape(-1, 3)
+    part, node, group = code[np.argsort(code[:, 0])].T
+    first = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
+    count = np.diff(np.append(first, len(part)))
+    shared = np.repeat(np.minimum.reduceat(group, first) != np.maximum.reduceat(group, first), count)
+    run = (bucket.column("bucket")[0].as_py() << 32) + part[shared].astype(np.int64)
+    return pa.table({"run": run, "low": node[shared].astype(np.int64), "small": np.repeat(count <= BLOCK_ROWS, count)[shared]})
+
+
 def _alike(percent: int):
     """Pairs of rows of one run, but different groups, that are linked as far as their sketches tell. Runs come in order."""
     def pairs(run, node, group, size, sketch):
@@ -382,17 +394,19 @@ def _components(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
     def stored(df: DataFrame) -> DataFrame:
         path = f"{folder}/{next(number)}"
-        df.write.parquet(path)
+        with short_lived_shuffles(spark):
+            df.write.parquet(path)
         return spark.read.parquet(path)
 
     text = docs.select(F.xxhash64("text").alias("text_key"), "text")
     described = stored(
         docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-            _describe(size), "doc_id long, text_key long, node long, n_shingles long, signature binary"
+            _describe(size), "doc_id long, text_key long, node long, n_shingles long, signature binary, sketch binary"
         )
     )
     nodes = stored(described.where("n_shingles > 0").groupBy("node").agg(
-        F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")
+        F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"),
+        F.first("sketch").alias("sketch"),
     ))
     order = nodes.select("node", "signature").mapInArrow(_branches, "tree int, node long, branch binary")
     order = order.repartitionByRange("tree", "branch", "node").sortWithinPartitions("tree", "branch", "node")
@@ -433,18 +447,18 @@ def _components(docs: DataFrame, size: int, percent: int) -> DataFrame:
     held = stored(crowds.join(runs, "run", "left_semi").join(groups, "node"))
     groups = joined(_joined_groups(held, texts, REACH + 1, size, percent, stored))
 
-    parts = stored(texts.mapInArrow(_parts(size, percent), "node long, n_shingles long, sketch binary, runs array<long>"))
-    runs = parts.join(groups, "node").select(F.explode("runs").alias("run"), "group").groupBy("run").agg(
-        F.min("group").alias("first"), F.max("group").alias("last"), F.count("*").alias("n")
-    ).where("first != last")
-    runs = stored(runs.select("run", (F.col("n") <= BLOCK_ROWS).alias("small")))
-    held = stored(parts.select("node", "n_shingles", F.explode("runs").alias("run")).join(runs, "run").join(groups, "node"))
-    small = held.where("small").join(parts.select("node", "sketch"), "node").repartition("run").sortWithinPartitions("run")
+    # Parts move as packed numbers, and only those in common become rows. Should two nodes end alike, both are looked at.
+    buckets = BUCKETS * (1 + nodes.count() // 1_000_000)
+    parts = texts.join(groups, "node").select("node", "group", "text").mapInArrow(_parts(size, percent, buckets), "bucket long, parts binary")
+    shared = stored(parts.groupBy("bucket").applyInArrow(_shared_parts, "run long, low long, small boolean"))
+    ending = nodes.select(F.col("node").bitwiseAND(F.lit(0xFFFFFFFF)).alias("low"), "node", "n_shingles")
+    held = stored(shared.join(ending, "low").join(groups, "node").select("run", "small", "node", "n_shingles", "group"))
+    small = held.where("small").join(nodes.select("node", "sketch"), "node").repartition("run").sortWithinPartitions("run")
     alike = stored(small.select("run", "node", "group", "n_shingles", "sketch").mapInArrow(_alike(percent), "a long, b long").distinct())
     of = lambda side: groups.select(F.col("node").alias(side), F.col("group").alias(f"group_{side}"))
     linked = confirmed(alike).join(of("a"), "a").join(of("b"), "b").select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
     groups = joined(linked.unionAll(_joined_groups(held.where("not small").drop("small"), texts, 1, size, percent, stored)))
-    return described.drop("signature").join(groups, "node", "left").select(
+    return described.drop("signature", "sketch").join(groups, "node", "left").select(
         "doc_id", "text_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("group")).alias("component")
     )
 
